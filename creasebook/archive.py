@@ -34,19 +34,31 @@ INNINGS_DOCUMENT = f"meta {schema.META}, innings {schema.INNINGS}"
 class Archive:
     """Relations of one stage folder, optionally as of a landing time."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of=None):
+    def __init__(self, spark: SparkSession, root: str, as_of=None, match: str | None = None):
         self.spark = spark
         self.root = root
         self.as_of = as_of
+        self.match = match
 
     # ---- inputs -------------------------------------------------------
     @cached_property
     def stage(self) -> DataFrame:
-        return stg.read_stage(self.spark, self.root)
+        """The arrival log; with ``match`` set, only the files whose id is that match.
+
+        The id is a function of the path alone, so the restriction is applied
+        in the scan, before any body is shuffled or parsed.
+        """
+        log = stg.read_stage(self.spark, self.root)
+        if self.match is not None:
+            from creasebook.functions.ids import match_id
+
+            log = log.filter(match_id(F.col("path")) == F.lit(str(self.match)))
+        return log
 
     @cached_property
     def requests(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/scorecard_requests.parquet")
+        reqs = self.spark.read.parquet(f"{self.root}/scorecard_requests.parquet")
+        return reqs.withColumn("requested_at", F.col("requested_at").cast("timestamp"))
 
     @cached_property
     def people(self) -> DataFrame:

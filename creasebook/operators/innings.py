@@ -146,18 +146,20 @@ def powerplay_scores(deliveries: DataFrame) -> DataFrame:
 def partnerships(deliveries: DataFrame) -> DataFrame:
     """Runs and balls of each stand between successive wickets.
 
-    A row's stand is 1 + the number of distinct wicket positions strictly
-    before it in (over, ball) order, so stand k ends with wicket k (numbered as
-    in the fall of wickets) and rows after the last wicket form an unbroken
-    final stand. One window over each innings and one aggregate; no self-join.
+    A row's stand is 1 + the number of wicket rows strictly before it in
+    (over, ball) order, so stand k ends with wicket k and rows after the last
+    wicket form an unbroken final stand. One running count over each innings
+    and one aggregate; no self-join. Positions must be unique within an
+    innings (ids shared by several documents are left out by the caller).
     """
     is_wicket = F.col("wickets_player_out").isNotNull()
-    position = F.col("over_no").cast("long") * 1_000_000 + F.col("ball")
-    earlier = Window.partitionBy("id", "team").orderBy("_pos").rangeBetween(Window.unboundedPreceding, -1)
-    marked = deliveries.select("id", "team", "total", "wides", is_wicket.alias("_is_w"), position.alias("_pos"))
-    tagged = marked.select(
-        "id", "team", "total", "wides", "_is_w",
-        (F.size(F.collect_set(F.when(F.col("_is_w"), F.col("_pos"))).over(earlier)) + 1).alias("stand"),
+    earlier = (
+        Window.partitionBy("id", "team").orderBy("over_no", "ball")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    tagged = deliveries.select(
+        "id", "team", "total", "wides", is_wicket.alias("_is_w"),
+        (F.coalesce(F.sum(is_wicket.cast("int")).over(earlier), F.lit(0)) + 1).alias("stand"),
     )
     per_stand = tagged.groupBy("id", "team", "stand").agg(
         F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("runs"),

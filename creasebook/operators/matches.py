@@ -116,19 +116,24 @@ def team_options(fixtures: DataFrame) -> DataFrame:
     ).select("o.side", "o.team").distinct()
 
 
-def selectable_matches(info: DataFrame, events: DataFrame) -> DataFrame:
-    """Every (year, event name, team1, team2) of a match document, with its id.
+def selectable_matches(staged: DataFrame) -> DataFrame:
+    """Every document's (year, event name, team1, team2), with its id.
 
-    Year and event name come from the event rows, teams from the match rows,
-    joined on id.
+    All four come from the same document, so documents sharing an id are not
+    mixed with each other; no join is needed.
     """
-    ev = events.select("id", iso_year(F.col("meta_date")).alias("year"), "name")
-    return ev.join(info.select("id", "team1", "team2"), "id")
+    return staged.select(
+        "id", iso_year(F.col("meta_date")).alias("year"), F.col("event.name").alias("name"), "team1", "team2"
+    )
+
 
+def find_match(staged: DataFrame) -> DataFrame:
+    """The match the dashboard opens for each selectable (year, event, team pair): the lowest id.
 
-def find_match(info: DataFrame, events: DataFrame) -> DataFrame:
-    """The match the dashboard opens for each selectable (year, event, team pair): the lowest id."""
-    sel = selectable_matches(info, events).dropna(subset=["year", "name", "team1", "team2"])
+    One aggregate with partial aggregation: a competition with many matches
+    collapses map-side to one row per pair before the shuffle.
+    """
+    sel = selectable_matches(staged).dropna(subset=["year", "name", "team1", "team2"])
     return sel.groupBy("year", "name", "team1", "team2").agg(F.min("id").alias("id"))
 
 

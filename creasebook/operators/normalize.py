@@ -7,6 +7,8 @@ are projections and unnests only: no shuffle happens here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,14 @@ def raw_innings(raw_docs: DataFrame) -> DataFrame:
     return raw_docs.select("id", F.col("meta.created").alias("match_date"), "innings")
 
 
-def staged_info(docs: DataFrame) -> DataFrame:
-    """The info section lifted into columns; ``teams[0]`` and ``teams[1]`` split out."""
+def staged_info(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The info section lifted into columns; ``teams[0]`` and ``teams[1]`` split out.
+
+    ``keep`` names extra input columns to carry along (such as the source path).
+    """
     i = F.col("info")
     return docs.select(
+        *keep,
         "id",
         F.col("meta.created").alias("meta_date"),
         i["balls_per_over"].alias("balls_per_over"),
@@ -88,9 +94,9 @@ def match_outcomes(staged: DataFrame) -> DataFrame:
     )
 
 
-def match_players(staged: DataFrame) -> DataFrame:
+def match_players(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Squads and person registry, still nested."""
-    return staged.select("id", "meta_date", "players", "registry")
+    return staged.select(*keep, "id", "meta_date", "players", "registry")
 
 
 def match_toss(staged: DataFrame) -> DataFrame:
@@ -109,16 +115,16 @@ def match_info(staged: DataFrame) -> DataFrame:
     return staged.select(*MATCH_INFO_COLUMNS)
 
 
-def squads(players: DataFrame) -> DataFrame:
+def squads(players: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per squad member: team (the map key), name and 0-based list position."""
-    by_team = players.select("id", "meta_date", F.explode("players").alias("team", "names"))
+    by_team = players.select(*keep, "id", "meta_date", F.explode("players").alias("team", "names"))
     return by_team.select(
-        "id", "meta_date", "team",
+        *keep, "id", "meta_date", "team",
         F.posexplode("names").alias("squad_pos", "player_name"),
-    ).select("id", "meta_date", "team", "player_name", F.col("squad_pos").cast("int").alias("squad_pos"))
+    ).select(*keep, "id", "meta_date", "team", "player_name", F.col("squad_pos").cast("int").alias("squad_pos"))
 
 
-def deliveries(docs: DataFrame) -> DataFrame:
+def deliveries(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The flat delivery fact table: one row per delivery of the first two innings.
 
     ``ball`` is the 0-based position in the over's array (illegal deliveries
@@ -127,20 +133,20 @@ def deliveries(docs: DataFrame) -> DataFrame:
     generators in one stage; the innings array is read once.
     """
     innings = docs.select(
-        "id", F.col("meta.created").alias("meta_date"),
+        *keep, "id", F.col("meta.created").alias("meta_date"),
         F.posexplode(F.slice("innings", 1, 2)).alias("innings_no", "inn"),
     )
     overs = innings.select(
-        "id", "meta_date", F.col("inn.team").alias("team"), "innings_no",
+        *keep, "id", "meta_date", F.col("inn.team").alias("team"), "innings_no",
         F.explode("inn.overs").alias("ov"),
     )
     balls = overs.select(
-        "id", "meta_date", "team", "innings_no", F.col("ov.over").alias("over_no"),
+        *keep, "id", "meta_date", "team", "innings_no", F.col("ov.over").alias("over_no"),
         F.posexplode("ov.deliveries").alias("ball", "d"),
     )
     first_wicket = F.get(F.from_json(F.col("d.wickets"), WICKETS), 0)
     flat = balls.select(
-        "id", "meta_date", "team",
+        *keep, "id", "meta_date", "team",
         F.col("innings_no").cast("int").alias("innings_no"),
         "over_no",
         F.col("ball").cast("int").alias("ball"),
@@ -157,6 +163,7 @@ def deliveries(docs: DataFrame) -> DataFrame:
         F.col("d.extras.wides").alias("wides"),
     )
     return flat.select(
+        *keep,
         *DELIVERY_COLUMNS[:13],
         F.col("_w.kind").alias("wickets_kind"),
         F.col("_w.player_out").alias("wickets_player_out"),

@@ -92,7 +92,8 @@ def top_team_totals(totals: DataFrame, k: int = 10) -> DataFrame:
 
 def with_event_year(df: DataFrame, events: DataFrame) -> DataFrame:
     """Attach each match's event name and creation year; matches without an event name are dropped."""
-    ev = events.filter(F.col("name").isNotNull()).select("id", F.col("name").alias("event_name"))
+    # Documents sharing an id can repeat the same event row; each (id, name) counts once.
+    ev = events.filter(F.col("name").isNotNull()).select("id", F.col("name").alias("event_name")).distinct()
     return df.join(ev, "id").withColumn("year", iso_year(F.col("meta_date")))
 
 
@@ -178,12 +179,3 @@ def approx_innings_total_percentiles(deliveries: DataFrame, accuracy: int = 1000
         F.percentile_approx("runs", [0.5, 0.9], accuracy).alias("_q"),
     )
     return q.select("year", "innings", F.get("_q", 0).alias("p50"), F.get("_q", 1).alias("p90"))
-
-
-def popular_scorecards(resolved: DataFrame, requests: DataFrame, k: int = 3) -> DataFrame:
-    """The most requested scorecards of each day, ties at the boundary kept."""
-    r = resolved.filter(F.col("id").isNotNull()).select("request_id", "id").join(
-        requests.select("request_id", "requested_at").dropDuplicates(["request_id"]), "request_id"
-    )
-    cand = r.groupBy(F.to_date("requested_at").alias("day"), "id").agg(F.count_distinct("request_id").alias("requests"))
-    return top_k_with_ties(cand, ["day"], [F.col("requests").desc()], k, salt_of=["id"]).select("day", "id", "requests", "rank")

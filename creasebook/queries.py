@@ -17,6 +17,13 @@ from creasebook.operators import bowling as bowl
 from creasebook.operators import innings as inn
 from creasebook.operators import matches as mat
 from creasebook.operators import normalize as norm
+from creasebook.operators import arrivals as arr
+from creasebook.operators import people as ppl
+from creasebook.operators import quality as qa
+from creasebook.operators import records as rec
+from creasebook.operators import requests as rq
+from creasebook.plans import build
+from creasebook.sources import stage as stg
 
 # ---- raw sections -------------------------------------------------------
 
@@ -105,13 +112,14 @@ def deliveries(spark: SparkSession, root: str) -> DataFrame:
 def match_lookup(spark: SparkSession, root: str, id=None, team: str | None = None) -> DataFrame:
     """The delivery rows of one match, or of one innings of it.
 
-    Without an id, the match opened by the most requested scorecard page is
-    shown (the dashboard's landing page).
+    The id is compared as text (a number is taken as its decimal text). The
+    restriction reaches the stage scan, so only that match's files are
+    parsed. Without an id, the match opened by the most requested scorecard
+    page is shown (the dashboard's landing page).
     """
-    a = Archive(spark, root)
     if id is None:
-        id = _most_requested_match(a)
-    rows = a.deliveries.filter(F.col("id") == F.lit(str(id)))
+        id = _most_requested_match(Archive(spark, root))
+    rows = Archive(spark, root, match=str(id)).deliveries
     if team is not None:
         rows = rows.filter(F.col("team") == F.lit(team))
     return rows
@@ -154,7 +162,7 @@ def dismissals(spark: SparkSession, root: str) -> DataFrame:
 
 def batting_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Batting figures with how each batter was out."""
-    return Archive(spark, root).figures(Archive(spark, root).deliveries).batting_scorecard
+    return _figures(spark, root, shared=False).batting_scorecard
 
 
 def _figures(spark: SparkSession, root: str, shared: bool = True):
@@ -253,14 +261,13 @@ def _most_requested(a: Archive):
 def _most_requested_match(a: Archive):
     sel = _most_requested(a)
     if sel is not None:
-        fm = mat.find_match(a.info, a.events).filter(
+        fm = mat.find_match(a.staged).filter(
             (F.col("year") == sel["year"]) & (F.col("name") == sel["event_name"])
             & (F.col("team1") == sel["team1"]) & (F.col("team2") == sel["team2"])
         ).select("id").collect()
         if fm:
             return fm[0]["id"]
-    first = a.info.agg(F.min("id")).collect()[0][0]
-    return first
+    return a.info.agg(F.min("id")).collect()[0][0]
 
 
 def event_years(spark: SparkSession, root: str) -> DataFrame:
@@ -293,5 +300,329 @@ def team_options(spark: SparkSession, root: str, name: str | None = None, year:
 
 def find_match(spark: SparkSession, root: str) -> DataFrame:
     """The match the dashboard opens for every selectable (year, event, pair)."""
+    return mat.find_match(Archive(spark, root).staged)
+
+
+# ---- the stage and its arrivals -------------------------------------------
+
+
+def file_match_id(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct stage path with the match id derived from it."""
+    from creasebook.functions.ids import match_id
+
+    paths = Archive(spark, root).stage.select("path").distinct()
+    return paths.select("path", match_id(F.col("path")).alias("id"))
+
+
+def load_match_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the raw match table from the current files and return its rows."""
+    return build.load_match_archive(Archive(spark, root), out)
+
+
+def quarantine_bad_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the listing of unreadable arrivals (table ``quarantine``) and return it."""
+    listing = arr.quarantine_bad_files(Archive(spark, root).stage)
+    target = build.namespace_root(spark, out)
+    return spark.read.parquet(build.write_table(listing, target, "quarantine"))
+
+
+def current_stage_files(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each path's newest arrival up to ``as_of`` with size, readability, documents and revision."""
+    return arr.current_stage_files(Archive(spark, root).stage, as_of)
+
+
+def infer_stage_schema(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Top-level keys and JSON types of the documents of current files under ``prefix``."""
     a = Archive(spark, root)
-    return mat.find_match(a.info, a.events)
+    files = a.current.filter(F.col("path").startswith(F.lit(prefix))).select("path", "body")
+    return arr.infer_stage_schema(stg.document_values(files, "string"))
+
+
+def match_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that more than one current readable document yields."""
+    a = Archive(spark, root)
+    docs = stg.document_values(a.current.select("path", "body"), "string")
+    return qa.match_id_collisions(docs.select("id", "path"))
+
+
+def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of current documents under different paths that are the same JSON value."""
+    a = Archive(spark, root)
+    docs = stg.document_values(a.current.select("path", "body"), "variant")
+    return qa.duplicate_documents(arr.duplicate_fingerprints(docs))
+
+
+def revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions, revisions and content changes of every path that landed more than once."""
+    return arr.revision_history(Archive(spark, root).stage)
+
+
+def late_arrivals(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Current documents whose file landed more than ``days`` after the match was played."""
+    a = Archive(spark, root)
+    docs = stg.documents(a.current.select("path", "landed_at", "body"), build_info_ddl(), strict=False)
+    return arr.late_arrivals(docs, days)
+
+
+def build_info_ddl() -> str:
+    from creasebook.archive import INFO_DOCUMENT
+
+    return INFO_DOCUMENT
+
+
+def revision_score_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Innings whose runs or wickets changed between a path's last two readable versions."""
+    return arr.revision_score_changes(Archive(spark, root).stage)
+
+
+# ---- builds ---------------------------------------------------------------
+
+
+def build_match_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the seven per-match tables; returns their row counts."""
+    return build.build_match_tables(Archive(spark, root), out)
+
+
+def build_deliveries_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the delivery table partitioned by year; returns rows written per year."""
+    return build.build_deliveries_table(Archive(spark, root), out)
+
+
+def build_figures_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the batting, bowling and dismissal tables; returns their row counts."""
+    return build.build_figures_tables(Archive(spark, root), out)
+
+
+def rebuild_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace every table and view of the archive; returns one row per relation."""
+    return build.rebuild_archive(Archive(spark, root), out)
+
+
+def scorecard_with_date(a: Archive) -> DataFrame:
+    """The scorecard relation with each match's creation date."""
+    sc = _figures_of(a).match_scorecard
+    dates = a.info.join(a.shared, "id", "left_anti").select("id", "meta_date")
+    return sc.join(dates, "id", "left")
+
+
+def _figures_of(a: Archive):
+    return a.figures(a.shared_deliveries)
+
+
+def export_scorecards(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write every innings' scorecard page partitioned by year; returns the rows read back."""
+    target = folder or build.namespace_root(spark) + "/scorecards"
+    return build.export_scorecards(scorecard_with_date(Archive(spark, root)), target)
+
+
+def incremental_refresh(spark: SparkSession, root: str, t0=None, t1=None, out: str | None = None) -> DataFrame:
+    """Build the delivery, match and squad tables as of ``t0`` and bring them up to ``t1``.
+
+    By default ``t1`` is the newest arrival and ``t0`` the time by which nine
+    in ten arrivals had landed, so the refresh applies the last tenth.
+    """
+    from creasebook.plans import refresh
+
+    return refresh.incremental_refresh(spark, root, t0, t1, out)
+
+
+# ---- page requests --------------------------------------------------------
+
+
+def _selection_default(a: Archive, year, event_name, team1, team2):
+    if year is None and event_name is None and team1 is None and team2 is None:
+        sel = _most_requested(a)
+        if sel is not None:
+            return sel["year"], sel["event_name"], sel["team1"], sel["team2"]
+    return year, event_name, team1, team2
+
+
+def scorecard_page(
+    spark: SparkSession, root: str, year: int | None = None, event_name: str | None = None,
+    team1: str | None = None, team2: str | None = None,
+) -> DataFrame:
+    """The scorecard rows of the match one selection opens; by default the most requested one.
+
+    The selection is resolved to an id first (one small aggregate), then only
+    that match's files are read for the page.
+    """
+    a = Archive(spark, root)
+    year, event_name, team1, team2 = _selection_default(a, year, event_name, team1, team2)
+    found = []
+    if event_name is not None and year is not None:
+        found = mat.find_match(a.staged).filter(
+            (F.col("year") == F.lit(year)) & (F.col("name") == F.lit(event_name))
+            & (F.col("team1") == F.lit(team1)) & (F.col("team2") == F.lit(team2))
+        ).select("id").collect()
+    page = Archive(spark, root, match=found[0]["id"] if found else None)
+    card = _figures_of(page).match_scorecard
+    return card if found else card.limit(0)
+
+
+def resolve_scorecard_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct logged request with the match it opens, or NULL."""
+    a = Archive(spark, root)
+    return rq.resolve_requests(a.requests, mat.find_match(a.staged)).drop("requested_at")
+
+
+def _headlines(a: Archive) -> DataFrame:
+    f = _figures_of(a)
+    return rec.match_summary(a.info, mat.match_result(a.outcomes), mat.toss_line(a.toss), f.match_scorecard, a.shared)
+
+
+def serve_scorecard_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct request with its match and the page's headline lines."""
+    a = Archive(spark, root)
+    resolved = rq.resolve_requests(a.requests, mat.find_match(a.staged))
+    return rq.serve_requests(resolved, _headlines(a))
+
+
+def popular_scorecards(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The most requested scorecards of each day."""
+    a = Archive(spark, root)
+    return rq.popular_scorecards(rq.resolve_requests(a.requests, mat.find_match(a.staged)), k)
+
+
+def sql_over_views(spark: SparkSession, root: str, text: str | None = None, args: dict | None = None) -> DataFrame:
+    """Publish the archive's relations as temporary views and answer SQL over them.
+
+    Without ``text``, returns the first-innings score lines of every match
+    with at least ``:min_innings`` rows on its page, as an example.
+    """
+    from creasebook.plans import views
+
+    views.publish(Archive(spark, root))
+    if text is None:
+        text = (
+            "SELECT s.id, s.team, s.score, r.result_by FROM match_scorecard s "
+            "LEFT JOIN match_result r ON r.id = s.id WHERE s.innings_order = :innings"
+        )
+        args = {"innings": 1} if args is None else args
+    return spark.sql(text, args=args or None)
+
+
+# ---- checks ---------------------------------------------------------------
+
+
+def delivery_integrity_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery positions whose runs do not add up or that hold more than one row."""
+    return qa.delivery_integrity_violations(Archive(spark, root).deliveries)
+
+
+def innings_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per innings: total, batter runs plus extras and bowlers' runs, and whether they agree."""
+    return qa.innings_reconciliation(Archive(spark, root).deliveries)
+
+
+def squad_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Names in the deliveries that equal no squad member of the match."""
+    a = Archive(spark, root)
+    return qa.squad_name_mismatches(a.deliveries, a.squads)
+
+
+# ---- records and reports --------------------------------------------------
+
+
+def team_results_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Played, won, lost, tied and no-result counts per team and year."""
+    a = Archive(spark, root)
+    return rec.team_results_by_year(a.info, a.outcomes, a.shared)
+
+
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Record of every pair of teams that met."""
+    a = Archive(spark, root)
+    return rec.head_to_head(a.info, a.outcomes, a.shared)
+
+
+def toss_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How often the toss winner won, by decision."""
+    a = Archive(spark, root)
+    return rec.toss_outcomes(a.toss, a.outcomes, a.shared)
+
+
+def match_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One headline row per match."""
+    return _headlines(Archive(spark, root))
+
+
+def career_batting(spark: SparkSession, root: str) -> DataFrame:
+    """Career batting figures per person id."""
+    a = Archive(spark, root)
+    return ppl.career_batting(bat.batting_score(a.deliveries), a.players, a.people, a.shared)
+
+
+def career_bowling(spark: SparkSession, root: str) -> DataFrame:
+    """Career bowling figures per person id, with best figures."""
+    a = Archive(spark, root)
+    return ppl.career_bowling(bowl.bowling_score(a.deliveries), a.players, a.people, a.shared)
+
+
+def person_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Every name of each match resolved through its registry and checked against the register."""
+    a = Archive(spark, root)
+    return ppl.person_resolution(a.squads, a.deliveries, a.players, a.people, a.shared)
+
+
+def top_team_totals(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The highest innings totals, ties at the boundary kept."""
+    return rec.top_team_totals(inn.innings_totals(Archive(spark, root).deliveries), k)
+
+
+def best_bowling_figures(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The best bowling figures of each event and year."""
+    a = Archive(spark, root)
+    return rec.best_bowling_figures(bowl.bowling_score(a.deliveries), a.events, k)
+
+
+def event_run_leaders(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Leading run scorers of each event and year."""
+    a = Archive(spark, root)
+    return rec.event_run_leaders(bat.batting_score(a.deliveries), a.events, k)
+
+
+def over_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and wickets per over, with the running score."""
+    return inn.over_progression(Archive(spark, root).deliveries)
+
+
+def powerplay_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, wickets and legal balls in the first six overs of each innings."""
+    return inn.powerplay_scores(Archive(spark, root).deliveries)
+
+
+def partnerships(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and balls of each partnership; ids shared by several documents are left out."""
+    a = Archive(spark, root)
+    return inn.partnerships(a.deliveries.join(a.shared, "id", "left_anti"))
+
+
+def dismissal_kind_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Dismissals per year and kind."""
+    return rec.dismissal_kind_counts(bat.dismissals(Archive(spark, root).deliveries))
+
+
+def umpire_appearances(spark: SparkSession, root: str) -> DataFrame:
+    """Matches officiated by each on-field umpire."""
+    return rec.umpire_appearances(Archive(spark, root).officials)
+
+
+def player_of_match_awards(spark: SparkSession, root: str) -> DataFrame:
+    """Player-of-the-match awards per name and year."""
+    return rec.player_of_match_awards(Archive(spark, root).info)
+
+
+def venue_first_innings(spark: SparkSession, root: str) -> DataFrame:
+    """First-innings scoring per venue."""
+    a = Archive(spark, root)
+    return rec.venue_first_innings(a.deliveries, a.info, a.shared)
+
+
+def approx_distinct_batters_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct batters and exact deliveries per year."""
+    return rec.approx_distinct_batters_by_year(Archive(spark, root).deliveries)
+
+
+def approx_innings_total_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of first-innings totals per year."""
+    return rec.approx_innings_total_percentiles(Archive(spark, root).deliveries)

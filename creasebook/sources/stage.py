@@ -23,8 +23,13 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 
 def read_stage(spark: SparkSession, root: str) -> DataFrame:
-    """The arrival log ``match_files`` under a table folder."""
-    return spark.read.parquet(f"{root}/match_files.parquet")
+    """The arrival log ``match_files`` under a table folder.
+
+    ``landed_at`` may be stored without a time zone; it is read as a session
+    timestamp (same wall-clock time) so comparisons with caller times agree.
+    """
+    log = spark.read.parquet(f"{root}/match_files.parquet")
+    return log.withColumn("landed_at", F.col("landed_at").cast("timestamp"))
 
 
 def _first_char(body: Column) -> Column:
@@ -129,3 +134,18 @@ def documents(files: DataFrame, document_ddl: str, strict: bool = True) -> DataF
 def current_documents(stage: DataFrame, document_ddl: str, as_of=None) -> DataFrame:
     """Documents of the current files; fails on an unreadable current body."""
     return documents(current_files(stage, as_of).select("path", "landed_at", "body"), document_ddl)
+
+
+def document_values(files: DataFrame, element_type: str = "string") -> DataFrame:
+    """One row per document of the readable files, the whole document in ``doc``.
+
+    ``element_type`` is ``string`` (the document as compact JSON text, keys in
+    written order) or ``variant`` (a parsed value whose JSON form has sorted
+    keys). Unreadable bodies give no rows.
+    """
+    carried = [c for c in files.columns if c != "body"]
+    parsed = F.from_json(wrapped_body(F.col("body")), f"d array<{element_type}>, {_CORRUPT} string", _PARSE_OPTIONS)
+    rows = files.select(*carried, F.col("body"), parsed.alias("_parsed"))
+    readable = rows.filter(unreadable_reason(F.col("body")).isNull())
+    exploded = readable.select(*carried, F.posexplode("_parsed.d").alias("doc_no", "doc"))
+    return exploded.select(*carried, F.col("doc_no").cast("int").alias("doc_no"), match_id(F.col("path")).alias("id"), "doc")

@@ -1,8 +1,251 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, over the raw tables.
 
 Each statement reads the tables as views named after them (``match_files``,
-``scorecard_requests``, ``people``) and is an independent statement of the
-result, used to test the Spark plans.
+``scorecard_requests``, ``people``). They are independent statements of the
+results, written from the flat JSON rather than from the Spark plans, and the
+test suite compares the Spark queries with them.
 """
 
-BY_QUERY: dict[str, str] = {}
+from __future__ import annotations
+
+# Each path's newest arrival and the documents of its body (an array gives one per element).
+CURRENT_DOCUMENTS = """
+cur AS (
+  SELECT path, landed_at, body FROM (
+    SELECT path, landed_at, body,
+           row_number() OVER (PARTITION BY path ORDER BY landed_at DESC) AS rn
+    FROM match_files
+  ) WHERE rn = 1
+),
+docs AS (
+  SELECT path, replace(path, '.json', '') AS id, d.doc, d.pos - 1 AS doc_no
+  FROM (
+    SELECT path, CASE WHEN json_type(body::JSON) = 'ARRAY' THEN json_extract(body::JSON, '$[*]')
+                      ELSE [body::JSON] END AS ds
+    FROM cur
+  ), unnest(ds) WITH ORDINALITY AS d(doc, pos)
+)
+"""
+
+# The flat delivery rows of the first two innings of every current document.
+DELIVERY_ROWS = CURRENT_DOCUMENTS + """,
+inn AS (
+  SELECT id, doc->>'$.meta.created' AS meta_date, i AS innings_no, json_extract(doc, '$.innings[' || i || ']') AS inn
+  FROM docs, range(0, 2) AS r(i)
+  WHERE json_extract(doc, '$.innings[' || i || ']') IS NOT NULL
+),
+ov AS (
+  SELECT id, meta_date, innings_no, inn->>'$.team' AS team, o
+  FROM inn, unnest(json_extract(inn, '$.overs[*]')) AS t(o)
+),
+dl AS (
+  SELECT id, meta_date, team, innings_no::INT AS innings_no, (o->>'$.over')::INT AS over_no, (x.pos - 1)::INT AS ball, x.d
+  FROM ov, unnest(json_extract(o, '$.deliveries[*]')) WITH ORDINALITY AS x(d, pos)
+),
+deliveries AS (
+  SELECT id, meta_date, team, innings_no, over_no, ball,
+         d->>'$.batter' AS batter, d->>'$.bowler' AS bowler, d->>'$.non_striker' AS non_striker,
+         (d->>'$.runs.batter')::INT AS batter_runs, (d->>'$.runs.extras')::INT AS extras,
+         (d->>'$.runs.total')::INT AS total,
+         CAST(json_extract(d, '$.wickets') AS VARCHAR) AS wickets,
+         json_extract(d, '$.wickets[0]')->>'$.kind' AS wickets_kind,
+         json_extract(d, '$.wickets[0]')->>'$.player_out' AS wickets_player_out,
+         (d->>'$.extras.legbyes')::INT AS legbyes, (d->>'$.extras.noballs')::INT AS noballs,
+         (d->>'$.extras.wides')::INT AS wides,
+         CASE WHEN json_extract(d, '$.wickets[0].fielders') IS NULL THEN NULL
+              ELSE list_transform(json_extract(d, '$.wickets[0].fielders[*]'), lambda f: f->>'$.name') END AS fielders
+  FROM dl
+)
+"""
+
+FILE_MATCH_ID = "SELECT DISTINCT path, replace(path, '.json', '') AS id FROM match_files"
+
+DELIVERIES = "WITH " + DELIVERY_ROWS + """
+SELECT id, meta_date, team, innings_no, over_no, ball, batter, bowler, non_striker, batter_runs, extras, total,
+       wickets, wickets_kind, wickets_player_out, legbyes, noballs, wides, fielders
+FROM deliveries
+"""
+
+DELIVERIES_PER_OVER = "WITH " + DELIVERY_ROWS + """
+SELECT id, team, over_no, count(*)::BIGINT AS n FROM deliveries GROUP BY id, team, over_no
+"""
+
+WICKET_KINDS = "WITH " + DELIVERY_ROWS + "SELECT DISTINCT wickets_kind FROM deliveries"
+
+INNINGS_TOTALS = "WITH " + DELIVERY_ROWS + """
+SELECT team, id, sum(total)::BIGINT AS runs, count(wickets)::BIGINT AS wickets, max(over_no)::INT AS last_over
+FROM deliveries GROUP BY id, team
+"""
+
+INNINGS_OVERS_STARTED = "WITH " + DELIVERY_ROWS + """
+SELECT team, id, sum(total)::BIGINT AS runs, count(wickets)::BIGINT AS wickets, (max(over_no) + 1)::BIGINT AS overs
+FROM deliveries GROUP BY id, team
+"""
+
+# DuckDB counts give NULL when every predicate is NULL, so predicates are made total.
+# Strike rate rounded half up in exact integer arithmetic, 0 with no balls.
+BATTING_SCORE = "WITH " + DELIVERY_ROWS + """,
+agg AS (
+  SELECT id, meta_date, team, batter, sum(batter_runs)::BIGINT AS runs,
+         (count(*) - count(wides))::BIGINT AS balls,
+         count_if(coalesce(batter_runs = 4, false))::BIGINT AS fours, count_if(coalesce(batter_runs = 6, false))::BIGINT AS sixes
+  FROM deliveries GROUP BY id, meta_date, team, batter
+)
+SELECT id, meta_date, team, batter, runs, balls, fours, sixes,
+       CASE WHEN balls = 0 THEN 0::DECIMAL(10,2)
+            ELSE ((((20000 * runs + balls) // (2 * balls)))::DECIMAL(18,0) / 100)::DECIMAL(10,2) END AS sr
+FROM agg
+"""
+
+BOWLING_SCORE = "WITH " + DELIVERY_ROWS + """
+SELECT id, meta_date, team, bowler, count(DISTINCT over_no)::BIGINT AS overs, sum(total)::BIGINT AS runs,
+       sum(wides)::BIGINT AS wd, sum(noballs)::BIGINT AS nb,
+       count_if(coalesce(wickets_kind IN ('bowled', 'caught', 'stumped', 'caught and bowled', 'lbw'), false))::BIGINT AS w
+FROM deliveries GROUP BY id, meta_date, team, bowler
+"""
+
+DISMISSALS = "WITH " + DELIVERY_ROWS + """
+SELECT id, meta_date, team, wickets_kind, wickets_player_out, bowler,
+  CASE
+    WHEN wickets_kind = 'caught' THEN 'c ' || fielders[1] || ' b ' || bowler
+    WHEN wickets_kind = 'bowled' THEN 'b ' || bowler
+    WHEN wickets_kind = 'lbw' THEN 'lbw ' || bowler
+    WHEN wickets_kind = 'caught and bowled' THEN 'c&b ' || bowler
+    WHEN wickets_kind = 'hit wicket' THEN 'hit wicket b ' || bowler
+    WHEN wickets_kind IN ('retired out', 'retired not out', 'retired hurt', 'hit the ball twice',
+                          'obstructing the field') THEN wickets_kind
+    WHEN wickets_kind = 'stumped' THEN 'st ' || fielders[1] || ' b ' || bowler
+    WHEN wickets_kind = 'run out' AND len(fielders) > 1 THEN 'run out (' || fielders[1] || ',' || fielders[2] || ')'
+    WHEN wickets_kind = 'run out' AND len(fielders) = 1 THEN 'run out (' || fielders[1] || ')'
+    ELSE wickets_kind
+  END AS status
+FROM deliveries WHERE wickets IS NOT NULL
+"""
+
+OVERS_STATUS = "WITH " + DELIVERY_ROWS + """,
+last AS (SELECT id, team, arg_max(over_no, over_no * 1000 + ball) AS o, arg_max(ball, over_no * 1000 + ball) AS b
+         FROM deliveries GROUP BY id, team)
+SELECT team, id, CASE WHEN o = 19 AND b + 1 > 5 THEN '20' ELSE o::VARCHAR || '.' || (b + 1)::VARCHAR END AS over_status
+FROM last
+"""
+
+INNINGS_SCORE = "WITH " + DELIVERY_ROWS + """,
+last AS (SELECT id, team, sum(total) AS runs, count(wickets) AS wk,
+                arg_max(over_no, over_no * 1000 + ball) AS o, arg_max(ball, over_no * 1000 + ball) AS b
+         FROM deliveries GROUP BY id, team)
+SELECT team, id, runs::VARCHAR || '-' || wk::VARCHAR AS sc_wicket,
+       CASE WHEN o = 19 AND b + 1 > 5 THEN '20' ELSE o::VARCHAR || '.' || (b + 1)::VARCHAR END AS over_status
+FROM last
+"""
+
+EXTRAS_SUMMARY = "WITH " + DELIVERY_ROWS + """,
+agg AS (SELECT id, team, coalesce(sum(legbyes), 0) AS lb, coalesce(sum(noballs), 0) AS nb,
+               coalesce(sum(wides), 0) AS wd FROM deliveries GROUP BY id, team)
+SELECT id, team, (lb + nb + wd)::VARCHAR || ' ( ' || lb::VARCHAR || ' LB,' || nb::VARCHAR || ' NB,'
+       || wd::VARCHAR || ' WD)' AS extras
+FROM agg
+"""
+
+FALL_OF_WICKETS = "WITH " + DELIVERY_ROWS + """,
+run AS (SELECT id, team, over_no, ball, wickets_player_out,
+               sum(total) OVER (PARTITION BY id, team ORDER BY over_no, ball
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+        FROM deliveries),
+wk AS (SELECT *, dense_rank() OVER (PARTITION BY id, team ORDER BY over_no, ball) AS n
+       FROM run WHERE wickets_player_out IS NOT NULL)
+SELECT id, team,
+       string_agg(running::VARCHAR || '-' || n::VARCHAR || ' (' || wickets_player_out || ',' || over_no::VARCHAR
+                  || '.' || ball::VARCHAR || ')', ',' ORDER BY n) AS result
+FROM wk GROUP BY id, team
+"""
+
+BOWLER_ORDER = "WITH " + DELIVERY_ROWS + """,
+firsts AS (SELECT id, team, bowler, min(over_no)::INT AS min_over_no FROM deliveries GROUP BY id, team, bowler)
+SELECT id, team, bowler, min_over_no,
+       dense_rank() OVER (PARTITION BY id, team ORDER BY min_over_no)::INT AS bowler_order
+FROM firsts
+"""
+
+POWERPLAY_SCORES = "WITH " + DELIVERY_ROWS + """
+SELECT id, team,
+       coalesce(sum(CASE WHEN over_no BETWEEN 0 AND 5 THEN total END), 0)::BIGINT AS pp_runs,
+       count_if(coalesce(over_no BETWEEN 0 AND 5 AND wickets IS NOT NULL, false))::BIGINT AS pp_wickets,
+       count_if(coalesce(over_no BETWEEN 0 AND 5 AND wides IS NULL AND noballs IS NULL, false))::BIGINT AS pp_balls
+FROM deliveries GROUP BY id, team
+"""
+
+OVER_PROGRESSION = "WITH " + DELIVERY_ROWS + """,
+per_over AS (SELECT id, team, over_no, coalesce(sum(total), 0) AS runs, count(wickets) AS wickets
+             FROM deliveries GROUP BY id, team, over_no)
+SELECT id, team, over_no, runs::BIGINT AS runs, wickets::BIGINT AS wickets,
+       sum(runs) OVER (PARTITION BY id, team ORDER BY over_no)::BIGINT AS cum_runs,
+       sum(wickets) OVER (PARTITION BY id, team ORDER BY over_no)::BIGINT AS cum_wickets
+FROM per_over
+"""
+
+MATCH_TOSS = "WITH " + CURRENT_DOCUMENTS + """
+SELECT id, doc->>'$.meta.created' AS meta_date, doc->>'$.info.toss.decision' AS decision,
+       doc->>'$.info.toss.winner' AS winner
+FROM docs
+"""
+
+TOSS_LINE = "WITH " + CURRENT_DOCUMENTS + """
+SELECT id, 'Toss: ' || (doc->>'$.info.toss.winner') || ',elected ' || (doc->>'$.info.toss.decision') || ' first'
+       AS toss_line
+FROM docs
+"""
+
+SQUADS = "WITH " + CURRENT_DOCUMENTS + """,
+teams AS (SELECT id, doc->>'$.meta.created' AS meta_date, k AS team, json_extract(doc, '$.info.players."' || k || '"') AS names
+          FROM docs, unnest(json_keys(json_extract(doc, '$.info.players'))) AS t(k))
+SELECT id, meta_date, team, p.name AS player_name, (p.pos - 1)::INT AS squad_pos
+FROM teams, unnest(json_extract_string(names, '$[*]')) WITH ORDINALITY AS p(name, pos)
+"""
+
+EVENT_YEARS = "WITH " + CURRENT_DOCUMENTS + """,
+years AS (SELECT DISTINCT year(try_strptime(doc->>'$.meta.created', '%Y-%m-%d'))::INT AS year FROM docs)
+SELECT year, row_number() OVER (ORDER BY year DESC NULLS LAST)::INT AS position FROM years
+"""
+
+# Lowest id, in string order, per selectable (year, event, ordered team pair).
+FIND_MATCH = "WITH " + CURRENT_DOCUMENTS + """,
+sel AS (SELECT id, year(try_strptime(doc->>'$.meta.created', '%Y-%m-%d'))::INT AS year,
+               doc->>'$.info.event.name' AS name, doc->>'$.info.teams[0]' AS team1, doc->>'$.info.teams[1]' AS team2
+        FROM docs)
+SELECT year, name, team1, team2, min(id) AS id FROM sel
+WHERE year IS NOT NULL AND name IS NOT NULL AND team1 IS NOT NULL AND team2 IS NOT NULL
+GROUP BY year, name, team1, team2
+"""
+
+RESOLVE_SCORECARD_REQUESTS = FIND_MATCH.replace("SELECT year, name, team1, team2, min(id) AS id FROM sel", """,
+fm AS (SELECT year, name, team1, team2, min(id) AS id FROM sel""", 1).replace(
+    "GROUP BY year, name, team1, team2\n", """GROUP BY year, name, team1, team2),
+reqs AS (SELECT DISTINCT request_id, year, event_name, team1, team2 FROM scorecard_requests)
+SELECT r.request_id, r.year, r.event_name, r.team1, r.team2, fm.id, fm.id IS NOT NULL AS found
+FROM reqs r LEFT JOIN fm ON fm.year = r.year AND fm.name = r.event_name AND fm.team1 = r.team1 AND fm.team2 = r.team2
+""", 1)
+
+BY_QUERY: dict[str, str] = {
+    "file_match_id": FILE_MATCH_ID,
+    "deliveries": DELIVERIES,
+    "deliveries_per_over": DELIVERIES_PER_OVER,
+    "wicket_kinds": WICKET_KINDS,
+    "innings_totals": INNINGS_TOTALS,
+    "innings_overs_started": INNINGS_OVERS_STARTED,
+    "batting_score": BATTING_SCORE,
+    "bowling_score": BOWLING_SCORE,
+    "dismissals": DISMISSALS,
+    "overs_status": OVERS_STATUS,
+    "innings_score": INNINGS_SCORE,
+    "extras_summary": EXTRAS_SUMMARY,
+    "fall_of_wickets": FALL_OF_WICKETS,
+    "bowler_order": BOWLER_ORDER,
+    "powerplay_scores": POWERPLAY_SCORES,
+    "over_progression": OVER_PROGRESSION,
+    "match_toss": MATCH_TOSS,
+    "toss_line": TOSS_LINE,
+    "squads": SQUADS,
+    "event_years": EVENT_YEARS,
+    "find_match": FIND_MATCH,
+    "resolve_scorecard_requests": RESOLVE_SCORECARD_REQUESTS,
+}

@@ -32,13 +32,32 @@ INNINGS_DOCUMENT = f"meta {schema.META}, innings {schema.INNINGS}"
 
 
 class Archive:
-    """Relations of one stage folder, optionally as of a landing time."""
-
-    def __init__(self, spark: SparkSession, root: str, as_of=None, match: str | None = None):
+    """Relations of one stage folder, optionally as of a landing time.
+
+    With ``materialized`` set, the two parsed relations that everything else
+    derives from (the staged match rows and the delivery fact table) are
+    hash-partitioned by match id and written once as reliable checkpoints to
+    the session's checkpoint folder. Plans with many branches (a scorecard
+    page joins about ten relations) then read the parsed rows instead of
+    parsing the bodies again in every branch, their per-match aggregates and
+    windows need no further shuffle, and the checkpoints survive the loss of
+    an executor.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of=None, match: str | None = None,
+                 materialized: bool = False):
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.match = match
+        self.materialized = materialized
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialized:
+            return df
+        from creasebook.plans.build import materialize
+
+        return materialize(df.repartition("id"))
 
     # ---- inputs -------------------------------------------------------
     @cached_property
@@ -86,7 +105,7 @@ class Archive:
     # ---- normalised relations ----------------------------------------
     @cached_property
     def staged(self) -> DataFrame:
-        return norm.staged_info(self.info_docs)
+        return self._keep(norm.staged_info(self.info_docs))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -118,17 +137,17 @@ class Archive:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return norm.deliveries(self.innings_docs)
+        return self._keep(norm.deliveries(self.innings_docs))
 
     @cached_property
     def shared_deliveries(self) -> DataFrame:
-        """The fact table hash-partitioned by innings, for plans with many branches."""
-        return self.deliveries.repartition("id", "team")
+        """The fact table hash-partitioned by match, for plans with many branches."""
+        return self.deliveries if self.materialized else self.deliveries.repartition("id")
 
     @cached_property
     def shared(self) -> DataFrame:
         """Ids that several current documents share."""
-        return mat.shared_ids(self.info_docs.select("id"))
+        return mat.shared_ids(self.staged.select("id"))
 
     # ---- figures --------------------------------------------------------
     def figures(self, deliveries: DataFrame | None = None) -> "Figures":

@@ -166,8 +166,9 @@ def batting_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _figures(spark: SparkSession, root: str, shared: bool = True):
-    a = Archive(spark, root)
-    return a.figures(a.shared_deliveries if shared else a.deliveries)
+    """Figures over one archive; ``shared`` materialises the parsed relations once for many branches."""
+    a = Archive(spark, root, materialized=shared)
+    return a.figures(a.shared_deliveries)
 
 
 def batter_order(spark: SparkSession, root: str) -> DataFrame:
@@ -412,7 +413,7 @@ def _figures_of(a: Archive):
 def export_scorecards(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write every innings' scorecard page partitioned by year; returns the rows read back."""
     target = folder or build.namespace_root(spark) + "/scorecards"
-    return build.export_scorecards(scorecard_with_date(Archive(spark, root)), target)
+    return build.export_scorecards(scorecard_with_date(Archive(spark, root, materialized=True)), target)
 
 
 def incremental_refresh(spark: SparkSession, root: str, t0=None, t1=None, out: str | None = None) -> DataFrame:
@@ -454,7 +455,7 @@ def scorecard_page(
             (F.col("year") == F.lit(year)) & (F.col("name") == F.lit(event_name))
             & (F.col("team1") == F.lit(team1)) & (F.col("team2") == F.lit(team2))
         ).select("id").collect()
-    page = Archive(spark, root, match=found[0]["id"] if found else None)
+    page = Archive(spark, root, match=found[0]["id"] if found else None, materialized=bool(found))
     card = _figures_of(page).match_scorecard
     return card if found else card.limit(0)
 
@@ -472,7 +473,7 @@ def _headlines(a: Archive) -> DataFrame:
 
 def serve_scorecard_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct request with its match and the page's headline lines."""
-    a = Archive(spark, root)
+    a = Archive(spark, root, materialized=True)
     resolved = rq.resolve_requests(a.requests, mat.find_match(a.staged))
     return rq.serve_requests(resolved, _headlines(a))
 
@@ -491,7 +492,7 @@ def sql_over_views(spark: SparkSession, root: str, text: str | None = None, args
     """
     from creasebook.plans import views
 
-    views.publish(Archive(spark, root))
+    views.publish(Archive(spark, root, materialized=True))
     if text is None:
         text = (
             "SELECT s.id, s.team, s.score, r.result_by FROM match_scorecard s "
@@ -525,42 +526,42 @@ def squad_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
 
 def team_results_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Played, won, lost, tied and no-result counts per team and year."""
-    a = Archive(spark, root)
+    a = Archive(spark, root, materialized=True)
     return rec.team_results_by_year(a.info, a.outcomes, a.shared)
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     """Record of every pair of teams that met."""
-    a = Archive(spark, root)
+    a = Archive(spark, root, materialized=True)
     return rec.head_to_head(a.info, a.outcomes, a.shared)
 
 
 def toss_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How often the toss winner won, by decision."""
-    a = Archive(spark, root)
+    a = Archive(spark, root, materialized=True)
     return rec.toss_outcomes(a.toss, a.outcomes, a.shared)
 
 
 def match_summary(spark: SparkSession, root: str) -> DataFrame:
     """One headline row per match."""
-    return _headlines(Archive(spark, root))
+    return _headlines(Archive(spark, root, materialized=True))
 
 
 def career_batting(spark: SparkSession, root: str) -> DataFrame:
     """Career batting figures per person id."""
-    a = Archive(spark, root)
+    a = Archive(spark, root, materialized=True)
     return ppl.career_batting(bat.batting_score(a.deliveries), a.players, a.people, a.shared)
 
 
 def career_bowling(spark: SparkSession, root: str) -> DataFrame:
     """Career bowling figures per person id, with best figures."""
-    a = Archive(spark, root)
+    a = Archive(spark, root, materialized=True)
     return ppl.career_bowling(bowl.bowling_score(a.deliveries), a.players, a.people, a.shared)
 
 
 def person_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Every name of each match resolved through its registry and checked against the register."""
-    a = Archive(spark, root)
+    a = Archive(spark, root, materialized=True)
     return ppl.person_resolution(a.squads, a.deliveries, a.players, a.people, a.shared)
 
 
@@ -593,7 +594,7 @@ def powerplay_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def partnerships(spark: SparkSession, root: str) -> DataFrame:
     """Runs and balls of each partnership; ids shared by several documents are left out."""
-    a = Archive(spark, root)
+    a = Archive(spark, root, materialized=True)
     return inn.partnerships(a.deliveries.join(a.shared, "id", "left_anti"))
 
 
@@ -614,7 +615,7 @@ def player_of_match_awards(spark: SparkSession, root: str) -> DataFrame:
 
 def venue_first_innings(spark: SparkSession, root: str) -> DataFrame:
     """First-innings scoring per venue."""
-    a = Archive(spark, root)
+    a = Archive(spark, root, materialized=True)
     return rec.venue_first_innings(a.deliveries, a.info, a.shared)
 
 

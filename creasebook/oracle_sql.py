@@ -225,6 +225,79 @@ SELECT r.request_id, r.year, r.event_name, r.team1, r.team2, fm.id, fm.id IS NOT
 FROM reqs r LEFT JOIN fm ON fm.year = r.year AND fm.name = r.event_name AND fm.team1 = r.team1 AND fm.team2 = r.team2
 """, 1)
 
+# Ids that more than one current document yields; page-level and archive reports leave them out.
+SHARED_IDS = """,
+shared AS (SELECT id FROM docs GROUP BY id HAVING count(*) > 1)
+"""
+
+DISMISSAL_KIND_COUNTS = "WITH " + DELIVERY_ROWS + """
+SELECT year(try_strptime(meta_date, '%Y-%m-%d'))::INT AS year, wickets_kind, count(*)::BIGINT AS n
+FROM deliveries WHERE wickets IS NOT NULL GROUP BY ALL
+"""
+
+DELIVERY_INTEGRITY_VIOLATIONS = "WITH " + DELIVERY_ROWS + """,
+pos AS (SELECT id, team, over_no, ball, count(*) AS n_rows,
+               count_if(coalesce(batter_runs + extras <> total, true)) AS bad
+        FROM deliveries GROUP BY id, team, over_no, ball)
+SELECT id, team, over_no, ball, 'runs_sum' AS rule, bad::BIGINT AS n FROM pos WHERE bad > 0
+UNION ALL
+SELECT id, team, over_no, ball, 'duplicate_position' AS rule, n_rows::BIGINT AS n FROM pos WHERE n_rows > 1
+"""
+
+INNINGS_RECONCILIATION = "WITH " + DELIVERY_ROWS + """,
+agg AS (SELECT id, team, coalesce(sum(total), 0) AS t,
+               coalesce(sum(batter_runs), 0) + coalesce(sum(extras), 0) AS be,
+               count_if(coalesce(wides IS NULL AND noballs IS NULL, false)) AS lb
+        FROM deliveries GROUP BY id, team)
+SELECT id, team, t::BIGINT AS total_runs, be::BIGINT AS bat_plus_extras, t::BIGINT AS bowler_runs,
+       lb::BIGINT AS legal_balls, (t = be) AS balanced
+FROM agg
+"""
+
+TOP_TEAM_TOTALS = "WITH " + DELIVERY_ROWS + """,
+tot AS (SELECT id, team, sum(total)::BIGINT AS runs, count(wickets)::BIGINT AS wickets FROM deliveries GROUP BY id, team),
+ranked AS (SELECT *, (rank() OVER (ORDER BY runs DESC))::INT AS rank FROM tot WHERE runs IS NOT NULL)
+SELECT id, team, runs, wickets, rank FROM ranked WHERE rank <= 10
+"""
+
+PARTNERSHIPS = "WITH " + DELIVERY_ROWS + SHARED_IDS + """,
+marked AS (SELECT id, team, total, wides, wickets_player_out IS NOT NULL AS is_w,
+                  1 + coalesce(sum(CASE WHEN wickets_player_out IS NOT NULL THEN 1 ELSE 0 END) OVER (
+                      PARTITION BY id, team ORDER BY over_no, ball ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stand
+           FROM deliveries WHERE id NOT IN (SELECT id FROM shared))
+SELECT id, team, stand::INT AS stand, coalesce(sum(total), 0)::BIGINT AS runs,
+       count_if(wides IS NULL)::BIGINT AS balls, NOT bool_or(is_w) AS unbroken
+FROM marked GROUP BY id, team, stand
+"""
+
+HEAD_TO_HEAD = "WITH " + CURRENT_DOCUMENTS + SHARED_IDS + """,
+m AS (SELECT id, doc->>'$.info.teams[0]' AS t1, doc->>'$.info.teams[1]' AS t2,
+             doc->>'$.info.outcome.winner' AS winner, doc->>'$.info.outcome.result' AS result
+      FROM docs WHERE id NOT IN (SELECT id FROM shared)),
+p AS (SELECT least(t1, t2) AS team_a, greatest(t1, t2) AS team_b, winner, result
+      FROM m WHERE t1 IS NOT NULL AND t2 IS NOT NULL AND t1 <> t2)
+SELECT team_a, team_b, count(*)::BIGINT AS played,
+       count_if(coalesce(winner = team_a, false))::BIGINT AS a_won, count_if(coalesce(winner = team_b, false))::BIGINT AS b_won,
+       count_if(coalesce(result = 'tie', false))::BIGINT AS tied,
+       count_if(coalesce(result = 'no result', false))::BIGINT AS no_result
+FROM p GROUP BY team_a, team_b
+"""
+
+UMPIRE_APPEARANCES = "WITH " + CURRENT_DOCUMENTS + """,
+u AS (SELECT DISTINCT id, try_strptime(doc->>'$.meta.created', '%Y-%m-%d')::DATE AS d, name AS umpire
+      FROM docs, unnest(json_extract_string(doc, '$.info.officials.umpires[*]')) AS t(name)
+      WHERE name IS NOT NULL)
+SELECT umpire, count(DISTINCT id)::BIGINT AS matches, min(d) AS first_date, max(d) AS last_date
+FROM u GROUP BY umpire
+"""
+
+PLAYER_OF_MATCH_AWARDS = "WITH " + CURRENT_DOCUMENTS + """,
+a AS (SELECT DISTINCT path, doc_no, year(try_strptime(doc->>'$.meta.created', '%Y-%m-%d'))::INT AS year, name
+      FROM docs, unnest(json_extract_string(doc, '$.info.player_of_match[*]')) AS t(name)
+      WHERE name IS NOT NULL)
+SELECT name, year, count(*)::BIGINT AS awards FROM a GROUP BY name, year
+"""
+
 BY_QUERY: dict[str, str] = {
     "file_match_id": FILE_MATCH_ID,
     "deliveries": DELIVERIES,
@@ -248,4 +321,12 @@ BY_QUERY: dict[str, str] = {
     "event_years": EVENT_YEARS,
     "find_match": FIND_MATCH,
     "resolve_scorecard_requests": RESOLVE_SCORECARD_REQUESTS,
+    "dismissal_kind_counts": DISMISSAL_KIND_COUNTS,
+    "delivery_integrity_violations": DELIVERY_INTEGRITY_VIOLATIONS,
+    "innings_reconciliation": INNINGS_RECONCILIATION,
+    "top_team_totals": TOP_TEAM_TOTALS,
+    "partnerships": PARTNERSHIPS,
+    "head_to_head": HEAD_TO_HEAD,
+    "umpire_appearances": UMPIRE_APPEARANCES,
+    "player_of_match_awards": PLAYER_OF_MATCH_AWARDS,
 }

@@ -298,6 +298,77 @@ a AS (SELECT DISTINCT path, doc_no, year(try_strptime(doc->>'$.meta.created', '%
 SELECT name, year, count(*)::BIGINT AS awards FROM a GROUP BY name, year
 """
 
+# Readability of every arrival: empty text, text that is not JSON, or JSON of another shape.
+ARRIVAL_READABILITY = """
+arr AS (
+  SELECT DISTINCT path, landed_at,
+    CASE WHEN trim(body, ' \t\n\r') = '' THEN 'empty'
+         WHEN NOT json_valid(body) THEN 'not_json'
+         WHEN json_type(body::JSON) = 'OBJECT' THEN NULL
+         WHEN json_type(body::JSON) = 'ARRAY'
+              AND list_bool_and(list_transform(json_extract(body::JSON, '$[*]'), lambda x: json_type(x) = 'OBJECT'))
+              THEN NULL
+         WHEN json_type(body::JSON) = 'ARRAY' AND json_array_length(body::JSON) = 0 THEN NULL
+         ELSE 'bad_shape' END AS reason
+  FROM match_files
+)
+"""
+
+QUARANTINE_BAD_FILES = "WITH " + ARRIVAL_READABILITY + """,
+per_path AS (SELECT path, max(landed_at) AS newest, max(CASE WHEN reason IS NULL THEN landed_at END) AS newest_ok
+             FROM arr GROUP BY path)
+SELECT a.path, a.landed_at, a.reason, coalesce(p.newest_ok > a.landed_at, false) AS superseded,
+       a.landed_at = p.newest AS is_current
+FROM arr a JOIN per_path p USING (path) WHERE a.reason IS NOT NULL
+"""
+
+MATCH_RESULT = "WITH " + CURRENT_DOCUMENTS + """,
+o AS (SELECT id, doc->>'$.meta.created' AS meta_date, json_extract(doc, '$.info.outcome') AS oc FROM docs),
+t AS (SELECT id, meta_date, oc->>'$.result' AS result, oc->>'$.winner' AS winner, oc->>'$.eliminator' AS eliminator,
+             oc->>'$.bowl_out' AS bowl_out, json_extract(oc, '$.by') AS margin_j,
+             list_min(json_keys(json_extract(oc, '$.by'))) AS type FROM o)
+SELECT id, meta_date, type,
+  CASE WHEN type = 'wickets' THEN winner || ' Won by ' || (margin_j->>('$.' || type))::INT::VARCHAR || ' ' || type
+       WHEN type = 'runs' THEN winner || ' won by ' || (margin_j->>('$.' || type))::INT::VARCHAR || ' ' || type
+       WHEN type IS NULL AND eliminator IS NOT NULL THEN 'match ' || result || ' and ' || eliminator || ' Eliminated from tournament'
+       WHEN type IS NULL AND bowl_out IS NOT NULL THEN 'match ' || result || ' and in bowl out ' || bowl_out || ' won'
+       ELSE result END AS result_by
+FROM t
+"""
+
+TOSS_OUTCOMES = "WITH " + CURRENT_DOCUMENTS + SHARED_IDS + """,
+m AS (SELECT doc->>'$.info.toss.winner' AS tw, doc->>'$.info.toss.decision' AS decision,
+             doc->>'$.info.outcome.winner' AS mw
+      FROM docs WHERE id NOT IN (SELECT id FROM shared))
+SELECT decision, count(*)::BIGINT AS matches, count_if(tw = mw)::BIGINT AS toss_winner_won,
+       count_if(tw = mw) / count(*) AS share
+FROM m WHERE tw IS NOT NULL AND decision IS NOT NULL AND mw IS NOT NULL GROUP BY decision
+"""
+
+VENUE_FIRST_INNINGS = "WITH " + DELIVERY_ROWS + SHARED_IDS + """,
+firsts AS (SELECT id, coalesce(sum(total), 0)::BIGINT AS runs FROM deliveries
+           WHERE innings_no = 0 AND id NOT IN (SELECT id FROM shared) GROUP BY id),
+v AS (SELECT f.id, f.runs, d.doc->>'$.info.venue' AS venue FROM firsts f LEFT JOIN docs d USING (id))
+SELECT venue, count(*)::BIGINT AS innings, avg(runs)::DOUBLE AS avg_runs, max(runs)::BIGINT AS max_runs,
+       min(runs)::BIGINT AS min_runs
+FROM v GROUP BY venue
+"""
+
+TEAM_RESULTS_BY_YEAR = "WITH " + CURRENT_DOCUMENTS + SHARED_IDS + """,
+m AS (SELECT id, year(try_strptime(doc->>'$.meta.created', '%Y-%m-%d'))::INT AS year,
+             doc->>'$.info.teams[0]' AS t1, doc->>'$.info.teams[1]' AS t2,
+             doc->>'$.info.outcome.winner' AS winner, doc->>'$.info.outcome.result' AS result
+      FROM docs WHERE id NOT IN (SELECT id FROM shared)),
+sides AS (SELECT DISTINCT id, year, winner, result, t1, t2, team
+          FROM m, unnest([t1, t2]) AS u(team) WHERE team IS NOT NULL)
+SELECT team, year, count(*)::BIGINT AS played,
+       count_if(coalesce(winner = team, false))::BIGINT AS won,
+       count_if(coalesce(winner <> team AND winner IN (t1, t2), false))::BIGINT AS lost,
+       count_if(coalesce(result = 'tie', false))::BIGINT AS tied,
+       count_if(coalesce(result = 'no result', false))::BIGINT AS no_result
+FROM sides GROUP BY team, year
+"""
+
 BY_QUERY: dict[str, str] = {
     "file_match_id": FILE_MATCH_ID,
     "deliveries": DELIVERIES,
@@ -329,4 +400,9 @@ BY_QUERY: dict[str, str] = {
     "head_to_head": HEAD_TO_HEAD,
     "umpire_appearances": UMPIRE_APPEARANCES,
     "player_of_match_awards": PLAYER_OF_MATCH_AWARDS,
+    "quarantine_bad_files": QUARANTINE_BAD_FILES,
+    "match_result": MATCH_RESULT,
+    "toss_outcomes": TOSS_OUTCOMES,
+    "venue_first_innings": VENUE_FIRST_INNINGS,
+    "team_results_by_year": TEAM_RESULTS_BY_YEAR,
 }

@@ -36,12 +36,10 @@ class Archive:
 
     With ``materialized`` set, the two parsed relations that everything else
     derives from (the staged match rows and the delivery fact table) are
-    hash-partitioned by match id and written once as reliable checkpoints to
-    the session's checkpoint folder. Plans with many branches (a scorecard
-    page joins about ten relations) then read the parsed rows instead of
-    parsing the bodies again in every branch, their per-match aggregates and
-    windows need no further shuffle, and the checkpoints survive the loss of
-    an executor.
+    written once as reliable checkpoints to the session's checkpoint folder.
+    Plans with many branches (a scorecard page draws on about ten relations)
+    then read the parsed rows instead of parsing the bodies again in every
+    branch, and the checkpoints survive the loss of an executor.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of=None, match: str | None = None,
@@ -57,7 +55,7 @@ class Archive:
             return df
         from creasebook.plans.build import materialize
 
-        return materialize(df.repartition("id"))
+        return materialize(df)
 
     # ---- inputs -------------------------------------------------------
     @cached_property
@@ -141,8 +139,14 @@ class Archive:
 
     @cached_property
     def shared_deliveries(self) -> DataFrame:
-        """The fact table hash-partitioned by match, for plans with many branches."""
-        return self.deliveries if self.materialized else self.deliveries.repartition("id")
+        """The fact table hash-partitioned by innings, for plans with many branches.
+
+        Every figure is keyed by a superset of (id, team): batter and bowler
+        aggregates, their order windows, the innings aggregate and the fall
+        of wickets all accept this partitioning, so each branch shuffles its
+        columns once instead of once per aggregate and window.
+        """
+        return self.deliveries.repartition("id", "team")
 
     @cached_property
     def shared(self) -> DataFrame:
@@ -233,10 +237,7 @@ class Figures:
     @cached_property
     def match_scorecard(self) -> DataFrame:
         a = self.archive
-        return mat.match_scorecard(
-            self.innings_order, mat.match_result(a.outcomes), mat.toss_line(a.toss), self.score_line,
-            self.batting_card, self.extras_summary, self.bowling_card, self.yet_to_bat, self.fall_of_wickets,
-        )
+        return mat.match_scorecard(self.deliveries, a.staged, a.squads)
 
 
 def year_of(col: str = "meta_date"):

@@ -70,6 +70,13 @@ def dismissals(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def with_dismissals(batting: DataFrame, dismissed: DataFrame) -> DataFrame:
+    """Any batting rows left-joined to dismissals on id and batter name, keeping their columns, plus status."""
+    d = dismissed.select(F.col("id").alias("_id"), F.col("wickets_player_out").alias("_out"), "status")
+    joined = batting.join(d, (batting["id"] == d["_id"]) & (batting["batter"] == d["_out"]), "left")
+    return joined.drop("_id", "_out")
+
+
 def batting_scorecard(batting: DataFrame, dismissed: DataFrame) -> DataFrame:
     """Batting rows left-joined to dismissals on id and batter name (team not compared)."""
     d = dismissed.select(F.col("id").alias("_id"), F.col("wickets_player_out").alias("_out"), "status")
@@ -86,13 +93,43 @@ def batter_order(deliveries: DataFrame) -> DataFrame:
     position (documents sharing an id) are told apart by name. One aggregate
     per batter, then a rank over the few batters of each innings.
     """
+    from creasebook.operators.innings import position_key
+
     first = deliveries.groupBy("id", "team", "batter").agg(
-        F.min(F.struct("over_no", "ball", "batter")).alias("first_ball")
+        F.min(position_key(F.col("over_no"), F.col("ball"))).alias("first_ball")
     )
-    w = Window.partitionBy("id", "team").orderBy("first_ball")
+    w = Window.partitionBy("id", "team").orderBy("first_ball", "batter")
     return first.select("id", "team", "batter", F.dense_rank().over(w).cast("int").alias("batter_order"))
 
 
+def batting_figures_ordered(deliveries: DataFrame) -> DataFrame:
+    """Batting figures with each batter's position, without a join back to the order.
+
+    The first ball each batter faced is carried through the figures'
+    aggregate; two windows then take the batter's first ball over all rows of
+    the innings (documents sharing an id can split a batter over creation
+    dates) and dense-rank the batters by it, ties broken by name. Equal to
+    joining :func:`batting_score` with :func:`batter_order`.
+    """
+    from creasebook.operators.innings import position_key
+
+    agg = deliveries.groupBy("id", "meta_date", "team", "batter").agg(
+        F.sum("batter_runs").alias("runs"),
+        (F.count(F.lit(1)) - F.count("wides")).alias("balls"),
+        F.count_if(F.col("batter_runs") == 4).alias("fours"),
+        F.count_if(F.col("batter_runs") == 6).alias("sixes"),
+        F.min(position_key(F.col("over_no"), F.col("ball"))).alias("_first"),
+    )
+    first = F.min("_first").over(Window.partitionBy("id", "team", "batter"))
+    with_first = agg.withColumn("_first", first)
+    rank = F.dense_rank().over(Window.partitionBy("id", "team").orderBy("_first", "batter")).cast("int")
+    return with_first.select(
+        "id", "meta_date", "team", "batter", "runs", "balls", "fours", "sixes",
+        strike_rate(F.col("runs"), F.col("balls")).alias("sr"),
+        F.when(F.col("batter").isNotNull(), rank).alias("batter_order"),
+    )
+
+
 def batting_scorecard_ordered(scorecard: DataFrame, order: DataFrame) -> DataFrame:
     """Batting scorecard rows with each batter's position (NULL when none)."""
     return scorecard.join(order, ["id", "team", "batter"], "left").select(

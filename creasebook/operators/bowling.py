@@ -41,6 +41,29 @@ def bowling_score_ordered(bowling: DataFrame, order: DataFrame) -> DataFrame:
     )
 
 
+def bowling_figures_ordered(deliveries: DataFrame) -> DataFrame:
+    """Bowling figures with each bowler's order, without a join back to the order.
+
+    The first over is carried through the figures' aggregate; windows take
+    it over the whole innings and dense-rank it. Equal to joining
+    :func:`bowling_score` with :func:`bowler_order`.
+    """
+    agg = deliveries.groupBy("id", "meta_date", "team", "bowler").agg(
+        F.count_distinct("over_no").alias("overs"),
+        F.sum("total").alias("runs"),
+        F.sum("wides").alias("wd"),
+        F.sum("noballs").alias("nb"),
+        F.count_if(F.col("wickets_kind").isin(*BOWLER_WICKET_KINDS)).alias("w"),
+        F.min("over_no").alias("_first"),
+    )
+    first = F.min("_first").over(Window.partitionBy("id", "team", "bowler"))
+    rank = F.dense_rank().over(Window.partitionBy("id", "team").orderBy("_first")).cast("int")
+    return agg.withColumn("_first", first).select(
+        "id", "meta_date", "team", "bowler", "overs", "runs", "wd", "nb", "w",
+        F.when(F.col("bowler").isNotNull(), rank).alias("bowler_order"),
+    )
+
+
 def bowling_card(ordered: DataFrame) -> DataFrame:
     """The bowling card rows as the page shows them: runs as text, missing wides and no-balls as '0'."""
     return ordered.select(

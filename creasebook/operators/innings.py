@@ -11,6 +11,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+_BALL_BITS = 32
+
+
+def position_key(over_no: Column, ball: Column) -> Column:
+    """A delivery's (over, ball) position as one long that sorts the same way.
+
+    ``ball`` is an array index (0 <= ball < 2^31), so ``over * 2^32 + ball``
+    orders positions exactly. A plain long lets the aggregates that look for
+    an innings' first or last ball run as hash aggregates instead of sorting
+    structs. A missing over sorts first, as NULL does in ascending order.
+    """
+    key = F.shiftleft(over_no.cast("long"), _BALL_BITS) + ball.cast("long")
+    return F.when(over_no.isNull(), F.lit(-(2 ** 63)) + ball.cast("long")).otherwise(key)
+
+
+def position_of(key: Column) -> Column:
+    """``struct<over_no, ball>`` back from a :func:`position_key` (NULL over for the missing-over range)."""
+    over_no = F.shiftright(key, _BALL_BITS).cast("int")
+    ball = key.bitwiseAND(F.lit((1 << _BALL_BITS) - 1)).cast("int")
+    missing = key < F.lit(-(2 ** 63) + (1 << _BALL_BITS))
+    return F.struct(F.when(~missing, over_no).alias("over_no"), ball.alias("ball"))
+
+
 def over_status(last: Column) -> Column:
     """``'20'`` when the last ball is at over 19 and ball + 1 > 5, else ``over.(ball+1)``.
 
@@ -27,8 +50,8 @@ def _innings_aggregate(deliveries: DataFrame) -> DataFrame:
         F.sum("total").alias("runs"),
         F.count("wickets").alias("wickets"),
         F.max("over_no").alias("last_over"),
-        F.max(F.struct("over_no", "ball")).alias("_last"),
-    )
+        F.max(position_key(F.col("over_no"), F.col("ball"))).alias("_last_key"),
+    ).withColumn("_last", position_of(F.col("_last_key")))
 
 
 def overs_status(deliveries: DataFrame) -> DataFrame:
@@ -90,22 +113,38 @@ def fall_of_wickets(deliveries: DataFrame) -> DataFrame:
     return listed.select("id", "team", F.array_join(F.transform("_l", lambda x: x["entry"]), ",").alias("result"))
 
 
+def extras_line(lb: Column, nb: Column, wd: Column) -> Column:
+    """``{lb+nb+wd} ( {lb} LB,{nb} NB,{wd} WD)`` from sums (NULL sums count as 0)."""
+    lb, nb, wd = (F.coalesce(c, F.lit(0)) for c in (lb, nb, wd))
+    return F.concat(
+        (lb + nb + wd).cast("string"), F.lit(" ( "), lb.cast("string"), F.lit(" LB,"),
+        nb.cast("string"), F.lit(" NB,"), wd.cast("string"), F.lit(" WD)"),
+    )
+
+
 def extras_summary(deliveries: DataFrame) -> DataFrame:
     """``{lb+nb+wd} ( {lb} LB,{nb} NB,{wd} WD)``; byes and penalties are not part of it."""
     agg = deliveries.groupBy("id", "team").agg(
-        F.coalesce(F.sum("legbyes"), F.lit(0)).alias("lb"),
-        F.coalesce(F.sum("noballs"), F.lit(0)).alias("nb"),
-        F.coalesce(F.sum("wides"), F.lit(0)).alias("wd"),
+        F.sum("legbyes").alias("lb"), F.sum("noballs").alias("nb"), F.sum("wides").alias("wd"),
     )
-    def s(name: str) -> Column:
-        return F.col(name).cast("string")
+    return agg.select("id", "team", extras_line(F.col("lb"), F.col("nb"), F.col("wd")).alias("extras"))
 
+
+def innings_lines(deliveries: DataFrame) -> DataFrame:
+    """Score line, extras line and document innings number of each innings, from one aggregate."""
+    agg = deliveries.groupBy("id", "team").agg(
+        F.sum("total").alias("runs"),
+        F.count("wickets").alias("wickets"),
+        F.max(position_key(F.col("over_no"), F.col("ball"))).alias("_last_key"),
+        F.sum("legbyes").alias("lb"), F.sum("noballs").alias("nb"), F.sum("wides").alias("wd"),
+        F.min("innings_no").alias("innings_no"),
+    )
+    sc_wicket = F.concat(F.col("runs").cast("string"), F.lit("-"), F.col("wickets").cast("string"))
+    status = over_status(position_of(F.col("_last_key")))
     return agg.select(
-        "id", "team",
-        F.concat(
-            (F.col("lb") + F.col("nb") + F.col("wd")).cast("string"), F.lit(" ( "), s("lb"), F.lit(" LB,"),
-            s("nb"), F.lit(" NB,"), s("wd"), F.lit(" WD)"),
-        ).alias("extras"),
+        "id", "team", "innings_no",
+        F.concat(sc_wicket, F.lit("("), status, F.lit(")")).alias("score"),
+        extras_line(F.col("lb"), F.col("nb"), F.col("wd")).alias("extras"),
     )
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from creasebook.functions.ids import iso_year
 
 
-def match_result(outcomes: DataFrame) -> DataFrame:
+def match_result(outcomes: DataFrame, keep=()) -> DataFrame:
     """The result sentence of each match; the first matching rule wins.
 
     ``type`` is the alphabetically first key of the margin. Any NULL part makes
     the sentence NULL; ``method`` is ignored and ``1 runs`` stays plural.
     """
     typed = outcomes.select(
-        "id", "meta_date", "result", "eliminator", "bowl_out", "winner", "margin",
+        *keep, "id", "meta_date", "result", "eliminator", "bowl_out", "winner", "margin",
         F.array_min(F.map_keys("margin")).alias("type"),
     )
     n = F.try_element_at(F.col("margin"), F.col("type")).cast("string")
@@ -36,7 +36,7 @@ def match_result(outcomes: DataFrame) -> DataFrame:
         )
         .otherwise(F.col("result"))
     )
-    return typed.select("id", "meta_date", "type", result_by.alias("result_by"))
+    return typed.select(*keep, "id", "meta_date", "type", result_by.alias("result_by"))
 
 
 def outcomes_without_margin(outcomes: DataFrame) -> DataFrame:
@@ -137,34 +137,105 @@ def find_match(staged: DataFrame) -> DataFrame:
     return sel.groupBy("year", "name", "team1", "team2").agg(F.min("id").alias("id"))
 
 
-def match_scorecard(
-    order: DataFrame, result: DataFrame, toss: DataFrame, score: DataFrame, batting: DataFrame,
-    extras: DataFrame, bowling: DataFrame, waiting: DataFrame, wickets: DataFrame,
-) -> DataFrame:
+BATTING_ROW = ["batter_order", "batter", "status", "runs", "balls", "fours", "sixes", "sr"]
+BOWLING_ROW = ["bowler_order", "bowler", "overs", "runs", "wd", "nb", "w"]
+
+
+def _sorted_or_null(rows):
+    return F.when(F.size(rows) > 0, F.sort_array(rows))
+
+
+def match_scorecard(deliveries: DataFrame, staged: DataFrame, squad: DataFrame) -> DataFrame:
     """The whole scorecard page as one row per innings that batted.
 
-    ``batting`` and ``bowling`` are the card rows; each innings' rows are
-    gathered into one sorted array (a card has a few dozen rows at most).
+    Built without a chain of joins: every per-innings piece (score and
+    extras, batting card rows, bowling card rows, fall of wickets, yet to
+    bat) is projected to one wide row shape and the pieces are unioned and
+    gathered with a single aggregate keyed by innings; the match-level lines
+    (result, toss, innings order) come from one aggregate of the staged rows
+    keyed by match and one join on the id. Ids with several documents are
+    dropped by that join. Cards are sorted arrays (a card has a few dozen
+    rows at most); an innings without rows of a piece gets NULL for it.
+    Every piece is keyed by a superset of (id, team), so deliveries already
+    hash-partitioned by innings are shuffled once per piece at most.
     """
-    bat = batting.groupBy("id", "team").agg(
-        F.sort_array(F.collect_list(F.struct(
-            "batter_order", "batter", "status", "runs", "balls", "fours", "sixes", "sr",
-        ))).alias("batting")
-    )
-    bowl = bowling.groupBy("id", "team").agg(
-        F.sort_array(F.collect_list(F.struct("bowler_order", "bowler", "overs", "runs", "wd", "nb", "w"))).alias("bowling")
-    )
-    page = (
-        order.join(result.select("id", "result_by"), "id", "left")
-        .join(toss.select("id", "toss_line"), "id", "left")
-        .join(score.select("id", "team", "score"), ["id", "team"], "left")
-        .join(bat, ["id", "team"], "left")
-        .join(extras.select("id", "team", "extras"), ["id", "team"], "left")
-        .join(bowl, ["id", "team"], "left")
-        .join(waiting.select("id", "team", F.col("player_list").alias("yet_to_bat")), ["id", "team"], "left")
-        .join(wickets.select("id", "team", F.col("result").alias("fall_of_wickets")), ["id", "team"], "left")
+    from creasebook.operators import batting as bat
+    from creasebook.operators import bowling as bowl
+    from creasebook.operators import innings as inn
+
+    lines = inn.innings_lines(deliveries)
+    batting = bat.batting_card(bat.with_dismissals(bat.batting_figures_ordered(deliveries), bat.dismissals(deliveries)))
+    bowling = bowl.bowling_card(bowl.bowling_figures_ordered(deliveries))
+    fow = inn.fall_of_wickets(deliveries)
+    waiting = bat.yet_to_bat(squad, batting.select("id", "team", "batter"))
+
+    # A piece without card rows carries a NULL struct, which collect_list skips.
+    bat_t = F.lit(None).cast(batting.select(F.struct(*BATTING_ROW)).schema[0].dataType)
+    bowl_t = F.lit(None).cast(bowling.select(F.struct(*BOWLING_ROW)).schema[0].dataType)
+    text = F.lit(None).cast("string")
+    shape = ["id", "team", "innings_no", "score", "extras", "bat_row", "bowl_row", "yet_to_bat", "fall_of_wickets"]
+    pieces = [
+        lines.select("id", "team", "innings_no", "score", "extras", bat_t.alias("bat_row"), bowl_t.alias("bowl_row"),
+                     text.alias("yet_to_bat"), text.alias("fall_of_wickets")),
+        batting.select("id", "team", F.lit(None).cast("int").alias("innings_no"), text.alias("score"), text.alias("extras"),
+                       F.struct(*BATTING_ROW).alias("bat_row"), bowl_t.alias("bowl_row"), text.alias("yet_to_bat"),
+                       text.alias("fall_of_wickets")),
+        bowling.select("id", "team", F.lit(None).cast("int").alias("innings_no"), text.alias("score"), text.alias("extras"),
+                       bat_t.alias("bat_row"), F.struct(*BOWLING_ROW).alias("bowl_row"), text.alias("yet_to_bat"),
+                       text.alias("fall_of_wickets")),
+        fow.select("id", "team", F.lit(None).cast("int").alias("innings_no"), text.alias("score"), text.alias("extras"),
+                   bat_t.alias("bat_row"), bowl_t.alias("bowl_row"), text.alias("yet_to_bat"),
+                   F.col("result").alias("fall_of_wickets")),
+        waiting.select("id", "team", F.lit(None).cast("int").alias("innings_no"), text.alias("score"), text.alias("extras"),
+                       bat_t.alias("bat_row"), bowl_t.alias("bowl_row"), F.col("player_list").alias("yet_to_bat"),
+                       text.alias("fall_of_wickets")),
+    ]
+    union = pieces[0]
+    for piece in pieces[1:]:
+        union = union.unionByName(piece.select(*shape))
+    # Each text piece has at most one non-NULL value per innings; gathering it
+    # with collect_list keeps the whole aggregate hash-based (a max of text
+    # would need a sort-based aggregate).
+    def only(c):
+        return F.get(F.collect_list(c), 0).alias(c)
+
+    per_innings = union.groupBy("id", "team").agg(
+        F.min("innings_no").alias("innings_no"),
+        only("score"),
+        only("extras"),
+        _sorted_or_null(F.collect_list("bat_row")).alias("batting"),
+        _sorted_or_null(F.collect_list("bowl_row")).alias("bowling"),
+        only("yet_to_bat"),
+        only("fall_of_wickets"),
+        F.max(F.col("innings_no").isNotNull()).alias("_batted"),
+    ).filter(F.col("_batted"))
+
+    per_match = match_lines(staged)
+    joined = per_innings.join(per_match, "id")
+    order = F.when(
+        F.col("winner").isNotNull() & F.col("decision").isNotNull(),
+        F.when((F.col("team") == F.col("winner")) == (F.col("decision") == "bat"), 1).otherwise(2),
+    ).otherwise(F.col("innings_no") + 1)
+    return joined.select(
+        "id", "team", order.cast("int").alias("innings_order"), "result_by", "toss_line", "score", "batting", "extras",
+        "bowling", "yet_to_bat", "fall_of_wickets",
     )
-    return page.select(
-        "id", "team", "innings_order", "result_by", "toss_line", "score", "batting", "extras", "bowling",
-        "yet_to_bat", "fall_of_wickets",
+
+
+def match_lines(staged: DataFrame) -> DataFrame:
+    """Per id of exactly one document: result sentence, toss line, toss winner and decision."""
+    outcomes = match_result(staged.select("id", "meta_date", F.col("outcome.result").alias("result"),
+                                          F.col("outcome.eliminator").alias("eliminator"),
+                                          F.col("outcome.bowl_out").alias("bowl_out"),
+                                          F.col("outcome.winner").alias("winner"),
+                                          F.col("outcome.by").alias("margin"),
+                                          F.col("toss.winner").alias("toss_winner"),
+                                          F.col("toss.decision").alias("decision")), keep=["toss_winner", "decision"])
+    lines = outcomes.select(
+        "id", "result_by",
+        F.concat(F.lit("Toss: "), F.col("toss_winner"), F.lit(",elected "), F.col("decision"), F.lit(" first")).alias("toss_line"),
+        F.col("toss_winner").alias("winner"), "decision",
     )
+    one = lines.groupBy("id").agg(F.collect_list(F.struct("result_by", "toss_line", "winner", "decision")).alias("_docs"))
+    single = one.filter(F.size("_docs") == 1).select("id", F.get("_docs", 0).alias("_d"))
+    return single.select("id", "_d.result_by", "_d.toss_line", "_d.winner", "_d.decision")

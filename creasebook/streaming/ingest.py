@@ -51,8 +51,8 @@ def innings_rows(deliveries: DataFrame) -> DataFrame:
     agg = deliveries.groupBy("bucket", "id", "team").agg(
         F.sum("total").alias("runs"),
         F.count("wickets").alias("wickets"),
-        F.max(F.struct("over_no", "ball")).alias("_last"),
-    )
+        F.max(inn.position_key(F.col("over_no"), F.col("ball"))).alias("_last_key"),
+    ).withColumn("_last", inn.position_of(F.col("_last_key")))
     return agg.select(
         "bucket", "id", "team", "runs", "wickets",
         F.concat(F.col("runs").cast("string"), F.lit("-"), F.col("wickets").cast("string")).alias("sc_wicket"),

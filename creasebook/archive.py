@@ -187,7 +187,11 @@ class Figures:
 
     @cached_property
     def batting_scorecard_ordered(self) -> DataFrame:
-        return bat.batting_scorecard_ordered(self.batting_scorecard, self.batter_order)
+        """Batting rows with dismissals and positions; the position comes from windows, not a join."""
+        rows = bat.with_dismissals(bat.batting_figures_ordered(self.deliveries), self.dismissals)
+        return rows.select(
+            "id", "meta_date", "team", "batter", "runs", "balls", "fours", "sixes", "sr", "status", "batter_order",
+        )
 
     @cached_property
     def bowler_order(self) -> DataFrame:
@@ -195,7 +199,8 @@ class Figures:
 
     @cached_property
     def bowling_score_ordered(self) -> DataFrame:
-        return bowl.bowling_score_ordered(self.bowling_score, self.bowler_order)
+        """Bowling figures with bowling order from windows over the figures, not a join."""
+        return bowl.bowling_figures_ordered(self.deliveries)
 
     @cached_property
     def innings_score(self) -> DataFrame:

@@ -212,30 +212,59 @@ def match_scorecard(deliveries: DataFrame, staged: DataFrame, squad: DataFrame)
 
     per_match = match_lines(staged)
     joined = per_innings.join(per_match, "id")
-    order = F.when(
-        F.col("winner").isNotNull() & F.col("decision").isNotNull(),
-        F.when((F.col("team") == F.col("winner")) == (F.col("decision") == "bat"), 1).otherwise(2),
-    ).otherwise(F.col("innings_no") + 1)
+    order = innings_order_of(F.col("team"), F.col("winner"), F.col("decision"), F.col("innings_no"))
     return joined.select(
-        "id", "team", order.cast("int").alias("innings_order"), "result_by", "toss_line", "score", "batting", "extras",
+        "id", "team", order.alias("innings_order"), "result_by", "toss_line", "score", "batting", "extras",
         "bowling", "yet_to_bat", "fall_of_wickets",
     )
 
 
 def match_lines(staged: DataFrame) -> DataFrame:
-    """Per id of exactly one document: result sentence, toss line, toss winner and decision."""
+    """Per id of exactly one document: result sentence, toss line, toss winner and decision, teams and venue."""
     outcomes = match_result(staged.select("id", "meta_date", F.col("outcome.result").alias("result"),
                                           F.col("outcome.eliminator").alias("eliminator"),
                                           F.col("outcome.bowl_out").alias("bowl_out"),
                                           F.col("outcome.winner").alias("winner"),
                                           F.col("outcome.by").alias("margin"),
                                           F.col("toss.winner").alias("toss_winner"),
-                                          F.col("toss.decision").alias("decision")), keep=["toss_winner", "decision"])
+                                          F.col("toss.decision").alias("decision"), "team1", "team2", "venue"),
+                             keep=["toss_winner", "decision", "team1", "team2", "venue"])
+    fields = ["result_by", "toss_line", "winner", "decision", "team1", "team2", "venue"]
     lines = outcomes.select(
         "id", "result_by",
         F.concat(F.lit("Toss: "), F.col("toss_winner"), F.lit(",elected "), F.col("decision"), F.lit(" first")).alias("toss_line"),
-        F.col("toss_winner").alias("winner"), "decision",
+        F.col("toss_winner").alias("winner"), "decision", "team1", "team2", "venue",
     )
-    one = lines.groupBy("id").agg(F.collect_list(F.struct("result_by", "toss_line", "winner", "decision")).alias("_docs"))
+    one = lines.groupBy("id").agg(F.collect_list(F.struct(*fields)).alias("_docs"))
     single = one.filter(F.size("_docs") == 1).select("id", F.get("_docs", 0).alias("_d"))
-    return single.select("id", "_d.result_by", "_d.toss_line", "_d.winner", "_d.decision")
+    return single.select("id", *[f"_d.{c}" for c in fields])
+
+
+def innings_order_of(team, winner, decision, innings_no):
+    """1 or 2: the toss winner bats first after choosing 'bat'; without a toss, the document's order."""
+    return F.when(
+        winner.isNotNull() & decision.isNotNull(),
+        F.when((team == winner) == (decision == "bat"), 1).otherwise(2),
+    ).otherwise(innings_no + 1).cast("int")
+
+
+def match_headlines(deliveries: DataFrame, staged: DataFrame) -> DataFrame:
+    """One headline row per id of one document: teams, venue, result, toss line and both score lines.
+
+    Only the innings lines are computed (no cards): one aggregate of the
+    deliveries per innings, the match lines per id, and two joins on id.
+    """
+    from creasebook.operators import innings as inn
+
+    per_match = match_lines(staged)
+    lines = inn.innings_lines(deliveries).join(per_match.select("id", "winner", "decision"), "id")
+    ordered = lines.select(
+        "id", "score", innings_order_of(F.col("team"), F.col("winner"), F.col("decision"), F.col("innings_no")).alias("o")
+    )
+    scores = ordered.groupBy("id").agg(
+        F.max(F.when(F.col("o") == 1, F.col("score"))).alias("first_score"),
+        F.max(F.when(F.col("o") == 2, F.col("score"))).alias("second_score"),
+    )
+    return per_match.join(scores, "id", "left").select(
+        "id", "team1", "team2", "venue", "result_by", "toss_line", "first_score", "second_score"
+    )

@@ -69,21 +69,6 @@ def toss_outcomes(toss: DataFrame, outcomes: DataFrame, shared: DataFrame) -> Da
     return agg.select("decision", "matches", "toss_winner_won", (F.col("toss_winner_won") / F.col("matches")).alias("share"))
 
 
-def match_summary(info: DataFrame, result: DataFrame, toss_lines: DataFrame, scorecard: DataFrame, shared: DataFrame) -> DataFrame:
-    """One headline row per match: teams, venue, result, toss and both score lines."""
-    scores = scorecard.groupBy("id").agg(
-        F.max(F.when(F.col("innings_order") == 1, F.col("score"))).alias("first_score"),
-        F.max(F.when(F.col("innings_order") == 2, F.col("score"))).alias("second_score"),
-    )
-    m = _one_document_ids(info.select("id", "team1", "team2", "venue"), shared)
-    return (
-        m.join(result.select("id", "result_by"), "id", "left")
-        .join(toss_lines, "id", "left")
-        .join(scores, "id", "left")
-        .select("id", "team1", "team2", "venue", "result_by", "toss_line", "first_score", "second_score")
-    )
-
-
 def top_team_totals(totals: DataFrame, k: int = 10) -> DataFrame:
     """The highest innings totals; every innings tied at the boundary is kept."""
     t = totals.filter(F.col("runs").isNotNull()).select("id", "team", "runs", "wickets")

@@ -467,8 +467,7 @@ def resolve_scorecard_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _headlines(a: Archive) -> DataFrame:
-    f = _figures_of(a)
-    return rec.match_summary(a.info, mat.match_result(a.outcomes), mat.toss_line(a.toss), f.match_scorecard, a.shared)
+    return mat.match_headlines(a.deliveries, a.staged)
 
 
 def serve_scorecard_requests(spark: SparkSession, root: str) -> DataFrame:

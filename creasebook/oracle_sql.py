@@ -369,6 +369,160 @@ SELECT team, year, count(*)::BIGINT AS played,
 FROM sides GROUP BY team, year
 """
 
+# Batting figures, dismissals, orders and squads as reusable steps.
+FIGURES = SHARED_IDS + """,
+bat AS (
+  SELECT id, meta_date, team, batter, sum(batter_runs)::BIGINT AS runs, (count(*) - count(wides))::BIGINT AS balls,
+         count_if(coalesce(batter_runs = 4, false))::BIGINT AS fours, count_if(coalesce(batter_runs = 6, false))::BIGINT AS sixes
+  FROM deliveries GROUP BY id, meta_date, team, batter
+),
+bat_sr AS (
+  SELECT *, CASE WHEN balls = 0 THEN 0::DECIMAL(10,2)
+                 ELSE ((((20000 * runs + balls) // (2 * balls)))::DECIMAL(18,0) / 100)::DECIMAL(10,2) END AS sr
+  FROM bat
+),
+dis AS (
+  SELECT id, team, wickets_player_out,
+    CASE
+      WHEN wickets_kind = 'caught' THEN 'c ' || fielders[1] || ' b ' || bowler
+      WHEN wickets_kind = 'bowled' THEN 'b ' || bowler
+      WHEN wickets_kind = 'lbw' THEN 'lbw ' || bowler
+      WHEN wickets_kind = 'caught and bowled' THEN 'c&b ' || bowler
+      WHEN wickets_kind = 'hit wicket' THEN 'hit wicket b ' || bowler
+      WHEN wickets_kind IN ('retired out', 'retired not out', 'retired hurt', 'hit the ball twice',
+                            'obstructing the field') THEN wickets_kind
+      WHEN wickets_kind = 'stumped' THEN 'st ' || fielders[1] || ' b ' || bowler
+      WHEN wickets_kind = 'run out' AND len(fielders) > 1 THEN 'run out (' || fielders[1] || ',' || fielders[2] || ')'
+      WHEN wickets_kind = 'run out' AND len(fielders) = 1 THEN 'run out (' || fielders[1] || ')'
+      ELSE wickets_kind
+    END AS status
+  FROM deliveries WHERE wickets IS NOT NULL
+),
+numbered AS (
+  SELECT id, team, batter, row_number() OVER (PARTITION BY id, team ORDER BY over_no, ball, batter) AS rn FROM deliveries
+),
+border AS (
+  SELECT id, team, batter, dense_rank() OVER (PARTITION BY id, team ORDER BY first_rn)::INT AS batter_order
+  FROM (SELECT id, team, batter, min(rn) AS first_rn FROM numbered GROUP BY id, team, batter)
+),
+bsc AS (
+  SELECT b.id, b.meta_date, b.team, b.batter, b.runs, b.balls, b.fours, b.sixes, b.sr, d.status
+  FROM bat_sr b LEFT JOIN dis d ON d.id = b.id AND d.wickets_player_out = b.batter
+),
+bso AS (
+  SELECT bsc.*, o.batter_order FROM bsc LEFT JOIN border o
+    ON o.id = bsc.id AND o.team = bsc.team AND o.batter = bsc.batter
+),
+bowl AS (
+  SELECT id, meta_date, team, bowler, count(DISTINCT over_no)::BIGINT AS overs, sum(total)::BIGINT AS runs,
+         sum(wides)::BIGINT AS wd, sum(noballs)::BIGINT AS nb,
+         count_if(coalesce(wickets_kind IN ('bowled', 'caught', 'stumped', 'caught and bowled', 'lbw'), false))::BIGINT AS w
+  FROM deliveries GROUP BY id, meta_date, team, bowler
+),
+bwo AS (
+  SELECT bowl.*, o.bowler_order FROM bowl LEFT JOIN (
+    SELECT id, team, bowler, dense_rank() OVER (PARTITION BY id, team ORDER BY min(over_no))::INT AS bowler_order
+    FROM deliveries GROUP BY id, team, bowler) o
+  ON o.id = bowl.id AND o.team = bowl.team AND o.bowler = bowl.bowler
+),
+squad AS (
+  SELECT id, k AS team, p.name AS player_name, p.pos - 1 AS squad_pos
+  FROM docs, unnest(json_keys(json_extract(doc, '$.info.players'))) AS t(k),
+       unnest(json_extract_string(json_extract(doc, '$.info.players."' || k || '"'), '$[*]')) WITH ORDINALITY AS p(name, pos)
+),
+registry AS (
+  SELECT id, json_extract(doc, '$.info.registry.people') AS people FROM docs WHERE id NOT IN (SELECT id FROM shared)
+),
+register AS (SELECT person_id, min(name) AS name FROM people GROUP BY person_id)
+"""
+
+BATTER_ORDER = "WITH " + DELIVERY_ROWS + FIGURES + "SELECT id, team, batter, batter_order FROM border"
+
+BATTING_SCORECARD = "WITH " + DELIVERY_ROWS + FIGURES + "SELECT * FROM bsc"
+
+BATTING_SCORECARD_ORDERED = "WITH " + DELIVERY_ROWS + FIGURES + "SELECT * FROM bso"
+
+BATTING_CARD = "WITH " + DELIVERY_ROWS + FIGURES + """
+SELECT id, team, batter_order, batter, coalesce(status, 'Not Out') AS status, runs::VARCHAR AS runs,
+       balls, fours, sixes, sr
+FROM bso
+"""
+
+BOWLING_SCORE_ORDERED = "WITH " + DELIVERY_ROWS + FIGURES + "SELECT * FROM bwo"
+
+BOWLING_CARD = "WITH " + DELIVERY_ROWS + FIGURES + """
+SELECT id, team, bowler_order, bowler, overs, runs::VARCHAR AS runs, coalesce(wd, 0)::VARCHAR AS wd,
+       coalesce(nb, 0)::VARCHAR AS nb, w
+FROM bwo
+"""
+
+YET_TO_BAT = "WITH " + DELIVERY_ROWS + FIGURES + """
+SELECT s.id, s.team, string_agg(s.player_name, ',' ORDER BY s.squad_pos, s.player_name) AS player_list
+FROM squad s WHERE NOT EXISTS (
+  SELECT 1 FROM bso b WHERE b.id = s.id AND b.team = s.team AND b.batter = s.player_name)
+GROUP BY s.id, s.team
+"""
+
+SCORE_LINE = INNINGS_SCORE.replace("SELECT team, id, runs::VARCHAR || '-' || wk::VARCHAR AS sc_wicket,", "SELECT id, team, runs::VARCHAR || '-' || wk::VARCHAR || '(' ||").replace(
+    "       CASE WHEN o = 19 AND b + 1 > 5 THEN '20' ELSE o::VARCHAR || '.' || (b + 1)::VARCHAR END AS over_status\nFROM last",
+    "       CASE WHEN o = 19 AND b + 1 > 5 THEN '20' ELSE o::VARCHAR || '.' || (b + 1)::VARCHAR END || ')' AS score\nFROM last")
+
+BATTING_TEAMS = "WITH " + DELIVERY_ROWS + "SELECT DISTINCT id, team FROM deliveries"
+
+CAREER_BATTING = "WITH " + DELIVERY_ROWS + FIGURES + """,
+rows AS (SELECT b.*, r.people->>('$."' || replace(b.batter, '"', '\\"') || '"') AS person_id
+         FROM bat b JOIN registry r USING (id)),
+agg AS (SELECT person_id, count(DISTINCT id)::BIGINT AS matches, count(*)::BIGINT AS innings,
+               sum(runs)::BIGINT AS runs, sum(balls)::BIGINT AS balls, sum(fours)::BIGINT AS fours,
+               sum(sixes)::BIGINT AS sixes, max(runs)::BIGINT AS highest,
+               count_if(runs >= 50 AND runs < 100)::BIGINT AS fifties, count_if(runs >= 100)::BIGINT AS hundreds
+        FROM rows WHERE person_id IS NOT NULL GROUP BY person_id)
+SELECT a.person_id, g.name, matches, innings, runs, balls, fours, sixes, highest, fifties, hundreds,
+       CASE WHEN coalesce(balls, 0) = 0 THEN 0::DECIMAL(10,2)
+            ELSE ((((20000 * runs + balls) // (2 * balls)))::DECIMAL(18,0) / 100)::DECIMAL(10,2) END AS sr
+FROM agg a LEFT JOIN register g USING (person_id)
+"""
+
+CAREER_BOWLING = "WITH " + DELIVERY_ROWS + FIGURES + """,
+rows AS (SELECT b.*, r.people->>('$."' || replace(b.bowler, '"', '\\"') || '"') AS person_id
+         FROM bowl b JOIN registry r USING (id)),
+agg AS (SELECT person_id, count(DISTINCT id)::BIGINT AS matches, sum(overs)::BIGINT AS overs, sum(runs)::BIGINT AS runs,
+               sum(w)::BIGINT AS wickets, sum(coalesce(wd, 0))::BIGINT AS wides, sum(coalesce(nb, 0))::BIGINT AS noballs,
+               max(w)::BIGINT AS best_wickets
+        FROM rows WHERE person_id IS NOT NULL GROUP BY person_id),
+best AS (SELECT r.person_id, min(r.runs)::BIGINT AS best_runs FROM rows r JOIN agg a
+           ON a.person_id = r.person_id AND r.w = a.best_wickets GROUP BY r.person_id)
+SELECT a.person_id, g.name, matches, overs, runs, wickets, wides, noballs,
+       CASE WHEN overs = 0 THEN NULL ELSE runs / overs END::DOUBLE AS economy, best_wickets, b.best_runs
+FROM agg a LEFT JOIN register g USING (person_id) LEFT JOIN best b USING (person_id)
+"""
+
+BEST_BOWLING_FIGURES = "WITH " + DELIVERY_ROWS + FIGURES + """,
+ev AS (SELECT DISTINCT id, doc->>'$.info.event.name' AS event_name FROM docs WHERE doc->>'$.info.event.name' IS NOT NULL),
+rows AS (SELECT e.event_name, year(try_strptime(b.meta_date, '%Y-%m-%d'))::INT AS year, b.id, b.team, b.bowler, b.w, b.runs
+         FROM bowl b JOIN ev e USING (id)),
+ranked AS (SELECT *, rank() OVER (PARTITION BY event_name, year ORDER BY w DESC, runs ASC NULLS LAST)::INT AS rank FROM rows)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
+EVENT_RUN_LEADERS = "WITH " + DELIVERY_ROWS + FIGURES + """,
+ev AS (SELECT DISTINCT id, doc->>'$.info.event.name' AS event_name FROM docs WHERE doc->>'$.info.event.name' IS NOT NULL),
+cand AS (SELECT e.event_name, year(try_strptime(b.meta_date, '%Y-%m-%d'))::INT AS year, b.team, b.batter,
+                count(DISTINCT b.id)::BIGINT AS matches, sum(b.runs)::BIGINT AS runs, sum(b.balls)::BIGINT AS balls
+         FROM bat b JOIN ev e USING (id) GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY event_name, year ORDER BY runs DESC NULLS LAST)::INT AS rank FROM cand)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
+SQUAD_NAME_MISMATCHES = "WITH " + DELIVERY_ROWS + FIGURES + """,
+used AS (SELECT id, batter AS name, 'batter' AS role FROM deliveries
+         UNION ALL SELECT id, non_striker, 'non_striker' FROM deliveries
+         UNION ALL SELECT id, bowler, 'bowler' FROM deliveries)
+SELECT u.id, u.name, u.role, count(*)::BIGINT AS n FROM used u
+WHERE u.name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM squad s WHERE s.id = u.id AND s.player_name = u.name)
+GROUP BY u.id, u.name, u.role
+"""
+
 BY_QUERY: dict[str, str] = {
     "file_match_id": FILE_MATCH_ID,
     "deliveries": DELIVERIES,
@@ -405,4 +559,18 @@ BY_QUERY: dict[str, str] = {
     "toss_outcomes": TOSS_OUTCOMES,
     "venue_first_innings": VENUE_FIRST_INNINGS,
     "team_results_by_year": TEAM_RESULTS_BY_YEAR,
+    "batter_order": BATTER_ORDER,
+    "batting_scorecard": BATTING_SCORECARD,
+    "batting_scorecard_ordered": BATTING_SCORECARD_ORDERED,
+    "batting_card": BATTING_CARD,
+    "bowling_score_ordered": BOWLING_SCORE_ORDERED,
+    "bowling_card": BOWLING_CARD,
+    "yet_to_bat": YET_TO_BAT,
+    "score_line": SCORE_LINE,
+    "batting_teams": BATTING_TEAMS,
+    "career_batting": CAREER_BATTING,
+    "career_bowling": CAREER_BOWLING,
+    "best_bowling_figures": BEST_BOWLING_FIGURES,
+    "event_run_leaders": EVENT_RUN_LEADERS,
+    "squad_name_mismatches": SQUAD_NAME_MISMATCHES,
 }

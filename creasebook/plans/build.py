@@ -45,15 +45,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+                sort_by: list[str] | None = None) -> str:
     """Replace table ``name`` under ``root`` with the rows of ``df``; returns its folder.
 
     A partitioned write is first rebalanced on the partition columns: adaptive
     execution then splits a large partition value over several tasks instead
     of writing it from one, and small tasks are merged, so files stay sized.
+    ``sort_by`` orders rows within each file, so Parquet's row-group
+    statistics let a lookup by those columns skip most of a file.
     """
     path = f"{root}/{name}"
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    if sort_by:
+        writer_df = writer_df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -128,7 +133,7 @@ def build_deliveries_table(archive, out: str | None = None) -> DataFrame:
     root = namespace_root(spark, out)
     ensure_namespace(spark, root)
     facts = materialize(with_year(archive.deliveries))
-    path = write_table(facts, root, "deliveries", ["year"])
+    path = write_table(facts, root, "deliveries", ["year"], sort_by=["id", "team"])
     written = spark.read.parquet(path)
     return written.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -194,7 +199,9 @@ def rebuild_archive(archive, out: str | None = None) -> DataFrame:
     for name in ["match_events", "match_officials", "match_outcomes", "match_players", "match_toss", "match_info"]:
         written[name] = spark.read.parquet(write_table(dims[name], root, name))
     facts_src = typed.select("id", "meta", "innings")
-    written["deliveries"] = spark.read.parquet(write_table(norm.deliveries(facts_src), root, "deliveries"))
+    written["deliveries"] = spark.read.parquet(
+        write_table(with_year(norm.deliveries(facts_src)), root, "deliveries", ["year"], sort_by=["id", "team"])
+    )
     facts = written["deliveries"]
     for name, df in {
         "batting_score": bat.batting_score(facts),

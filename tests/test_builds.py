@@ -117,3 +117,15 @@ def test_read_matches_folder(spark, scratch):
     got = sorted((r["file_path"], r["meta"]["created"] if r["meta"] else "") for r in
                  match_folder.read_matches(spark, os.path.join(scratch, "m")).collect())
     assert got == [("a b+c.json", "2020-01-01"), ("sub/7.json", ""), ("sub/7.json", "x")]
+
+
+def test_page_from_rebuilt_tables_equals_page_from_stage(spark, small, scratch):
+    from creasebook.plans import pages
+
+    q.rebuild_archive(spark, small, out=scratch)
+    selections = sorted((m["year"], m["name"], m["team1"], m["team2"]) for m in q.find_match(spark, small).collect())
+    for year, name, t1, t2 in selections[:3]:
+        from_tables = pages.scorecard_page_from_tables(spark, scratch, year, name, t1, t2)
+        assert bag(from_tables) == bag(q.scorecard_page(spark, small, year, name, t1, t2))
+        assert from_tables.count() > 0
+    assert pages.scorecard_page_from_tables(spark, scratch, 1900, "none", "a", "b").count() == 0

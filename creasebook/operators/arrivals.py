@@ -48,12 +48,15 @@ def arrivals_summary(stage: DataFrame) -> DataFrame:
 def quarantine_bad_files(stage: DataFrame) -> DataFrame:
     """Every distinct unreadable arrival, whether a later readable one replaced it, and whether it is current.
 
-    The readability of each row is decided in the scan; the rows then meet in
-    one exchange keyed by path (de-duplication and the per-path window both
-    reuse it).
+    The readability of each row is decided in the scan. Repeated log rows are
+    merged by an aggregate on (path, landed_at) whose partial step runs
+    before the shuffle, so even a group of copies holding a large share of
+    the log reduces to one row per task; the per-path window then sees one
+    compact row per arrival.
     """
-    by_path = arrivals_summary(stage).repartition("path")
-    distinct = by_path.groupBy("path", "landed_at").agg(F.min("reason").alias("reason"), F.max("readable").alias("readable"))
+    distinct = arrivals_summary(stage).groupBy("path", "landed_at").agg(
+        F.min("reason").alias("reason"), F.max("readable").alias("readable")
+    )
     w = Window.partitionBy("path")
     flagged = distinct.select(
         "path", "landed_at", "reason", "readable",

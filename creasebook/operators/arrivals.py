@@ -52,18 +52,20 @@ def quarantine_bad_files(stage: DataFrame) -> DataFrame:
     merged by an aggregate on (path, landed_at) whose partial step runs
     before the shuffle, so even a group of copies holding a large share of
     the log reduces to one row per task; the per-path window then sees one
-    compact row per arrival.
+    compact row per arrival. The newest arrival of each path is another
+    partial aggregate, joined back to the unreadable arrivals only (a join,
+    unlike a window, can be split by adaptive execution if one path has a
+    great many versions).
     """
     distinct = arrivals_summary(stage).groupBy("path", "landed_at").agg(
         F.min("reason").alias("reason"), F.max("readable").alias("readable")
     )
-    w = Window.partitionBy("path")
-    flagged = distinct.select(
-        "path", "landed_at", "reason", "readable",
-        F.max("landed_at").over(w).alias("_newest"),
-        F.max(F.when(F.col("readable"), F.col("landed_at"))).over(w).alias("_newest_readable"),
+    newest = distinct.groupBy("path").agg(
+        F.max("landed_at").alias("_newest"),
+        F.max(F.when(F.col("readable"), F.col("landed_at"))).alias("_newest_readable"),
     )
-    return flagged.filter(~F.col("readable")).select(
+    flagged = distinct.filter(~F.col("readable")).join(newest, "path")
+    return flagged.select(
         "path", "landed_at", "reason",
         F.coalesce(F.col("_newest_readable") > F.col("landed_at"), F.lit(False)).alias("superseded"),
         (F.col("landed_at") == F.col("_newest")).alias("is_current"),

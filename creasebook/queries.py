@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasebook.archive import Archive
+from creasebook.archive import INFO_DOCUMENT, Archive
 from creasebook.operators import batting as bat
 from creasebook.operators import bowling as bowl
 from creasebook.operators import innings as inn
@@ -361,16 +361,10 @@ def revision_history(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Current documents whose file landed more than ``days`` after the match was played."""
     a = Archive(spark, root)
-    docs = stg.documents(a.current.select("path", "landed_at", "body"), build_info_ddl(), strict=False)
+    docs = stg.documents(a.current.select("path", "landed_at", "body"), INFO_DOCUMENT, strict=False)
     return arr.late_arrivals(docs, days)
 
 
-def build_info_ddl() -> str:
-    from creasebook.archive import INFO_DOCUMENT
-
-    return INFO_DOCUMENT
-
-
 def revision_score_changes(spark: SparkSession, root: str) -> DataFrame:
     """Innings whose runs or wickets changed between a path's last two readable versions."""
     return arr.revision_score_changes(Archive(spark, root).stage)

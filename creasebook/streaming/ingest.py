@@ -76,7 +76,7 @@ class ArrivalApplier:
         if not _exists(spark, self.table("deliveries")):
             empty.write.mode("overwrite").partitionBy("bucket").parquet(self.table("deliveries"))
         if not _exists(spark, self.table("versions")):
-            spark.createDataFrame([], VERSION_SCHEMA).write.mode("overwrite").parquet(
+            spark.createDataFrame([], VERSION_SCHEMA).write.mode("overwrite").partitionBy("bucket").parquet(
                 self.table("versions")
             )
         if self.with_innings and not _exists(spark, self.table("innings")):
@@ -95,8 +95,15 @@ class ArrivalApplier:
         ).partitionBy("batch_id").parquet(self.table("quarantine"))
 
         readable = arrivals.filter(F.col("reason").isNull()).select("path", "landed_at", "body")
-        newest = stg.current_files(readable).select("path", "landed_at", "body")
-        in_force = spark.read.schema(VERSION_SCHEMA).parquet(self.table("versions")).select("path", F.col("landed_at").alias("_in_force"))
+        newest = stg.current_files(readable).select(
+            "path", "landed_at", "body", bucket_of(match_id(F.col("path")), self.buckets).alias("bucket")
+        )
+        # Only the buckets this batch touches are read from the version table.
+        touched = newest.select("bucket").distinct()
+        in_force = (
+            spark.read.schema(VERSION_SCHEMA).parquet(self.table("versions")).join(touched, "bucket", "left_semi")
+            .select("path", F.col("landed_at").alias("_in_force"))
+        )
         applied = materialize(
             newest.join(in_force, "path", "left")
             .filter(F.col("_in_force").isNull() | (F.col("landed_at") >= F.col("_in_force")))
@@ -104,14 +111,11 @@ class ArrivalApplier:
         )
         if applied.isEmpty():
             return
-        changed = applied.select("path", bucket_of(match_id(F.col("path")), self.buckets).alias("bucket"))
+        changed = applied.select("path", "bucket")
         replace_paths(spark, self.table("deliveries"), changed, _delivery_rows(applied, self.buckets))
         if self.with_innings:
             self._refresh_innings(spark, changed)
-        versions = spark.read.schema(VERSION_SCHEMA).parquet(self.table("versions"))
-        new_versions = applied.select("path", "landed_at", bucket_of(match_id(F.col("path")), self.buckets).alias("bucket"))
-        merged = materialize(versions.join(new_versions.select("path"), "path", "left_anti").unionByName(new_versions))
-        merged.write.mode("overwrite").parquet(self.table("versions"))
+        replace_paths(spark, self.table("versions"), changed, applied.select("path", "landed_at", "bucket"))
 
     def _deliveries(self, spark: SparkSession) -> DataFrame:
         schema_of = _delivery_rows(spark.createDataFrame([], ARRIVAL_SCHEMA), self.buckets).schema

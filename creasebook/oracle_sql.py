@@ -523,6 +523,30 @@ WHERE u.name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM squad s WHERE s.id = u.id
 GROUP BY u.id, u.name, u.role
 """
 
+# Each path's newest readable arrival (unreadable uploads skipped), then the same delivery rows.
+READABLE_DELIVERY_ROWS = DELIVERY_ROWS.replace(
+    """    FROM match_files
+  ) WHERE rn = 1""",
+    """    FROM match_files
+    WHERE trim(body, ' \t\n\r') <> '' AND json_valid(body)
+      AND (json_type(body::JSON) = 'OBJECT'
+           OR (json_type(body::JSON) = 'ARRAY'
+               AND list_bool_and(list_transform(json_extract(body::JSON, '$[*]'), lambda x: json_type(x) = 'OBJECT'))))
+  ) WHERE rn = 1""", 1)
+
+STREAM_MATCH_FILES = "WITH " + READABLE_DELIVERY_ROWS + DELIVERIES[len("WITH " + DELIVERY_ROWS):]
+
+INCREMENTAL_REFRESH = STREAM_MATCH_FILES
+
+STREAM_INNINGS_SCORES = "WITH " + READABLE_DELIVERY_ROWS + """,
+last AS (SELECT id, team, sum(total)::BIGINT AS runs, count(wickets)::BIGINT AS wickets,
+                arg_max(over_no, over_no * 1000 + ball) AS o, arg_max(ball, over_no * 1000 + ball) AS b
+         FROM deliveries GROUP BY id, team)
+SELECT id, team, runs, wickets, runs::VARCHAR || '-' || wickets::VARCHAR AS sc_wicket,
+       CASE WHEN o = 19 AND b + 1 > 5 THEN '20' ELSE o::VARCHAR || '.' || (b + 1)::VARCHAR END AS over_status
+FROM last
+"""
+
 BY_QUERY: dict[str, str] = {
     "file_match_id": FILE_MATCH_ID,
     "deliveries": DELIVERIES,
@@ -573,4 +597,7 @@ BY_QUERY: dict[str, str] = {
     "best_bowling_figures": BEST_BOWLING_FIGURES,
     "event_run_leaders": EVENT_RUN_LEADERS,
     "squad_name_mismatches": SQUAD_NAME_MISMATCHES,
+    "stream_match_files": STREAM_MATCH_FILES,
+    "stream_innings_scores": STREAM_INNINGS_SCORES,
+    "incremental_refresh": INCREMENTAL_REFRESH,
 }

@@ -547,6 +547,136 @@ SELECT id, team, runs, wickets, runs::VARCHAR || '-' || wickets::VARCHAR AS sc_w
 FROM last
 """
 
+# Documents of the current files whose body is readable (unreadable current bodies give no documents).
+READABLE_CURRENT_DOCUMENTS = ARRIVAL_READABILITY + """,
+cur AS (
+  SELECT m.path, m.landed_at, m.body FROM (
+    SELECT path, landed_at, body, row_number() OVER (PARTITION BY path ORDER BY landed_at DESC) AS rn FROM match_files
+  ) m JOIN arr a ON a.path = m.path AND a.landed_at = m.landed_at
+  WHERE m.rn = 1 AND a.reason IS NULL
+),
+docs AS (
+  SELECT path, landed_at, replace(path, '.json', '') AS id, d.doc, d.pos - 1 AS doc_no
+  FROM (
+    SELECT path, landed_at, CASE WHEN json_type(body::JSON) = 'ARRAY' THEN json_extract(body::JSON, '$[*]')
+                                 ELSE [body::JSON] END AS ds
+    FROM cur
+  ), unnest(ds) WITH ORDINALITY AS d(doc, pos)
+)
+"""
+
+# The most requested selection that names an event: the dashboard's default page.
+DEFAULT_SELECTION = """,
+pick AS (
+  SELECT year, event_name, team1, team2 FROM (
+    SELECT DISTINCT request_id, year, event_name, team1, team2 FROM scorecard_requests
+  ) WHERE event_name IS NOT NULL
+  GROUP BY ALL ORDER BY count(*) DESC, year DESC, event_name, team1, team2 LIMIT 1
+)
+"""
+
+MATCH_EVENTS = "WITH " + CURRENT_DOCUMENTS + """
+SELECT id, doc->>'$.meta.created' AS meta_date, doc->>'$.info.event.name' AS name, doc->>'$.info.event.stage' AS stage,
+       doc->>'$.info.event.match_number' AS match_number, doc->>'$.info.event.group' AS event_group
+FROM docs
+"""
+
+MATCH_OFFICIALS = "WITH " + CURRENT_DOCUMENTS + """
+SELECT id, doc->>'$.meta.created' AS meta_date,
+       doc->>'$.info.officials.reserve_umpires[0]' AS reserve_umpires,
+       doc->>'$.info.officials.tv_umpires[0]' AS tv_umpires,
+       CASE WHEN json_extract(doc, '$.info.officials.umpires') IS NULL THEN NULL
+            ELSE json_extract_string(doc, '$.info.officials.umpires[*]') END AS umpires,
+       doc->>'$.info.officials.match_referees[0]' AS match_referees
+FROM docs
+"""
+
+MATCH_INFO = "WITH " + CURRENT_DOCUMENTS + """
+SELECT id, doc->>'$.meta.created' AS meta_date, (doc->>'$.info.balls_per_over')::INT AS balls_per_over,
+       doc->>'$.info.city' AS city,
+       CASE WHEN json_extract(doc, '$.info.dates') IS NULL THEN NULL ELSE json_extract_string(doc, '$.info.dates[*]') END AS dates,
+       doc->>'$.info.gender' AS gender, doc->>'$.info.match_type' AS match_type,
+       doc->>'$.info.match_type_number' AS match_type_number, (doc->>'$.info.overs')::INT AS overs,
+       CASE WHEN json_extract(doc, '$.info.player_of_match') IS NULL THEN NULL
+            ELSE json_extract_string(doc, '$.info.player_of_match[*]') END AS player_of_match,
+       doc->>'$.info.season' AS season, doc->>'$.info.team_type' AS team_type,
+       doc->>'$.info.teams[0]' AS team1, doc->>'$.info.teams[1]' AS team2, doc->>'$.info.venue' AS venue
+FROM docs
+"""
+
+CURRENT_STAGE_FILES = "WITH " + ARRIVAL_READABILITY + """,
+newest AS (
+  SELECT path, landed_at, body, count(DISTINCT landed_at) OVER (PARTITION BY path) AS arrivals,
+         row_number() OVER (PARTITION BY path ORDER BY landed_at DESC) AS rn
+  FROM match_files
+),
+cur AS (SELECT n.*, a.reason FROM newest n JOIN arr a ON a.path = n.path AND a.landed_at = n.landed_at WHERE n.rn = 1)
+SELECT path, replace(path, '.json', '') AS id, landed_at, arrivals::BIGINT AS arrivals, strlen(body)::BIGINT AS size_bytes,
+       reason IS NULL AS readable,
+       CASE WHEN reason IS NOT NULL THEN NULL
+            WHEN json_type(body::JSON) = 'ARRAY' THEN json_array_length(body::JSON)::INT ELSE 1 END AS documents,
+       CASE WHEN reason IS NOT NULL THEN NULL
+            WHEN json_type(body::JSON) = 'ARRAY' THEN
+              CASE WHEN json_type(json_extract(body::JSON, '$[0].meta.revision')) IN ('BIGINT', 'UBIGINT')
+                   THEN (json_extract(body::JSON, '$[0].meta.revision'))::BIGINT END
+            ELSE CASE WHEN json_type(json_extract(body::JSON, '$.meta.revision')) IN ('BIGINT', 'UBIGINT')
+                      THEN (json_extract(body::JSON, '$.meta.revision'))::BIGINT END
+       END AS revision
+FROM cur
+"""
+
+LATE_ARRIVALS = "WITH " + READABLE_CURRENT_DOCUMENTS + """,
+p AS (SELECT path, doc_no::INT AS doc_no, id, try_strptime(doc->>'$.info.dates[0]', '%Y-%m-%d')::DATE AS played,
+             doc->>'$.meta.created' AS created, landed_at FROM docs)
+SELECT path, doc_no, id, played, created, landed_at, date_diff('day', played, landed_at::DATE)::INT AS lag_days
+FROM p WHERE played IS NOT NULL AND date_diff('day', played, landed_at::DATE) > 30
+"""
+
+MATCH_ID_COLLISIONS = "WITH " + READABLE_CURRENT_DOCUMENTS + """
+SELECT id, count(*)::BIGINT AS documents, count(DISTINCT path)::BIGINT AS paths FROM docs GROUP BY id HAVING count(*) > 1
+"""
+
+INNINGS_ORDER = "WITH " + DELIVERY_ROWS + SHARED_IDS + """,
+teams AS (SELECT id, team, min(innings_no) AS innings_no FROM deliveries GROUP BY id, team),
+toss AS (SELECT id, doc->>'$.info.toss.winner' AS winner, doc->>'$.info.toss.decision' AS decision FROM docs)
+SELECT t.id, t.team,
+       CASE WHEN s.winner IS NOT NULL AND s.decision IS NOT NULL
+            THEN CASE WHEN (t.team = s.winner) = (s.decision = 'bat') THEN 1 ELSE 2 END
+            ELSE t.innings_no + 1 END::INT AS innings_order
+FROM teams t LEFT JOIN toss s USING (id) WHERE t.id NOT IN (SELECT id FROM shared)
+"""
+
+EVENT_NAMES = "WITH " + CURRENT_DOCUMENTS + DEFAULT_SELECTION + """
+SELECT DISTINCT doc->>'$.info.event.name' AS name FROM docs
+WHERE year(try_strptime(doc->>'$.meta.created', '%Y-%m-%d')) = (SELECT year FROM pick)
+"""
+
+EVENT_FIXTURES = "WITH " + CURRENT_DOCUMENTS + DEFAULT_SELECTION + """,
+ids AS (SELECT DISTINCT id FROM docs
+        WHERE doc->>'$.info.event.name' = (SELECT event_name FROM pick)
+          AND year(try_strptime(doc->>'$.meta.created', '%Y-%m-%d')) = (SELECT year FROM pick))
+SELECT id, doc->>'$.info.teams[0]' AS team1, doc->>'$.info.teams[1]' AS team2 FROM docs WHERE id IN (SELECT id FROM ids)
+"""
+
+TEAM_OPTIONS = EVENT_FIXTURES.replace(
+    "SELECT id, doc->>'$.info.teams[0]' AS team1, doc->>'$.info.teams[1]' AS team2 FROM docs WHERE id IN (SELECT id FROM ids)",
+    """, fx AS (SELECT doc->>'$.info.teams[0]' AS team1, doc->>'$.info.teams[1]' AS team2 FROM docs WHERE id IN (SELECT id FROM ids))
+SELECT DISTINCT 'team1' AS side, team1 AS team FROM fx
+UNION ALL
+SELECT DISTINCT 'team2' AS side, team2 AS team FROM fx""", 1)
+
+PERSON_RESOLUTION = "WITH " + DELIVERY_ROWS + FIGURES + """,
+names AS (SELECT id, player_name AS name, true AS in_squad FROM squad
+          UNION ALL SELECT id, batter, false FROM deliveries
+          UNION ALL SELECT id, non_striker, false FROM deliveries
+          UNION ALL SELECT id, bowler, false FROM deliveries),
+per AS (SELECT id, name, bool_or(in_squad) AS in_squad FROM names
+        WHERE name IS NOT NULL AND id NOT IN (SELECT id FROM shared) GROUP BY id, name)
+SELECT p.id, p.name, r.people->>('$."' || replace(p.name, '"', '\\"') || '"') AS person_id, p.in_squad,
+       (r.people->>('$."' || replace(p.name, '"', '\\"') || '"')) IN (SELECT person_id FROM people) AS in_register
+FROM per p LEFT JOIN registry r USING (id)
+"""
+
 BY_QUERY: dict[str, str] = {
     "file_match_id": FILE_MATCH_ID,
     "deliveries": DELIVERIES,
@@ -600,4 +730,15 @@ BY_QUERY: dict[str, str] = {
     "stream_match_files": STREAM_MATCH_FILES,
     "stream_innings_scores": STREAM_INNINGS_SCORES,
     "incremental_refresh": INCREMENTAL_REFRESH,
+    "match_events": MATCH_EVENTS,
+    "match_officials": MATCH_OFFICIALS,
+    "match_info": MATCH_INFO,
+    "current_stage_files": CURRENT_STAGE_FILES,
+    "late_arrivals": LATE_ARRIVALS,
+    "match_id_collisions": MATCH_ID_COLLISIONS,
+    "innings_order": INNINGS_ORDER,
+    "event_names": EVENT_NAMES,
+    "event_fixtures": EVENT_FIXTURES,
+    "team_options": TEAM_OPTIONS,
+    "person_resolution": PERSON_RESOLUTION,
 }

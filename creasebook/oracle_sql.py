@@ -677,6 +677,89 @@ SELECT p.id, p.name, r.people->>('$."' || replace(p.name, '"', '\\"') || '"') AS
 FROM per p LEFT JOIN registry r USING (id)
 """
 
+# Per id of one document: teams, venue, result sentence, toss line and the score of each innings order.
+HEADLINES = SHARED_IDS + """,
+ml AS (
+  SELECT id, doc->>'$.info.teams[0]' AS team1, doc->>'$.info.teams[1]' AS team2, doc->>'$.info.venue' AS venue,
+         doc->>'$.info.outcome.result' AS result, doc->>'$.info.outcome.winner' AS winner,
+         doc->>'$.info.outcome.eliminator' AS eliminator, doc->>'$.info.outcome.bowl_out' AS bowl_out,
+         json_extract(doc, '$.info.outcome.by') AS margin_j,
+         list_min(json_keys(json_extract(doc, '$.info.outcome.by'))) AS type,
+         doc->>'$.info.toss.winner' AS toss_winner, doc->>'$.info.toss.decision' AS decision
+  FROM docs WHERE id NOT IN (SELECT id FROM shared)
+),
+heads AS (
+  SELECT id, team1, team2, venue, toss_winner, decision,
+    CASE WHEN type = 'wickets' THEN winner || ' Won by ' || (margin_j->>('$.' || type))::INT::VARCHAR || ' ' || type
+         WHEN type = 'runs' THEN winner || ' won by ' || (margin_j->>('$.' || type))::INT::VARCHAR || ' ' || type
+         WHEN type IS NULL AND eliminator IS NOT NULL THEN 'match ' || result || ' and ' || eliminator || ' Eliminated from tournament'
+         WHEN type IS NULL AND bowl_out IS NOT NULL THEN 'match ' || result || ' and in bowl out ' || bowl_out || ' won'
+         ELSE result END AS result_by,
+    'Toss: ' || toss_winner || ',elected ' || decision || ' first' AS toss_line
+  FROM ml
+),
+lines AS (
+  SELECT id, team, min(innings_no) AS innings_no,
+         sum(total)::VARCHAR || '-' || count(wickets)::VARCHAR || '(' ||
+         CASE WHEN arg_max(over_no, over_no * 1000 + ball) = 19 AND arg_max(ball, over_no * 1000 + ball) + 1 > 5 THEN '20'
+              ELSE arg_max(over_no, over_no * 1000 + ball)::VARCHAR || '.' || (arg_max(ball, over_no * 1000 + ball) + 1)::VARCHAR
+         END || ')' AS score
+  FROM deliveries GROUP BY id, team
+),
+ordered AS (
+  SELECT l.id, l.score,
+         CASE WHEN h.toss_winner IS NOT NULL AND h.decision IS NOT NULL
+              THEN CASE WHEN (l.team = h.toss_winner) = (h.decision = 'bat') THEN 1 ELSE 2 END
+              ELSE l.innings_no + 1 END AS o
+  FROM lines l JOIN heads h USING (id)
+),
+scores AS (
+  SELECT id, max(CASE WHEN o = 1 THEN score END) AS first_score, max(CASE WHEN o = 2 THEN score END) AS second_score
+  FROM ordered GROUP BY id
+),
+summary AS (
+  SELECT h.id, h.team1, h.team2, h.venue, h.result_by, h.toss_line, s.first_score, s.second_score
+  FROM heads h LEFT JOIN scores s USING (id)
+)
+"""
+
+MATCH_SUMMARY = "WITH " + DELIVERY_ROWS + HEADLINES + "SELECT * FROM summary"
+
+# Each distinct request with the lowest id its (year, event, ordered pair) selects.
+RESOLVED_REQUESTS = """,
+sel AS (SELECT id, year(try_strptime(doc->>'$.meta.created', '%Y-%m-%d'))::INT AS year,
+               doc->>'$.info.event.name' AS name, doc->>'$.info.teams[0]' AS team1, doc->>'$.info.teams[1]' AS team2
+        FROM docs),
+fm AS (SELECT year, name, team1, team2, min(id) AS id FROM sel
+       WHERE year IS NOT NULL AND name IS NOT NULL AND team1 IS NOT NULL AND team2 IS NOT NULL
+       GROUP BY year, name, team1, team2),
+reqs AS (SELECT DISTINCT request_id, requested_at, year, event_name, team1, team2 FROM scorecard_requests),
+resolved AS (
+  SELECT r.request_id, r.requested_at, fm.id FROM reqs r LEFT JOIN fm
+    ON fm.year = r.year AND fm.name = r.event_name AND fm.team1 = r.team1 AND fm.team2 = r.team2
+)
+"""
+
+SERVE_SCORECARD_REQUESTS = "WITH " + DELIVERY_ROWS + HEADLINES + RESOLVED_REQUESTS + """
+SELECT r.request_id, r.requested_at, r.id, s.result_by, s.toss_line, s.first_score, s.second_score
+FROM resolved r LEFT JOIN summary s USING (id)
+"""
+
+POPULAR_SCORECARDS = "WITH " + CURRENT_DOCUMENTS + RESOLVED_REQUESTS + """,
+cand AS (SELECT requested_at::DATE AS day, id, count(*)::BIGINT AS requests FROM resolved WHERE id IS NOT NULL
+         GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY day ORDER BY requests DESC)::INT AS rank FROM cand)
+SELECT day, id, requests, rank FROM ranked WHERE rank <= 3
+"""
+
+RAW_INFO = "WITH " + CURRENT_DOCUMENTS + """
+SELECT id, doc->>'$.meta.created' AS match_date, CAST(json_extract(doc, '$.info') AS VARCHAR) AS info FROM docs
+"""
+
+RAW_INNINGS = "WITH " + CURRENT_DOCUMENTS + """
+SELECT id, doc->>'$.meta.created' AS match_date, CAST(json_extract(doc, '$.innings') AS VARCHAR) AS innings FROM docs
+"""
+
 BY_QUERY: dict[str, str] = {
     "file_match_id": FILE_MATCH_ID,
     "deliveries": DELIVERIES,
@@ -741,4 +824,9 @@ BY_QUERY: dict[str, str] = {
     "event_fixtures": EVENT_FIXTURES,
     "team_options": TEAM_OPTIONS,
     "person_resolution": PERSON_RESOLUTION,
+    "match_summary": MATCH_SUMMARY,
+    "serve_scorecard_requests": SERVE_SCORECARD_REQUESTS,
+    "popular_scorecards": POPULAR_SCORECARDS,
+    "raw_info": RAW_INFO,
+    "raw_innings": RAW_INNINGS,
 }

@@ -760,6 +760,22 @@ RAW_INNINGS = "WITH " + CURRENT_DOCUMENTS + """
 SELECT id, doc->>'$.meta.created' AS match_date, CAST(json_extract(doc, '$.innings') AS VARCHAR) AS innings FROM docs
 """
 
+# The delivery rows of the match the default page opens (or of the lowest id when it opens none).
+MATCH_LOOKUP = "WITH " + DELIVERY_ROWS + DEFAULT_SELECTION + """,
+sel AS (SELECT id, year(try_strptime(doc->>'$.meta.created', '%Y-%m-%d'))::INT AS year,
+               doc->>'$.info.event.name' AS name, doc->>'$.info.teams[0]' AS team1, doc->>'$.info.teams[1]' AS team2
+        FROM docs),
+chosen AS (
+  SELECT coalesce(
+    (SELECT min(s.id) FROM sel s, pick p
+      WHERE s.year = p.year AND s.name = p.event_name AND s.team1 = p.team1 AND s.team2 = p.team2),
+    (SELECT min(id) FROM docs)) AS id
+)
+SELECT id, meta_date, team, innings_no, over_no, ball, batter, bowler, non_striker, batter_runs, extras, total,
+       wickets, wickets_kind, wickets_player_out, legbyes, noballs, wides, fielders
+FROM deliveries WHERE id = (SELECT id FROM chosen)
+"""
+
 BY_QUERY: dict[str, str] = {
     "file_match_id": FILE_MATCH_ID,
     "deliveries": DELIVERIES,
@@ -829,4 +845,5 @@ BY_QUERY: dict[str, str] = {
     "popular_scorecards": POPULAR_SCORECARDS,
     "raw_info": RAW_INFO,
     "raw_innings": RAW_INNINGS,
+    "match_lookup": MATCH_LOOKUP,
 }

@@ -1,0 +1,214 @@
+"""Finds credentials in documents, also inside encoded layers.
+
+Each text is scanned as it stands. Then a worklist unwraps its layers: URL escapes, Unicode escapes,
+base64 and gzip or zlib data, one in the other, until no layer gives new text. Layers already seen are
+skipped, so encodings that lead back to themselves end. What is found in a layer is reported at the
+place in the original text that it was decoded from.
+"""
+
+from __future__ import annotations
+
+import base64
+import re
+import zlib
+from bisect import bisect_right
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+KINDS = ("assign", "access", "hex")
+#: A decoded layer may hold so many bytes. A compressed one that holds more is itself reported, as kind `packed`.
+LARGEST_LAYER = 64 << 20
+
+_ASSIGN = re.compile(
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
+)
+_ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
+_HEX = re.compile(r"[0-9a-f]{32,}")
+#: Escaped escapes, such as %2541, are taken together.
+_URL_ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+_UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+#: The shortest secret has 16 characters, 22 in base64.
+_BASE64 = re.compile(r"([A-Za-z0-9+/_-]{22,})={0,2}")
+
+SCHEMA = "doc_id long, found array<struct<kind: string, start: int, end: int, depth: int>>"
+
+
+class Span(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    depth: int  # 0 in the text itself, else the number of layers unwrapped
+
+
+class Layer(NamedTuple):
+    """Decoded text. Its stretches begin at `at`; each is either copied from `start` on or decoded from start to end."""
+
+    text: str
+    at: list[int]
+    source: list[tuple[int, int, bool]]
+    depth: int
+
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        """The range of the original text that characters start to end come from."""
+        first, last = bisect_right(self.at, start) - 1, bisect_right(self.at, end - 1) - 1
+        a, _, copied = self.source[first]
+        begin = a + (start - self.at[first]) * copied
+        b, until, copied = self.source[last]
+        return begin, b + end - self.at[last] if copied else until
+
+
+def _matches(text: str) -> Iterator[tuple[str, int, int]]:
+    for m in _ASSIGN.finditer(text):
+        if m.end(1) - m.start(1) >= 8:
+            yield "assign", *m.span()
+    for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
+        for m in pattern.finditer(text):
+            yield kind, *m.span()
+
+
+def _url(escapes: str) -> str | None:
+    try:
+        return bytes.fromhex(re.sub(r"%(?:25)*(?=[0-9A-Fa-f]{2})", "", escapes)).decode()
+    except UnicodeDecodeError:
+        return None
+
+
+def _unicode(escapes: str) -> str | None:
+    units = re.findall(r"[ux]([0-9A-Fa-f]+)", escapes)
+    try:
+        return b"".join(int(x, 16).to_bytes(2, "big") for x in units).decode("utf-16-be")
+    except UnicodeDecodeError:
+        return None
+
+
+def _unescaped(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
+    """The layer with all escapes that `pattern` finds decoded, or None if there are none."""
+    parts, at, source, length, done = [], [], [], 0, 0
+
+    def copy(start: int, end: int) -> None:
+        """Keep a stretch, cut where the layer's own stretches begin."""
+        nonlocal length
+        while start < end:
+            k = bisect_right(layer.at, start) - 1
+            to = min(end, layer.at[k + 1]) if k + 1 < len(layer.at) else end
+            at.append(length)
+            source.append((*layer.origin(start, to), layer.source[k][2]))
+            parts.append(layer.text[start:to])
+            length += to - start
+            start = to
+
+    for m in pattern.finditer(layer.text):
+        if plain := decode(m.group()):
+            copy(done, m.start())
+            at.append(length)
+            source.append((*layer.origin(*m.span()), False))
+            parts.append(plain)
+            length += len(plain)
+            done = m.end()
+    if not done:
+        return None
+    copy(done, len(layer.text))
+    return Layer("".join(parts), at, source, layer.depth + 1)
+
+
+def _unpacked(data: bytes) -> bytes | None:
+    """Decompressed gzip or zlib data, other and broken data as it is, None if it is too large."""
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0:
+        stream = zlib.decompressobj(47)
+        try:
+            plain = stream.decompress(data, LARGEST_LAYER)
+        except zlib.error:
+            return data
+        if stream.unconsumed_tail:
+            return None
+        if not stream.eof or plain == data:
+            return data
+        data = plain
+    return data
+
+
+def _payloads(layer: Layer) -> Iterator[Layer | Span]:
+    """The text in each base64 chunk of the layer, or a span for one that is too large to unpack."""
+    for m in _BASE64.finditer(layer.text):
+        chunk = m.group(1).replace("-", "+").replace("_", "/")
+        chunk = chunk[: len(chunk) - (len(chunk) % 4 == 1)]
+        start, end = layer.origin(*m.span())
+        if (data := _unpacked(base64.b64decode(chunk + "=" * (-len(chunk) % 4)))) is None:
+            yield Span("packed", start, end, layer.depth + 1)
+            continue
+        try:
+            text = data.decode()
+        except UnicodeDecodeError:
+            continue
+        if text:
+            yield Layer(text, [0], [(start, end, False)], layer.depth + 1)
+
+
+def find_secrets(text: str) -> list[Span]:
+    """All secrets of a text by start, then kind. Those of the text itself have depth 0 and always stay."""
+    spans = {Span(*m, 0) for m in _matches(text)}
+    places = {s[:3] for s in spans}
+    work, seen = [Layer(text, [0], [(0, len(text), True)], 0)], {text}
+    while work:
+        layer = work.pop()
+        inner: list[Layer | Span | None] = []
+        if "%" in layer.text:
+            inner.append(_unescaped(layer, _URL_ESCAPES, _url))
+        if "\\" in layer.text:
+            inner.append(_unescaped(layer, _UNICODE_ESCAPES, _unicode))
+        for new in (*inner, *_payloads(layer)):
+            if isinstance(new, Span):
+                spans.add(new)
+            elif new and new.text not in seen:
+                seen.add(new.text)
+                work.append(new)
+                for kind, start, end in _matches(new.text):
+                    place = (kind, *new.origin(start, end))
+                    if place not in places:
+                        places.add(place)
+                        spans.add(Span(*place, new.depth))
+    order = {kind: k for k, kind in enumerate(KINDS)}
+    return sorted(spans, key=lambda s: (s.start, order.get(s.kind, len(order)), s.end, s.depth))
+
+
+def scan_secrets(docs: DataFrame) -> DataFrame:
+    """The secrets of every document (doc_id, text), in code points of its whole text, `end` exclusive.
+
+    Returns one row for each row of `docs`, repeated rows too. Null and empty texts have no secrets; a
+    null doc_id stays null; other columns are ignored.
+    """
+    kind = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "depth": pa.int32()}))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[s._asdict() for s in find_secrets(text.as_py() or "")] for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "found"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SCHEMA)
+
+
+def _redacted(text: str | None, mark: str) -> str | None:
+    if not text:
+        return text
+    parts, done = [], 0
+    for span in find_secrets(text):
+        if span.start >= done:
+            parts += [text[done : span.start], mark]
+        done = max(done, span.end)
+    return "".join([*parts, text[done:]])
+
+
+def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """`docs` with each secret in `text` replaced by `mark`. All rows, other columns and null texts stay."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            k = batch.schema.get_field_index("text")
+            text = pa.array([_redacted(x.as_py(), mark) for x in batch.column(k)], batch.schema.field(k).type)
+            yield batch.set_column(k, batch.schema.field(k), text)
+
+    return docs.mapInArrow(run, docs.schema)

@@ -103,6 +103,16 @@ def words(texts: Texts, separators: bytes = WHITESPACE) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def beginnings(texts: Texts, found: Words, n: int) -> np.ndarray:
+    """Hash the first `n` bytes of each word, or all of a shorter one."""
+    out = np.zeros(len(found.starts), np.uint64)
+    for k in range(n):
+        at = found.starts + k
+        letters = texts.data[np.minimum(at, len(texts.data) - 1)].astype(np.uint64) + np.uint64(1)
+        out = out * np.uint64(_BASE) + letters * (at < found.ends)
+    return mix(out)
+
+
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash every run of `n` words; the k-th value stands for words k to k + n - 1."""
     if len(hashes) < n:

@@ -22,13 +22,16 @@ from creasebook.llm.words import WHITESPACE, Texts, mix, ngrams, pieces, words
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
 
-#: For each rule, a measure's share of another: for a document up to the first bound, against it from the second on.
-SHARES = {
-    "symbols": ("n_symbols", "word_chars", 0.02, 0.10),
-    "same_lines": ("n_dup_lines", "n_lines", 0.10, 0.30),
-    "same_words": ("n_repeat_words", "n_words", 0.10, 0.30),
-    "capitals": ("n_capitals", "word_chars", 0.15, 0.40),
+#: A rule votes against a document if the first measure reaches this share of the second, for it up to half of
+#: that, and else abstains.
+FAULTS = {
+    "symbols": ("n_symbols", "n_words", 0.3),
+    "same_lines": ("n_dup_lines", "n_lines", 0.5),
+    "same_words": ("n_repeat_words", "n_words", 0.3),
+    "capitals": ("n_capitals", "word_chars", 0.4),
 }
+#: Of good documents that a rule votes on, it finds this share good at the least.
+TRUST = 0.99
 #: Mean characters in a word, and words in a text: within the inner bounds for it, outside the outer ones against it.
 WORD_CHARS = (2, 3, 12, 16)
 LEAST_WORDS = (20, 50)
@@ -89,9 +92,9 @@ def measures(docs: DataFrame) -> DataFrame:
 def votes() -> list[Column]:
     """The rules: each gives 1 for a good document, 0 for a bad one, null to abstain."""
     rules = []
-    for part, whole, good, bad in SHARES.values():
+    for part, whole, most in FAULTS.values():
         share = F.col(part) / F.greatest(whole, F.lit(1))
-        rules.append(F.when(share <= good, 1).when(share >= bad, 0))
+        rules.append(F.when(share >= most, 0).when(share <= most / 2, 1))
     mean, (least, low, high, most) = F.col("word_chars") / F.greatest("n_words", F.lit(1)), WORD_CHARS
     rules.append(F.when(mean.between(low, high), 1).when((mean < least) | (mean > most), 0))
     return [*rules, F.when(F.col("n_words") >= LEAST_WORDS[1], 1).when(F.col("n_words") < LEAST_WORDS[0], 0)]
@@ -100,22 +103,21 @@ def votes() -> list[Column]:
 def estimate(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Probability that a document with each pattern of votes (1, 0 or nan) is good.
 
-    Starts from most votes being right. A rule's votes for and against are trusted apart, as a rule that
-    finds few faults says little by finding none. A rule counts as right in at least half of its votes.
+    Starts from documents without a vote against them being good. Each rule has one rate of being right
+    about good documents, which is never below TRUST, and one about bad ones, which may be low, as most
+    faults are of one kind.
     """
     good, bad = patterns == 1, patterns == 0
-    cast = (good | bad).sum(1)
-    chance = (good.sum(1) + 1) / (cast + 2)
+    chance = np.where(bad.any(1), 0.2, 0.95)
     for _ in range(200):
-        weight, other = counts * chance, counts * (1 - chance)
-        share = (weight.sum() + 1) / (counts.sum() + 2)
-        for_good = (weight @ good + 2) / (weight @ (good | bad) + 3)
-        against_bad = (other @ bad + 2) / (other @ (good | bad) + 3)
-        for_good, against_bad = np.clip(for_good, 0.5, 0.999), np.clip(against_bad, 0.1, 0.999)
-        odds = np.log(share / (1 - share)) + good @ np.log(for_good / (1 - against_bad))
-        odds += bad @ np.log((1 - for_good) / against_bad)
+        rates = []
+        for weights, right in ((counts * chance, good), (counts * (1 - chance), bad)):
+            rates.append((weights @ right + 1) / (weights @ (good | bad) + 2))
+        on_good, on_bad = np.clip(rates[0], TRUST, 0.999), np.clip(rates[1], 0.01, 0.99)
+        share = (counts @ chance + 1) / (counts.sum() + 2)
+        odds = np.log(share / (1 - share)) + good @ np.log(on_good / (1 - on_bad)) + bad @ np.log((1 - on_good) / on_bad)
         new = 1 / (1 + np.exp(-odds))
-        if np.abs(new - chance).max() < 1e-9:
+        if np.abs(new - chance).max(initial=0) < 1e-9:
             break
         chance = new
     return chance

@@ -15,7 +15,7 @@ from creasebook.llm.decontaminate import drop_contaminated
 from creasebook.llm.near_duplicates import drop_near_duplicates
 from creasebook.llm.pack import pack_documents
 from creasebook.llm.queries import held_out, tokenizer_file
-from creasebook.llm.secrets import redact_secrets
+from creasebook.llm.secret_scan import redact_secrets
 from creasebook.llm.shared import shared_folder
 from creasebook.llm.toxicity import drop_toxic, learn_toxicity
 

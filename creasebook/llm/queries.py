@@ -6,11 +6,13 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasebook.llm import chat, decontaminate, near_duplicates, pack, quality, secrets, toxicity
+from creasebook.llm import chat, decontaminate, language_model, near_duplicates, pack, quality, secret_scan, token_store, toxicity
+from creasebook.llm.shared import shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -39,9 +41,9 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return secrets.scan_secrets(_table(spark, root, "documents")).select(
+    return secret_scan.scan_secrets(_table(spark, root, "documents")).select(
         "doc_id",
-        *map(count, secrets.KINDS),
+        *map(count, secret_scan.KINDS),
         F.sha2(places(plain), 256).alias("base_sha256"),
         places(F.col("found")).alias("spans"),
     )
@@ -86,3 +88,15 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Each conversation, once from the view of each participant."""
     return chat.render_perspectives(_table(spark, root, "conversations"))
+
+
+def fluency_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return language_model.score_fluency(_table(spark, root, "documents"))
+
+
+def stored_tokens(spark: SparkSession, root: str, out: str | None = None, tokenizer: str | None = None) -> DataFrame:
+    """Write the documents' token ids to `out`, else to a new folder among the shared ones, and read them back."""
+    folder = out or f"{shared_folder(spark)}/tokens-{uuid4()}"
+    token_store.write_tokens(_table(spark, root, "documents"), folder, tokenizer_file(tokenizer), end_id=1)
+    return token_store.read_tokens(spark, folder)

@@ -13,6 +13,7 @@ corpus is not sent back, as no other document has it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,24 @@ BACKOFF = 0.4
 _COUNTS = "bucket int, group int, keys binary, counts binary"
 
 
-def _keys(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each word, and each word with the one before it; the first of a text has a pair with the start."""
+_LOW = np.uint64((1 << 48) - 1)
+
+
+def _keys(found: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word, and each word with the one before it; the first of a text has a pair with the start.
+
+    A key is the number of its bucket and 48 bits more, which are all that travels. The last bit tells words
+    from pairs.
+    """
     before = np.concatenate([np.zeros(1, np.uint64), found.hashes])[: len(found.hashes)]
     before[found.bounds[:-1][found.bounds[:-1] < len(before)]] = 0
-    single = found.hashes & ~np.uint64(1)  # the last bit tells words from pairs
-    return single, mix(before * np.uint64(0x9E3779B97F4A7C15) + found.hashes) | np.uint64(1)
+    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + found.hashes)
+
+    def placed(hashes: np.ndarray) -> np.ndarray:
+        bucket = (hashes >> np.uint64(48)) * np.uint64(buckets) >> np.uint64(16)
+        return bucket << np.uint64(48) | hashes & _LOW
+
+    return placed(found.hashes) & ~np.uint64(1), placed(pair) | np.uint64(1)
 
 
 def _added(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +59,8 @@ def _added(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
 
 
 def _row(bucket: int, group: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-    return {"bucket": bucket, "group": group, "keys": keys.tobytes(), "counts": counts.astype(np.float32).tobytes()}
+    low = np.ascontiguousarray(keys, "<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+    return {"bucket": bucket, "group": group, "keys": low.tobytes(), "counts": counts.astype(np.float32).tobytes()}
 
 
 def _asked(buckets: int):
@@ -59,7 +73,7 @@ def _asked(buckets: int):
             groups, waiting = batch.column(0).to_numpy(), {}
             for texts in pieces(batch.column(1)):
                 found = words(texts, PUNCTUATION)
-                single, pair = _keys(found)
+                single, pair = _keys(found, buckets)
                 owners = groups[texts.first : texts.first + len(texts.offsets) - 1]
                 for group in np.unique(owners).tolist():
                     a, b = found.bounds[np.searchsorted(owners, [group, group + 1])]
@@ -67,25 +81,26 @@ def _asked(buckets: int):
             rows = []
             for group, keys in waiting.items():
                 keys, counts = _added(np.concatenate(keys))
-                edges = np.searchsorted(keys, _edges(buckets)).tolist()
-                edges = [0, *edges, len(keys)]
-                rows += [_row(k, group, keys[a:b], counts[a:b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+                edges = [*np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) << np.uint64(48)).tolist(), len(keys)]
+                rows += [_row(k, group, keys[a:b], counts[a:b]) for k, (a, b) in enumerate(pairwise(edges))]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return run
 
 
-def _edges(buckets: int) -> np.ndarray:
-    return np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
-
-
 def _read(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+    parts = table["keys"].to_pylist()
+    low = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, 6)
+    keys = np.zeros((len(low), 8), np.uint8)
+    keys[:, :6] = low
+    keys = keys.view("<u8").ravel()
+    buckets = table["bucket"].to_numpy().astype(np.uint64) << np.uint64(48)
+    keys |= np.repeat(buckets, [len(x) // 6 for x in parts])
     return keys, np.frombuffer(b"".join(table["counts"].to_pylist()), np.float32).astype(np.float64)
 
 
 def _answered(table: pa.Table) -> pa.Table:
-    """Add up one bucket, and answer each group that asked. Key 0 has the number of words in the bucket."""
+    """Add up one bucket, and answer each group that asked. The key of 48 zero bits has the number of words."""
     keys, counts = _added(*_read(table))
     total = counts[keys & np.uint64(1) == 0].sum()
     known = counts > 1
@@ -100,7 +115,7 @@ def _answered(table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(rows, table.schema)
 
 
-def _score(found: Words, keys: np.ndarray, counts: np.ndarray, total: int) -> np.ndarray:
+def _score(found: Words, keys: np.ndarray, counts: np.ndarray, total: float, buckets: int) -> np.ndarray:
     """Mean logarithm of the score of each text's words, by the counts of all other texts."""
 
     def others(own: np.ndarray) -> np.ndarray:
@@ -110,7 +125,7 @@ def _score(found: Words, keys: np.ndarray, counts: np.ndarray, total: int) -> np
         distinct, inverse, here = np.unique(mix(own + mix(owner)), return_inverse=True, return_counts=True)
         return np.maximum(every - here[inverse], 0)
 
-    single, pair = map(others, _keys(found))
+    single, pair = map(others, _keys(found, buckets))
     before = np.concatenate([[0], single])[: len(single)]
     starts = found.bounds[:-1][np.diff(found.bounds) > 0]
     before[starts] = 0
@@ -121,17 +136,20 @@ def _score(found: Words, keys: np.ndarray, counts: np.ndarray, total: int) -> np
     return np.diff(sums) / np.maximum(np.diff(found.bounds), 1)
 
 
-def _scored(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    keys, counts = _read(answers)
-    totals = {b: int(t) for b, t in zip(answers["bucket"].to_pylist(), counts[keys == 0].tolist())}
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    scores, sizes = [np.zeros(0)], [np.zeros(0, np.int64)]
-    for texts in pieces(docs["text"].combine_chunks()):
-        found = words(texts, PUNCTUATION)
-        scores.append(_score(found, keys, counts, sum(totals.values())))
-        sizes.append(np.diff(found.bounds))
-    return pa.table({"doc_id": docs["doc_id"], "n_words": np.concatenate(sizes), "score": np.concatenate(scores)})
+def _scored(buckets: int):
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, counts = _read(answers)
+        total = counts[keys & _LOW == 0].sum()
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        scores, sizes = [np.zeros(0)], [np.zeros(0, np.int64)]
+        for texts in pieces(docs["text"].combine_chunks()):
+            found = words(texts, PUNCTUATION)
+            scores.append(_score(found, keys, counts, total, buckets))
+            sizes.append(np.diff(found.bounds))
+        return pa.table({"doc_id": docs["doc_id"], "n_words": np.concatenate(sizes), "score": np.concatenate(scores)})
+
+    return run
 
 
 def score_fluency(docs: DataFrame) -> DataFrame:
@@ -149,5 +167,5 @@ def score_fluency(docs: DataFrame) -> DataFrame:
     asked = docs.select("group", "text").mapInArrow(_asked(parts), _COUNTS)
     answers = asked.groupBy("bucket").applyInArrow(_answered, _COUNTS)
     return docs.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
-        _scored, "doc_id long, n_words long, score double"
+        _scored(parts), "doc_id long, n_words long, score double"
     )

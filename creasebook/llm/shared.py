@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def kept(df: DataFrame) -> DataFrame:
-    """`df`, computed once and kept in the shared folder, so that a lost executor costs no more than a new read."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """`df`, computed once and written to the shared folder, so that a lost executor costs no more than a new read.
+
+    The files stay until the folder is emptied, as what is derived from them may be read at any time.
+    """
+    path = f"{shared_folder(df.sparkSession)}/{uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

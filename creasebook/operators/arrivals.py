@@ -136,8 +136,11 @@ def innings_totals_in_body(body: Column) -> Column:
     parsed = stg.parse_documents(body, "innings array<struct<team:string,overs:array<struct<deliveries:"
                                        "array<struct<runs:struct<total:int>,wickets:string>>>>>>")
 
+    def balls_of(inn):
+        return F.flatten(F.transform(F.coalesce(inn["overs"], F.array()), lambda o: F.coalesce(o["deliveries"], F.array())))
+
     def innings_row(inn, i, doc_no):
-        balls = F.flatten(F.transform(inn["overs"], lambda o: o["deliveries"]))
+        balls = balls_of(inn)
         totals = F.filter(F.transform(balls, lambda d: d["runs"]["total"].cast("long")), lambda t: t.isNotNull())
         runs = F.when(F.size(totals) > 0, F.aggregate(totals, F.lit(0).cast("long"), lambda a, t: a + t))
         wickets = F.size(F.filter(balls, lambda d: d["wickets"].isNotNull())).cast("long")
@@ -146,9 +149,12 @@ def innings_totals_in_body(body: Column) -> Column:
 
     per_doc = F.transform(
         parsed["d"],
-        lambda doc, doc_no: F.transform(F.slice(doc["innings"], 1, 2), lambda inn, i: innings_row(inn, i, doc_no)),
+        lambda doc, doc_no: F.transform(
+            F.slice(F.coalesce(doc["innings"], F.array()), 1, 2),
+            lambda inn, i: F.when(F.size(balls_of(inn)) > 0, innings_row(inn, i, doc_no)),
+        ),
     )
-    return F.flatten(per_doc)
+    return F.filter(F.flatten(per_doc), lambda row: row.isNotNull())
 
 
 def revision_score_changes(stage: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ def batting_figures_ordered(deliveries: DataFrame) -> DataFrame:
     return with_first.select(
         "id", "meta_date", "team", "batter", "runs", "balls", "fours", "sixes",
         strike_rate(F.col("runs"), F.col("balls")).alias("sr"),
-        F.when(F.col("batter").isNotNull(), rank).alias("batter_order"),
+        F.when(F.col("batter").isNotNull() & F.col("team").isNotNull(), rank).alias("batter_order"),
     )
 
 

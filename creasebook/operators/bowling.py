@@ -60,7 +60,7 @@ def bowling_figures_ordered(deliveries: DataFrame) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("id", "team").orderBy("_first")).cast("int")
     return agg.withColumn("_first", first).select(
         "id", "meta_date", "team", "bowler", "overs", "runs", "wd", "nb", "w",
-        F.when(F.col("bowler").isNotNull(), rank).alias("bowler_order"),
+        F.when(F.col("bowler").isNotNull() & F.col("team").isNotNull(), rank).alias("bowler_order"),
     )
 
 

@@ -244,6 +244,7 @@ def export_scorecards(scorecard: DataFrame, folder: str) -> DataFrame:
     ``scorecard`` is the match_scorecard relation with a ``meta_date`` column
     to derive the year from.
     """
-    pages = materialize(with_year(scorecard).drop("meta_date"))
-    pages.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(folder)
-    return pages.sparkSession.read.parquet(folder)
+    pages = materialize(with_year(scorecard).drop("meta_date").withColumn("year", F.col("year").cast("int")))
+    writer = pages.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("year").parquet(folder)
+    return pages.sparkSession.read.schema(pages.schema).parquet(folder)

@@ -1,13 +1,9 @@
 """Incremental refresh: bring stage-built tables from one time up to a later one.
 
-The refreshed tables (deliveries, match_info, squads) carry the source
-``path`` of every row and are partitioned by ``bucket``, a hash of the
-match id. A refresh reads only the arrivals landed in ``(t0, t1]`` (a
-filter that reaches the Parquet scan), takes each such path's newest
-readable version, and rewrites only the buckets those paths fall in: the
-kept rows of those buckets plus the new rows, checkpointed, then written
-with dynamic partition overwrite. Other buckets are neither read nor
-written. Applying the same window twice gives the same tables.
+The refreshed tables (deliveries, match_info, squads) are stored by generations. A refresh reads only the
+arrivals landed in ``(t0, t1]`` (a filter that reaches the Parquet scan), takes each such path's newest
+readable version, and adds its rows as a new generation. Rows stored before are neither read nor written.
+Applying the same window twice gives the same tables.
 """
 
 from __future__ import annotations
@@ -16,71 +12,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasebook import schema
-from creasebook.functions.ids import match_id
 from creasebook.operators import normalize as norm
+from creasebook.plans import generations
 from creasebook.plans.build import ensure_namespace, materialize, namespace_root
 from creasebook.sources import stage as stg
 
-DEFAULT_BUCKETS = 64
-TABLES = ["deliveries", "match_info", "squads"]
 _KEEP = ["path"]
 
 
-def bucket_of(id_col, buckets: int):
-    """The storage bucket of a match id."""
-    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
-
-
 def stage_as_of(stage: DataFrame, t) -> DataFrame:
     """Each path's newest readable arrival with ``landed_at <= t``; paths with none are absent."""
     return stg.current_files(stage, as_of=t, readable_only=True)
 
 
-def tables_from_files(files: DataFrame, buckets: int) -> dict[str, DataFrame]:
-    """The three tables over readable files (``path, body``), each row with its path and bucket."""
+def tables_from_files(files: DataFrame) -> dict[str, DataFrame]:
+    """The three tables over readable files (``path, body``), each row with its path."""
     docs = stg.documents(files.select("path", "body"), schema.TYPED_DOCUMENT, strict=False)
     staged = norm.staged_info(docs, keep=_KEEP)
-    out = {
+    return {
         "deliveries": norm.deliveries(docs, keep=_KEEP),
         "match_info": staged.select(*_KEEP, *norm.MATCH_INFO_COLUMNS),
         "squads": norm.squads(norm.match_players(staged, keep=_KEEP), keep=_KEEP),
     }
-    return {name: df.withColumn("bucket", bucket_of(F.col("id"), buckets)) for name, df in out.items()}
 
 
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    mode = "dynamic" if dynamic else "static"
-    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("bucket").parquet(path)
+def _generation(spark: SparkSession, t) -> int:
+    """The number of the generation that brings the tables up to ``t``."""
+    return spark.range(1).select(F.unix_micros(F.lit(t).cast("timestamp"))).first()[0]
 
 
-def build_as_of(spark: SparkSession, stage: DataFrame, t0, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the three tables from the stage as of ``t0``, replacing them."""
-    tables = tables_from_files(stage_as_of(stage, t0), buckets)
-    for name, df in tables.items():
-        _write(materialize(df), f"{root}/{name}", dynamic=False)
+def build_as_of(spark: SparkSession, stage: DataFrame, t0, root: str) -> None:
+    """Write the three tables from the stage as of ``t0``, replacing what was in force."""
+    files = materialize(stage_as_of(stage, t0).select("path", "landed_at", "body"))
+    generations.restart(spark, root)
+    generations.write_generation(files, tables_from_files(files), root, _generation(spark, t0))
 
 
-def replace_paths(spark: SparkSession, path: str, changed_paths: DataFrame, fresh: DataFrame) -> None:
-    """Replace, in the bucketed table at ``path``, every row of ``changed_paths`` by the ``fresh`` rows.
-
-    ``changed_paths`` holds ``path, bucket``. Only the touched buckets are
-    read and rewritten; when a touched bucket would end up empty (which a
-    dynamic overwrite cannot express) the whole table is rewritten instead.
-    """
-    old = spark.read.schema(fresh.schema).parquet(path)
-    touched = changed_paths.select("bucket").distinct()
-    kept = old.join(touched, "bucket", "left_semi").join(changed_paths.select("path"), "path", "left_anti")
-    merged = materialize(kept.unionByName(fresh.select(*old.columns)))
-    present = {r["bucket"] for r in merged.select("bucket").distinct().collect()}
-    wanted = {r["bucket"] for r in touched.collect()}
-    if wanted <= present:
-        _write(merged, path, dynamic=True)
-    else:
-        full = old.join(changed_paths.select("path"), "path", "left_anti").unionByName(fresh.select(*old.columns))
-        _write(materialize(full), path, dynamic=False)
-
-
-def apply_window(spark: SparkSession, stage: DataFrame, t0, t1, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def apply_window(spark: SparkSession, stage: DataFrame, t0, t1, root: str) -> None:
     """Apply the arrivals landed in ``(t0, t1]`` to the tables under ``root``.
 
     A changed path is one with a readable arrival in the window; its rows are
@@ -89,10 +57,7 @@ def apply_window(spark: SparkSession, stage: DataFrame, t0, t1, root: str, bucke
     """
     in_window = (F.col("landed_at") > F.lit(t0).cast("timestamp")) & (F.col("landed_at") <= F.lit(t1).cast("timestamp"))
     changed = materialize(stg.current_files(stage.filter(in_window), readable_only=True).select("path", "landed_at", "body"))
-    changed_paths = changed.select("path", bucket_of(match_id(F.col("path")), buckets).alias("bucket"))
-    fresh = tables_from_files(changed, buckets)
-    for name in TABLES:
-        replace_paths(spark, f"{root}/{name}", changed_paths, fresh[name])
+    generations.write_generation(changed, tables_from_files(changed), root, _generation(spark, t1))
 
 
 def default_window(stage: DataFrame):
@@ -101,8 +66,7 @@ def default_window(stage: DataFrame):
     return row["t0"], row["t1"]
 
 
-def incremental_refresh(spark: SparkSession, root: str, t0=None, t1=None, out: str | None = None,
-                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def incremental_refresh(spark: SparkSession, root: str, t0=None, t1=None, out: str | None = None) -> DataFrame:
     """Build the tables as of ``t0`` under ``out``, apply ``(t0, t1]``, and return the deliveries."""
     stage = stg.read_stage(spark, root)
     if t0 is None or t1 is None:
@@ -111,11 +75,12 @@ def incremental_refresh(spark: SparkSession, root: str, t0=None, t1=None, out: s
         t1 = d1 if t1 is None else t1
     target = namespace_root(spark, out) + "/refresh"
     ensure_namespace(spark, namespace_root(spark, out))
-    build_as_of(spark, stage, t0, target, buckets)
-    apply_window(spark, stage, t0, t1, target, buckets)
+    build_as_of(spark, stage, t0, target)
+    apply_window(spark, stage, t0, t1, target)
     return read_refreshed(spark, target, "deliveries")
 
 
 def read_refreshed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A refreshed table without its storage columns."""
-    return spark.read.parquet(f"{root}/{name}").drop("path", "bucket")
+    shape = tables_from_files(spark.createDataFrame([], "path string, body string"))[name].drop("path").schema
+    return generations.read_in_force(spark, root, name, shape.toDDL()).select(shape.names)

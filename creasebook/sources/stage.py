@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from creasebook.functions.ids import match_id
 
 _CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 
 def read_stage(spark: SparkSession, root: str) -> DataFrame:
@@ -48,9 +51,16 @@ def parse_documents(body: Column, document_ddl: str) -> Column:
     return F.from_json(wrapped_body(body), f"d array<struct<{document_ddl}>>, {_CORRUPT} string", _PARSE_OPTIONS)
 
 
-def _is_json(body: Column) -> Column:
-    probe = F.from_json(F.concat(F.lit('{"d":'), body, F.lit("}")), f"d string, {_CORRUPT} string", _PARSE_OPTIONS)
-    return probe[_CORRUPT].isNull()
+def is_json(body: Column) -> Column:
+    """True when the body is one JSON value with nothing after it.
+
+    The body stands as the only element of an array with a key after it, so text
+    that closes the array itself, adds an element or leaves something open shows.
+    """
+    probe = F.from_json(
+        F.concat(F.lit('{"d":['), body, F.lit('],"end":0}')), f"d array<string>, end int, {_CORRUPT} string", _PARSE_OPTIONS
+    )
+    return F.coalesce(probe[_CORRUPT].isNull() & (F.size(probe["d"]) == 1) & (probe["end"] == 0), F.lit(False))
 
 
 def _is_document_list(body: Column) -> Column:
@@ -63,19 +73,18 @@ def unreadable_reason(body: Column) -> Column:
     """NULL for a readable body, else ``'empty'``, ``'not_json'`` or ``'bad_shape'``."""
     return (
         F.when(_first_char(body) == "", F.lit("empty"))
+        .when(~is_json(body), F.lit("not_json"))
         .when(_is_document_list(body), F.lit(None).cast("string"))
-        .when(_is_json(body), F.lit("bad_shape"))
-        .otherwise(F.lit("not_json"))
+        .otherwise(F.lit("bad_shape"))
     )
 
 
 def parsed_reason(parsed: Column, body: Column) -> Column:
     """Readability of a body already parsed with :func:`parse_documents`.
 
-    A typed parse that succeeded proves readability; only flagged rows pay for
-    the shape probes.
+    Only rows that the typed parse flags pay for the shape probes.
     """
-    clean = parsed[_CORRUPT].isNull() & ~F.exists(parsed["d"], lambda d: d.isNull()) & (_first_char(body) != "")
+    clean = is_json(body) & parsed[_CORRUPT].isNull() & ~F.exists(parsed["d"], lambda d: d.isNull()) & (_first_char(body) != "")
     return F.when(clean, F.lit(None).cast("string")).otherwise(unreadable_reason(body))
 
 

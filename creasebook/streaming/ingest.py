@@ -6,15 +6,15 @@ folder, oldest files first. Each micro-batch is applied with ``foreachBatch``:
 1. Every arrival is classified in the scan; unreadable ones are written to a
    quarantine table (partitioned by batch id, so a replayed batch rewrites
    its own rows instead of adding more).
-2. Each path's newest readable arrival of the batch is compared with the
-   version in force (table ``versions``); only newer or equal ones apply, so
-   repeated copies change nothing and a late stale arrival cannot roll a path
-   back.
-3. The applied paths' rows are replaced in the bucketed delivery table (and,
-   for live scores, the innings of the touched buckets are recomputed).
-4. ``versions`` is written last. A batch that fails part-way is replayed
-   from the checkpoint with the same id and redoes steps 1-4, each of which
-   gives the same result when repeated, so nothing is lost or doubled.
+2. The deliveries of each path's newest readable arrival are added as the
+   batch's own generation. No batch touches the rows of another, and a
+   generation counts only once it is complete, so a stop at any point loses
+   and doubles nothing: the replayed batch has the same id and writes its
+   generation again.
+
+Of each path the newest version is in force, so repeated copies change nothing
+and a late stale arrival cannot roll a path back. Live innings lines are summed
+from the deliveries in force when they are read.
 """
 
 from __future__ import annotations
@@ -23,38 +23,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasebook import schema
-from creasebook.functions.ids import match_id
 from creasebook.operators import innings as inn
 from creasebook.operators import normalize as norm
+from creasebook.plans import generations
 from creasebook.plans.build import ensure_checkpoint_dir, materialize
-from creasebook.plans.refresh import DEFAULT_BUCKETS, bucket_of, replace_paths
 from creasebook.sources import stage as stg
 
 ARRIVAL_SCHEMA = "path string, landed_at timestamp, body string"
 INNINGS_COLUMNS = ["id", "team", "runs", "wickets", "sc_wicket", "over_status"]
-VERSION_SCHEMA = "path string, landed_at timestamp, bucket int"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _delivery_rows(files: DataFrame, buckets: int) -> DataFrame:
+def _delivery_rows(files: DataFrame) -> DataFrame:
     docs = stg.documents(files.select("path", "body"), f"meta {schema.META}, innings {schema.INNINGS}", strict=False)
-    return norm.deliveries(docs, keep=["path"]).withColumn("bucket", bucket_of(F.col("id"), buckets))
+    return norm.deliveries(docs, keep=["path"])
 
 
 def innings_rows(deliveries: DataFrame) -> DataFrame:
     """Live innings lines: runs, wickets, score text and over status per (id, team)."""
-    agg = deliveries.groupBy("bucket", "id", "team").agg(
+    agg = deliveries.groupBy("id", "team").agg(
         F.sum("total").alias("runs"),
         F.count("wickets").alias("wickets"),
         F.max(inn.position_key(F.col("over_no"), F.col("ball"))).alias("_last_key"),
     ).withColumn("_last", inn.position_of(F.col("_last_key")))
     return agg.select(
-        "bucket", "id", "team", "runs", "wickets",
+        "id", "team", "runs", "wickets",
         F.concat(F.col("runs").cast("string"), F.lit("-"), F.col("wickets").cast("string")).alias("sc_wicket"),
         inn.over_status(F.col("_last")).alias("over_status"),
     )
@@ -63,83 +55,23 @@ def innings_rows(deliveries: DataFrame) -> DataFrame:
 class ArrivalApplier:
     """The ``foreachBatch`` function that applies one micro-batch of arrivals to the state tables."""
 
-    def __init__(self, state_root: str, buckets: int = DEFAULT_BUCKETS, with_innings: bool = False):
+    def __init__(self, state_root: str):
         self.root = state_root.rstrip("/")
-        self.buckets = buckets
-        self.with_innings = with_innings
-
-    def table(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _ensure_tables(self, spark: SparkSession, sample: DataFrame) -> None:
-        empty = _delivery_rows(sample.limit(0), self.buckets)
-        if not _exists(spark, self.table("deliveries")):
-            empty.write.mode("overwrite").partitionBy("bucket").parquet(self.table("deliveries"))
-        if not _exists(spark, self.table("versions")):
-            spark.createDataFrame([], VERSION_SCHEMA).write.mode("overwrite").partitionBy("bucket").parquet(
-                self.table("versions")
-            )
-        if self.with_innings and not _exists(spark, self.table("innings")):
-            innings_rows(empty).write.mode("overwrite").partitionBy("bucket").parquet(self.table("innings"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark, self.root)
-        self._ensure_tables(spark, batch)
+        ensure_checkpoint_dir(batch.sparkSession, self.root)
         arrivals = materialize(batch.select(
             "path", "landed_at", "body", stg.unreadable_reason(F.col("body")).alias("reason")
         ))
         bad = arrivals.filter(F.col("reason").isNotNull()).select("path", "landed_at", "reason").distinct()
-        bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(self.table("quarantine"))
-
-        readable = arrivals.filter(F.col("reason").isNull()).select("path", "landed_at", "body")
-        newest = stg.current_files(readable).select(
-            "path", "landed_at", "body", bucket_of(match_id(F.col("path")), self.buckets).alias("bucket")
-        )
-        # Only the buckets this batch touches are read from the version table.
-        touched = newest.select("bucket").distinct()
-        in_force = (
-            spark.read.schema(VERSION_SCHEMA).parquet(self.table("versions")).join(touched, "bucket", "left_semi")
-            .select("path", F.col("landed_at").alias("_in_force"))
-        )
-        applied = materialize(
-            newest.join(in_force, "path", "left")
-            .filter(F.col("_in_force").isNull() | (F.col("landed_at") >= F.col("_in_force")))
-            .drop("_in_force")
-        )
-        if applied.isEmpty():
-            return
-        changed = applied.select("path", "bucket")
-        replace_paths(spark, self.table("deliveries"), changed, _delivery_rows(applied, self.buckets))
-        if self.with_innings:
-            self._refresh_innings(spark, changed)
-        replace_paths(spark, self.table("versions"), changed, applied.select("path", "landed_at", "bucket"))
-
-    def _deliveries(self, spark: SparkSession) -> DataFrame:
-        schema_of = _delivery_rows(spark.createDataFrame([], ARRIVAL_SCHEMA), self.buckets).schema
-        return spark.read.schema(schema_of).parquet(self.table("deliveries"))
-
-    def _refresh_innings(self, spark: SparkSession, changed: DataFrame) -> None:
-        touched = changed.select("bucket").distinct()
-        facts = self._deliveries(spark).join(touched, "bucket", "left_semi")
-        fresh = materialize(innings_rows(facts))
-        present = {r["bucket"] for r in fresh.select("bucket").distinct().collect()}
-        wanted = {r["bucket"] for r in touched.collect()}
-        if wanted <= present:
-            fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-                self.table("innings")
-            )
-        else:
-            # A touched bucket lost all its innings; recompute the whole table.
-            everything = materialize(innings_rows(self._deliveries(spark)))
-            everything.write.mode("overwrite").partitionBy("bucket").parquet(self.table("innings"))
+        bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
+        newest = stg.current_files(arrivals.filter(F.col("reason").isNull())).select("path", "landed_at", "body")
+        generations.write_generation(newest, {"deliveries": _delivery_rows(newest)}, self.root, batch_id)
 
 
 def start_ingest(
-    spark: SparkSession, landing: str, state_root: str, checkpoint: str, with_innings: bool = False,
-    files_per_batch: int = 1, buckets: int = DEFAULT_BUCKETS, available_now: bool = True,
+    spark: SparkSession, landing: str, state_root: str, checkpoint: str, files_per_batch: int = 1,
+    available_now: bool = True,
 ):
     """Start the ingest stream over ``landing``; returns the ``StreamingQuery``.
 
@@ -149,17 +81,17 @@ def start_ingest(
     stream = (
         spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     )
-    writer = stream.writeStream.foreachBatch(ArrivalApplier(state_root, buckets, with_innings)).option(
+    writer = stream.writeStream.foreachBatch(ArrivalApplier(state_root)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def run_until_caught_up(spark: SparkSession, landing: str, state_root: str, checkpoint: str, with_innings: bool = False,
-                        files_per_batch: int = 1, buckets: int = DEFAULT_BUCKETS) -> None:
+def run_until_caught_up(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
+                        files_per_batch: int = 1) -> None:
     """Process every file in ``landing`` not yet processed, then stop."""
-    q = start_ingest(spark, landing, state_root, checkpoint, with_innings, files_per_batch, buckets, available_now=True)
+    q = start_ingest(spark, landing, state_root, checkpoint, files_per_batch)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -167,10 +99,11 @@ def run_until_caught_up(spark: SparkSession, landing: str, state_root: str, chec
 
 def delivery_table(spark: SparkSession, state_root: str) -> DataFrame:
     """The streamed delivery table, in the columns of the deliveries query."""
-    return ArrivalApplier(state_root)._deliveries(spark).select(*schema.DELIVERY_COLUMNS)
+    shape = _delivery_rows(spark.createDataFrame([], ARRIVAL_SCHEMA)).drop("path").schema
+    rows = generations.read_in_force(spark, state_root.rstrip("/"), "deliveries", shape.toDDL())
+    return rows.select(*schema.DELIVERY_COLUMNS)
 
 
 def innings_table(spark: SparkSession, state_root: str) -> DataFrame:
-    """The streamed live innings table."""
-    empty = innings_rows(_delivery_rows(spark.createDataFrame([], ARRIVAL_SCHEMA), DEFAULT_BUCKETS))
-    return spark.read.schema(empty.schema).parquet(f"{state_root.rstrip('/')}/innings").select(*INNINGS_COLUMNS)
+    """Live innings lines of the streamed deliveries."""
+    return innings_rows(delivery_table(spark, state_root)).select(*INNINGS_COLUMNS)

@@ -92,10 +92,10 @@ def test_stream_restart_gives_the_batch_result(spark, small, scratch):
     mid, _ = refresh.default_window(stage)
     landing, state, ckpt = (os.path.join(scratch, n) for n in ("landing", "state", "ckpt"))
     land(spark, small, landing, hi=mid)
-    ingest.run_until_caught_up(spark, landing, state, ckpt, with_innings=True)
+    ingest.run_until_caught_up(spark, landing, state, ckpt)
     land(spark, small, landing, lo=mid)
     land(spark, small, landing, lo=mid)  # the same arrivals land again: no further effect
-    ingest.run_until_caught_up(spark, landing, state, ckpt, with_innings=True)
+    ingest.run_until_caught_up(spark, landing, state, ckpt)
     expected = newest_readable_deliveries(spark, small)
     assert bag(ingest.delivery_table(spark, state)) == bag(expected)
     live = ingest.innings_table(spark, state)
@@ -107,6 +107,34 @@ def test_stream_restart_gives_the_batch_result(spark, small, scratch):
     )
 
 
+@pytest.mark.parametrize("innings", [True, False])
+def test_stream_stopped_during_a_write_loses_nothing(spark, small, scratch, monkeypatch, innings):
+    # A made-up match lands after the others; the job stops while it writes that batch.
+    from creasebook.plans import generations
+
+    landing, state, ckpt = (os.path.join(scratch, n) for n in ("landing", "state", "ckpt"))
+    land(spark, small, landing)
+    ingest.run_until_caught_up(spark, landing, state, ckpt)
+    before = bag(ingest.delivery_table(spark, state))
+    ball = '{"batter": "a", "bowler": "b", "runs": {"batter": 1, "extras": 0, "total": 1}}'
+    body = '{"innings": [{"team": "A", "overs": [{"over": 0, "deliveries": [%s]}]}]}' % ball if innings else "{}"
+    late = spark.sql(f"SELECT 'late.json' AS path, timestamp'2030-01-01' AS landed_at, '{body}' AS body")
+    late.write.mode("append").parquet(landing)
+    write = generations.write_generation
+
+    def stopped(files, tables, root, generation):
+        tables["deliveries"].write.mode("overwrite").parquet(f"{root}/deliveries/generation={generation}")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(generations, "write_generation", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        ingest.run_until_caught_up(spark, landing, state, ckpt)
+    assert bag(ingest.delivery_table(spark, state)) == before
+    monkeypatch.setattr(generations, "write_generation", write)
+    ingest.run_until_caught_up(spark, landing, state, ckpt)
+    assert ingest.delivery_table(spark, state).count() == sum(before.values()) + innings
+
+
 def test_read_matches_folder(spark, scratch):
     # Made-up files: a pretty-printed object, an array of two, and names with a space, a plus and a sub-folder.
     os.makedirs(os.path.join(scratch, "m", "sub"))

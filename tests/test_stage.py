@@ -133,3 +133,21 @@ def test_late_arrivals(spark, readable_root):
     assert [(r["path"], r["lag_days"]) for r in late] == [
         ("1.json", 60), ("4+x.JSON", 35), ("7.json", 35), ("archive/3 (1).json", 33), ("archive/3 (1).json", 33)
     ]
+
+
+@pytest.mark.parametrize("body", ['{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', '[{"a":1}],"x":1', '{"a":1}]} junk', '{"a":1} junk'])
+def test_text_that_only_resembles_json_is_unreadable(spark, body):
+    # Made-up bodies, deliberately broken.
+    from creasebook.sources import stage as stg
+
+    reasons = spark.createDataFrame([(body,), ('{"a": 1}',), ("[]",)], "body string").select(stg.unreadable_reason("body"))
+    assert [r[0] for r in reasons.collect()] == ["not_json", None, None]
+
+
+def test_innings_without_deliveries_count_as_missing(spark):
+    from creasebook.operators.arrivals import innings_totals_in_body
+
+    ball = {"runs": {"total": 4}}
+    body = [{"innings": [{"team": "A", "overs": [{"deliveries": [ball]}, {}]}, {"team": "B", "overs": []}]}, {"meta": {}}]
+    found = spark.createDataFrame([(json.dumps(body),)], "body string").select(innings_totals_in_body("body")).first()[0]
+    assert [(i["team"], i["runs"], i["wickets"]) for i in found] == [("A", 4, 0)]

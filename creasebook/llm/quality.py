@@ -132,7 +132,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     judged = kept(measures(docs).withColumn("votes", F.array(*votes())))
     table = judged.groupBy("votes").count().toPandas()
     patterns = np.array([[np.nan if v is None else v for v in x] for x in table["votes"]], float)
-    chances = estimate(patterns.reshape(len(table), -1), table["count"].to_numpy())
+    chances = estimate(patterns.reshape(len(table), len(votes())), table["count"].to_numpy())
     key = F.array_join("votes", "", "-")
     known = {"".join("-" if v is None else str(v) for v in x): p for x, p in zip(table["votes"], chances.tolist(), strict=True)}
     quality = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))[key] if known else F.lit(None)

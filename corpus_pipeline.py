@@ -23,7 +23,7 @@ from creasebook.llm.toxicity import drop_toxic, learn_toxicity
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learned from the labelled ones does not find toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()).select("doc_id", "toxic")
-    return drop_toxic(docs, learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return drop_toxic(docs, learn_toxicity(docs, labels))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.Model:
     """Learned from the labelled documents that are not held out."""
     labels = _table(spark, root, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.learn_toxicity(_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.learn_toxicity(_table(spark, root, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creasebook.llm.shared import kept
 from creasebook.llm.words import PUNCTUATION, Texts, Words, beginnings, mix, pieces, words
 
-#: Text of each class to learn from. Of more, a sample of about this size is taken by a hash of the text.
+#: Text of each class to learn from. Of more, a sample of about this size is taken by a hash of their ids.
 SAMPLE_BYTES = 24 << 20
 #: Words in a passage.
 PASSAGE = 3
@@ -182,18 +183,22 @@ def _scores(model: Model, column: pa.Array) -> np.ndarray:
     return np.concatenate([np.zeros(0), *(model.score(texts) for texts in pieces(column))])
 
 
-def learn_toxicity(examples: DataFrame) -> Model:
-    """Learn from labelled texts (text, toxic: 0 or 1). Rows with a null text or another label are ignored.
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from documents (doc_id, text) with labels (doc_id, toxic: 0 or 1).
 
-    Without examples of both kinds, every text gets the same score.
+    Rows with a null id or text or with another label are ignored, and repeated ones count each time. Without
+    examples of both kinds, every text gets the same score. The sample is drawn from the labels before they
+    meet the texts, so that only its texts are gathered.
     """
-    examples = examples.select(F.lower(F.col("text").cast("string")).alias("text"), F.col("toxic").cast("int"))
-    examples = examples.where("text is not null and toxic in (0, 1)")
-    size = dict(examples.groupBy("toxic").agg(F.sum(F.octet_length("text") + 1)).collect())
+    docs = docs.select("doc_id", F.lower(F.col("text").cast("string")).alias("text")).where("text is not null")
+    labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)")
+    sizes = docs.select("doc_id", (F.octet_length("text") + 1).alias("size")).join(labels, "doc_id")
+    size = dict(sizes.groupBy("toxic").agg(F.sum("size")).collect())
     shares = [min(1.0, SAMPLE_BYTES / size.get(label, 1)) for label in (0, 1)]
-    rank = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = examples.where(rank < F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]) * 1_000_000)
-    table = sample.withColumn("rank", rank).toArrow().sort_by([("rank", "ascending"), ("text", "ascending")])
+    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
+    sample = kept(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000))
+    table = docs.join(sample, "doc_id").select("text", "toxic", F.xxhash64("text").alias("rank")).toArrow()
+    table = table.sort_by([("rank", "ascending"), ("text", "ascending")])
     columns = [table.filter(pc.equal(table["toxic"], label))["text"].combine_chunks() for label in (0, 1)]
     return Model(columns, shares)
 

@@ -149,12 +149,14 @@ def test_toxicity_tells_classes_apart(spark, docs, empty):
         return " ".join(words)
 
     rows = [(text(k, k % 2), k % 2) for k in range(600)]
-    model = toxicity.learn_toxicity(spark.createDataFrame([*rows[:400], (None, 1), ("x", None)], "text string, toxic int"))
+    known = [(k, *row) for k, row in enumerate([*rows[:400], (None, 1), ("x", None)])]
+    known = spark.createDataFrame(known, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(known, known)
     judged = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(rows[400:])], "doc_id long, text string")
     right = [(r["score"] >= 0.5) == r["doc_id"] % 2 for r in toxicity.score_toxicity(judged, model).collect()]
     assert sum(right) > 190
     assert all(0 <= r["score"] <= 1 for r in toxicity.score_toxicity(docs, model).collect())
-    nothing = toxicity.learn_toxicity(empty.selectExpr("text", "1 AS toxic"))
+    nothing = toxicity.learn_toxicity(empty, empty.selectExpr("doc_id", "1 AS toxic"))
     assert toxicity.score_toxicity(docs, nothing).count() == 11
     assert toxicity.drop_toxic(empty, model).count() == 0
 

@@ -14,14 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.llm.shared import kept
 from creasebook.llm.words import PUNCTUATION, Texts, Words, beginnings, mix, pieces, words
 
-#: Text of each class to learn from. Of more, a sample of about this size is taken by a hash of their ids.
+#: Text of each class to learn from, which bounds the model that each task holds. Of more, a sample of about
+#: this size is taken by a hash of their ids.
 SAMPLE_BYTES = 24 << 20
 #: Words in a passage.
 PASSAGE = 3
@@ -54,20 +54,6 @@ def _look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, table[at] == keys
 
 
-def _count(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All keys, and how often each occurs in either class."""
-    keys, order = np.unique(np.concatenate(classes), return_inverse=True)
-    cut = len(classes[0])
-    return keys, np.stack([np.bincount(x, minlength=len(keys)) for x in (order[:cut], order[cut:])])
-
-
-def _probabilities(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys, their counts and their discounted probabilities in either class; what is freed goes by joint counts."""
-    keys, counts = _count(classes)
-    shared = DISCOUNT * len(keys) * counts.sum(0) / max(1, counts.sum()) ** 2
-    return keys, counts, np.maximum(counts - DISCOUNT, 0) / np.maximum(counts.sum(1, keepdims=True), 1) + shared
-
-
 class Text(NamedTuple):
     """The words of some texts, and how each begins."""
 
@@ -80,43 +66,69 @@ def _read(texts: Texts) -> Text:
     return Text(found, beginnings(texts, found, BEGINNING))
 
 
+def _expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each word of (text, toxic, judged), with keys of the word pair and triple that end in it."""
+    for batch in batches:
+        for texts in pieces(batch.column(0)):
+            text = _read(texts)
+            found = text.words
+            before = _before(found.hashes, found.bounds)
+            pair = _pair(before, found.hashes)
+            triple = _pair(_before(before, found.bounds), pair)
+            rows = pa.array(texts.first + np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds)))
+            keys = [pa.array(x.view(np.int64)) for x in (triple, pair, before, found.hashes, text.beginnings)]
+            columns = [batch.column(1).take(rows), batch.column(2).take(rows), *keys]
+            yield pa.RecordBatch.from_arrays(columns, ["toxic", "judged", "triple", "pair", "before", "word", "start"])
+
+
+class Counts:
+    """How often each key occurs in either class. Only frequent keys are held; the totals cover all."""
+
+    def __init__(self, rows: DataFrame, often: str = "ordinary + toxic") -> None:
+        """Gather `rows`: a key, `ordinary`, `toxic` and what else belongs to the key. `often` says how frequent a key is."""
+        sums = rows.agg(F.count("*"), F.sum("ordinary"), F.sum("toxic")).first()
+        self.distinct, self.totals = sums[0], np.array([sums[1] or 0, sums[2] or 0])
+        table = rows.where(F.expr(often) >= RARE).toArrow()
+        columns = {name: table[name].to_numpy() for name in table.column_names}
+        self.counts = np.stack([columns.pop("ordinary"), columns.pop("toxic")])
+        self.keys, *self.others = (x.view(np.uint64) for x in columns.values())
+        order = np.argsort(self.keys)
+        self.keys, self.counts, self.others = self.keys[order], self.counts[:, order], [x[order] for x in self.others]
+
+    def probabilities(self) -> np.ndarray:
+        """Discounted probability of each key in either class; what is freed goes by joint counts."""
+        shared = DISCOUNT * self.distinct * self.counts.sum(0) / max(1, self.totals.sum()) ** 2
+        return np.maximum(self.counts - DISCOUNT, 0) / np.maximum(self.totals, 1)[:, None] + shared
+
+
+def _ratio(probabilities: np.ndarray) -> np.ndarray:
+    return np.log(probabilities[1] / probabilities[0]).astype(np.float32)
+
+
 class Ratios:
     """How much likelier each expression is in toxic than in ordinary text, as a logarithm."""
 
-    def __init__(self, ordinary: list[Text], toxic: list[Text]) -> None:
-        singles, pairs, histories = [], [], []
-        of_pair, starts = [], []
-        for texts in (ordinary, toxic):
-            none = [np.zeros(0, np.uint64)]
-            parts = [x.words for x in texts]
-            word = np.concatenate([x.hashes for x in parts] or none)
-            start = np.concatenate([x.beginnings for x in texts] or none)
-            one = np.concatenate([_before(x.hashes, x.bounds) for x in parts] or none)
-            two = np.concatenate([_before(_before(x.hashes, x.bounds), x.bounds) for x in parts] or none)
-            pair = _pair(one, word)
-            distinct = np.unique(pair, return_index=True)[1]
-            singles.append(word[distinct])
-            starts.append(start[distinct])
-            triples = np.unique(_pair(two, pair), return_index=True)[1]
-            pairs.append(pair[triples])
-            histories.append(one[triples])
-            of_pair.append(word[triples])
-        self.words, counts, single = _probabilities(singles)
-        self.starts, counts3, begins = _probabilities(starts)
-        keys, counts2 = _count(pairs)
-        first = np.unique(np.concatenate(pairs), return_index=True)[1]
-        freed = DISCOUNT * len(keys) / max(1, counts2.sum())
-        often = counts2.sum(0) >= RARE
-        first = first[often]
-        known, totals = _count(histories)
-        totals = totals[:, _look_up(known, np.concatenate(histories)[first])[0]]
-        lower = single[:, _look_up(self.words, np.concatenate(of_pair)[first])[0]]
-        double = np.maximum(counts2[:, often] - DISCOUNT, 0) / np.maximum(totals, 1) + freed * lower
-        self.pairs, self.of_pairs = keys[often], np.log(double[1] / double[0]).astype(np.float32)
-        often = counts3.sum(0) >= RARE
-        self.starts, self.of_starts = self.starts[often], np.log(begins[1] / begins[0])[often].astype(np.float32)
-        often = counts.sum(0) >= RARE
-        self.words, self.of_words = self.words[often], np.log(single[1] / single[0])[often].astype(np.float32)
+    def __init__(self, expressions: DataFrame) -> None:
+        """Learn from distinct expressions of both classes. Spark counts them; only frequent ones are gathered."""
+        either = [F.count_if(~F.col("toxic")).alias("ordinary"), F.count_if("toxic").alias("toxic")]
+        rows = kept(expressions.groupBy("pair", "before", "word", "start").agg(*either))
+        contexts = [F.count_if(F.col(c) > 0).alias(c) for c in ("ordinary", "toxic")]
+        uses = F.sum(F.col("ordinary") + F.col("toxic")).alias("uses")
+        singles = Counts(kept(rows.groupBy("word").agg(*contexts, uses)), "uses")
+        starts = Counts(kept(rows.groupBy("start").agg(*contexts)))
+        histories = Counts(kept(rows.groupBy("before").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))))
+        pairs = Counts(rows.drop("start"))
+        single = singles.probabilities()
+        # A frequent pair is made of words that are used as often, so both are among those gathered.
+        before, word = pairs.others
+        totals = histories.counts[:, _look_up(histories.keys, before)[0]]
+        lower = single[:, _look_up(singles.keys, word)[0]]
+        freed = DISCOUNT * pairs.distinct / max(1, pairs.totals.sum())
+        self.pairs = pairs.keys
+        self.of_pairs = _ratio(np.maximum(pairs.counts - DISCOUNT, 0) / np.maximum(totals, 1) + freed * lower)
+        self.starts, self.of_starts = starts.keys, _ratio(starts.probabilities())
+        often = singles.counts.sum(0) >= RARE
+        self.words, self.of_words = singles.keys[often], _ratio(single[:, often])
 
     def passages(self, text: Text) -> np.ndarray:
         """For each text, the ratio per word of its most toxic passage, and the logarithm of its length."""
@@ -150,33 +162,33 @@ def _fit(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.nd
     return beta
 
 
-class Model:
-    """Ratios of expressions, and the weights that turn those of a text into a probability."""
+class Model(NamedTuple):
+    """Ratios of expressions, and the weights that turn those of a text into a probability.
 
-    def __init__(self, columns: list[pa.Array], shares: list[float]) -> None:
-        """Learn from ordinary and toxic texts, which are these shares of all there are.
+    Without ratios there was nothing to tell toxic text by, and no text is called toxic.
+    """
 
-        The ratios that set the weights come from three quarters of the texts and judge the other quarter.
-        """
-        found = [[[_read(x) for x in pieces(c.take(k))] for k in _quarters(len(c))] for c in columns]
-        trial = Ratios(found[0][0], found[1][0])
-        features, labels, weights = [np.zeros((0, 2))], [], []
-        for label, (_, judged) in enumerate(found):
-            rows = [trial.passages(x) for x in judged]
-            features += rows
-            labels += [label] * sum(map(len, rows))
-            weights += [1 / shares[label]] * sum(map(len, rows))
-        self.weights = _fit(np.concatenate(features), np.array(labels), np.array(weights))
-        self.ratios = Ratios(*([*learned, *judged] for learned, judged in found))
+    ratios: Ratios | None
+    weights: np.ndarray
 
     def score(self, texts: Texts) -> np.ndarray:
+        if self.ratios is None:
+            return np.zeros(len(texts.offsets) - 1)
         features = self.ratios.passages(_read(texts))
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + features @ self.weights[1:], -30, 30)))
 
 
-def _quarters(n: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = np.arange(n)
-    return rows[rows % 4 != 0], rows[rows % 4 == 0]
+def _features(ratios: Ratios, texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """What the ratios say of each text (text, toxic), and whether it is toxic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.concatenate([np.zeros((0, 2)), *(ratios.passages(_read(x)) for x in pieces(batch.column(0)))])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T.copy()), batch.column(1)], ["ratio", "length", "toxic"])
+
+    table = texts.select("text", "toxic").mapInArrow(run, "ratio double, length double, toxic boolean").toArrow()
+    ratio, length, toxic = (column.to_numpy() for column in table.columns)
+    return np.column_stack([ratio, length]), toxic.astype(np.int64)
 
 
 def _scores(model: Model, column: pa.Array) -> np.ndarray:
@@ -186,21 +198,26 @@ def _scores(model: Model, column: pa.Array) -> np.ndarray:
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from documents (doc_id, text) with labels (doc_id, toxic: 0 or 1).
 
-    Rows with a null id or text or with another label are ignored, and repeated ones count each time. Without
-    examples of both kinds, every text gets the same score. The sample is drawn from the labels before they
-    meet the texts, so that only its texts are gathered.
+    Rows with a null id or text or with another label are ignored. Without examples of both kinds, every text
+    scores 0. The sample is drawn from the labels before they meet the texts, so that only its texts are read
+    further. The ratios that set the weights come from three quarters of the texts and judge the other quarter.
     """
     docs = docs.select("doc_id", F.lower(F.col("text").cast("string")).alias("text")).where("text is not null")
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)")
     sizes = docs.select("doc_id", (F.octet_length("text") + 1).alias("size")).join(labels, "doc_id")
     size = dict(sizes.groupBy("toxic").agg(F.sum("size")).collect())
-    shares = [min(1.0, SAMPLE_BYTES / size.get(label, 1)) for label in (0, 1)]
-    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
+    if len(size) < 2:
+        return Model(None, np.zeros(3))
+    shares = np.array([min(1.0, SAMPLE_BYTES / size[label]) for label in (0, 1)])
+    share = F.when(F.col("toxic") == 1, float(shares[1])).otherwise(float(shares[0]))
     sample = kept(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000))
-    table = docs.join(sample, "doc_id").select("text", "toxic", F.xxhash64("text").alias("rank")).toArrow()
-    table = table.sort_by([("rank", "ascending"), ("text", "ascending")])
-    columns = [table.filter(pc.equal(table["toxic"], label))["text"].combine_chunks() for label in (0, 1)]
-    return Model(columns, shares)
+    judged = (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("judged")
+    sample = kept(docs.join(sample, "doc_id").select("text", (F.col("toxic") == 1).alias("toxic"), judged))
+    keys = ["toxic", "triple", "pair", "before", "word", "start"]
+    found = sample.mapInArrow(_expressions, f"toxic boolean, judged boolean, {' long, '.join(keys[1:])} long")
+    found = kept(found.select("toxic", "judged", *keys[1:]).groupBy(*keys).agg(F.bool_and("judged").alias("judged")))
+    features, toxic = _features(Ratios(found.where("NOT judged")), sample.where("judged"))
+    return Model(Ratios(found), _fit(features, toxic, 1 / shares[toxic]))
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:

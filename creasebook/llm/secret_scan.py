@@ -1,9 +1,10 @@
 """Finds credentials in documents, also inside encoded layers.
 
 Each text is scanned as it stands. Then a worklist unwraps its layers: URL escapes, Unicode escapes,
-base64 and gzip or zlib data, one in the other, until no layer gives new text. Layers already seen are
-skipped, so encodings that lead back to themselves end. What is found in a layer is reported at the
-place in the original text that it was decoded from.
+base64 and gzip or zlib data, one in the other, until no layer gives new text. Layers already seen in
+the same place are skipped, so encodings that lead back to themselves end. What is found in a layer is
+reported at the place in the original text that it was decoded from. Encoded data that a text repeats
+is unwrapped once and reported at each of its places.
 """
 
 from __future__ import annotations
@@ -131,48 +132,76 @@ def _unpacked(data: bytes) -> bytes | None:
     return data
 
 
-def _payloads(layer: Layer) -> Iterator[Layer | Span]:
-    """The text in each base64 chunk of the layer, or a span for one that is too large to unpack."""
-    for m in _BASE64.finditer(layer.text):
-        chunk = m.group(1).replace("-", "+").replace("_", "/")
-        chunk = chunk[: len(chunk) - (len(chunk) % 4 == 1)]
-        start, end = layer.origin(*m.span())
-        if (data := _unpacked(base64.b64decode(chunk + "=" * (-len(chunk) % 4)))) is None:
-            yield Span("packed", start, end, layer.depth + 1)
-            continue
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
-            continue
-        if text:
-            yield Layer(text, [0], [(start, end, False)], layer.depth + 1)
+def _rewritten(layer: Layer) -> Iterator[Layer]:
+    """The layer with its URL escapes decoded, and with its Unicode escapes decoded."""
+    for sign, pattern, decode in (("%", _URL_ESCAPES, _url), ("\\", _UNICODE_ESCAPES, _unicode)):
+        if sign in layer.text and (new := _unescaped(layer, pattern, decode)):
+            yield new
+
+
+def _chunks(text: str) -> Iterator[tuple[str, int, int]]:
+    """What may be base64 in a text, and where it is."""
+    for m in _BASE64.finditer(text):
+        yield m.group(1), *m.span()
+
+
+def _payload(chunk: str) -> str | None:
+    """The text in a base64 chunk, empty if it holds none, or None if it is too large to unpack."""
+    chunk = chunk.replace("-", "+").replace("_", "/")
+    chunk = chunk[: len(chunk) - (len(chunk) % 4 == 1)]
+    if (data := _unpacked(base64.b64decode(chunk + "=" * (-len(chunk) % 4)))) is None:
+        return None
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return ""
+
+
+def _hidden(chunk: str) -> dict[str, int]:
+    """The kinds of secrets in all layers of a base64 chunk, each with the number of layers around it."""
+    found: dict[str, int] = {}
+    work, seen = [], set()
+
+    def add(text: str | None, depth: int) -> None:
+        if text is None:
+            found.setdefault("packed", depth)
+        elif text and text not in seen:
+            seen.add(text)
+            work.append(Layer(text, [0], [(0, 0, False)], depth))
+            for kind, _, _ in _matches(text):
+                found.setdefault(kind, depth)
+
+    add(_payload(chunk), 1)
+    while work:
+        layer = work.pop()
+        for new in _rewritten(layer):
+            add(new.text, new.depth)
+        for inner, _, _ in _chunks(layer.text):
+            add(_payload(inner), layer.depth + 1)
+    return found
 
 
 def find_secrets(text: str) -> list[Span]:
     """All secrets of a text by start, then kind. Those of the text itself have depth 0 and always stay."""
-    spans = {Span(*m, 0) for m in _matches(text)}
-    places = {s[:3] for s in spans}
+    spans: dict[tuple[str, int, int], Span] = {}
+    hidden: dict[str, dict[str, int]] = {}
     work, seen = [Layer(text, [0], [(0, len(text), True)], 0)], {text}
     while work:
         layer = work.pop()
-        inner: list[Layer | Span | None] = []
-        if "%" in layer.text:
-            inner.append(_unescaped(layer, _URL_ESCAPES, _url))
-        if "\\" in layer.text:
-            inner.append(_unescaped(layer, _UNICODE_ESCAPES, _unicode))
-        for new in (*inner, *_payloads(layer)):
-            if isinstance(new, Span):
-                spans.add(new)
-            elif new and new.text not in seen:
+        found = [(*m, layer.depth) for m in _matches(layer.text)]
+        for chunk, start, end in _chunks(layer.text):
+            if chunk not in hidden:
+                hidden[chunk] = _hidden(chunk)
+            found += [(kind, start, end, layer.depth + depth) for kind, depth in hidden[chunk].items()]
+        for kind, start, end, depth in found:
+            place = (kind, *layer.origin(start, end))
+            spans.setdefault(place, Span(*place, depth))
+        for new in _rewritten(layer):
+            if new.text not in seen:
                 seen.add(new.text)
                 work.append(new)
-                for kind, start, end in _matches(new.text):
-                    place = (kind, *new.origin(start, end))
-                    if place not in places:
-                        places.add(place)
-                        spans.add(Span(*place, new.depth))
     order = {kind: k for k, kind in enumerate(KINDS)}
-    return sorted(spans, key=lambda s: (s.start, order.get(s.kind, len(order)), s.end, s.depth))
+    return sorted(spans.values(), key=lambda s: (s.start, order.get(s.kind, len(order)), s.end, s.depth))
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:

@@ -116,6 +116,15 @@ def test_secrets_in_layers():
     assert secret_scan.find_secrets("token=short AKIA1 %25%25 abc") == []
 
 
+def test_repeated_encoded_secret_is_found_at_each_place():
+    line = base64.b64encode(b"password=hunter2secret").decode()  # made up
+    outer = base64.b64encode(f"see {line}".encode()).decode()
+    text = f"{outer} a {line} b {line}"
+    starts = [0, len(outer) + 3, len(outer) + len(line) + 6]
+    assert [(s.kind, s.start) for s in secret_scan.find_secrets(text)] == [("assign", k) for k in starts]
+    assert secret_scan._redacted(text, "*") == "* a * b *"
+
+
 def test_secrets_of_odd_rows(docs, empty):
     assert [len(r["found"]) for r in secret_scan.scan_secrets(docs).collect()] == [0] * 11
     assert secret_scan.redact_secrets(docs).exceptAll(docs).count() == 0

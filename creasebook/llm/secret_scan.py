@@ -32,8 +32,12 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: Escaped escapes, such as %2541, are taken together.
 _URL_ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
 _UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-#: The shortest secret has 16 characters, 22 in base64.
-_BASE64 = re.compile(r"([A-Za-z0-9+/_-]{22,})={0,2}")
+#: The shortest secret, `token=` with 8 characters, has 14, which are 19 in base64.
+SHORTEST = 19
+_BASE64 = re.compile(rf"([A-Za-z0-9+/_-]{{{SHORTEST},}})={{0,2}}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+#: Lines of base64 characters alone, from the end of the line before them to the beginning of the one after them.
+_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)+={0,2}")
 
 SCHEMA = "doc_id long, found array<struct<kind: string, start: int, end: int, depth: int>>"
 
@@ -139,10 +143,36 @@ def _rewritten(layer: Layer) -> Iterator[Layer]:
             yield new
 
 
+def _wrapped(text: str) -> Iterator[tuple[str, int, int]]:
+    """Base64 that is wrapped: lines of one length, and the shorter line that ends it.
+
+    The first line may have something else before it, and so any length. As ordinary words may stand
+    where the first and the last line would, the lines are also joined without them.
+    """
+    for block in _LINES.finditer(text):
+        if block.end() - block.start() <= SHORTEST:
+            continue
+        lines = [m.span() for m in _LINE.finditer(text, *block.span())]
+        widths = [end - start for start, end in lines]
+        first = 0
+        for after in range(1, len(lines) + 1):
+            if after < len(lines) and widths[after] == widths[first]:
+                continue
+            ends = [after, after + 1] if after < len(lines) and widths[after] < widths[first] else [after]
+            for a in (0, 1) if first < 2 else (first,):
+                for b in ends:
+                    if b - a > 1 and sum(widths[a:b]) >= SHORTEST:
+                        end = block.end() if b == len(lines) else lines[b - 1][1]
+                        yield "".join(text[i:j] for i, j in lines[a:b]), lines[a][0], end
+            first = after
+
+
 def _chunks(text: str) -> Iterator[tuple[str, int, int]]:
-    """What may be base64 in a text, and where it is."""
+    """What may be base64 in a text, and where it is: single lines, and wrapped ones joined."""
     for m in _BASE64.finditer(text):
         yield m.group(1), *m.span()
+    if "\n" in text:
+        yield from _wrapped(text)
 
 
 def _payload(chunk: str) -> str | None:

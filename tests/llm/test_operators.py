@@ -125,6 +125,26 @@ def test_repeated_encoded_secret_is_found_at_each_place():
     assert secret_scan._redacted(text, "*") == "* a * b *"
 
 
+def test_shortest_secrets_in_base64():
+    for plain in ("token=hunter22", "secret=hunter22", "apikey=hunter22"):  # made up
+        text = base64.b64encode(plain.encode()).decode()
+        for chunk in (text, text.rstrip("=")):
+            assert secret_scan.find_secrets(f"a {chunk} b") == [("assign", 2, 2 + len(chunk), 1)]
+
+
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\n  "])
+@pytest.mark.parametrize("before", ["", "key: ", "-----BEGIN DATA-----\n", "some words\n"])
+@pytest.mark.parametrize("after", ["", "\nThe end", "\n-----END DATA-----"])
+def test_secrets_in_wrapped_base64(newline, before, after):
+    plain = f"{prose(1, 17)} password=hunter2secret {prose(2, 20)}".encode()  # made up; it crosses a line
+    for data in (plain, plain + b"!", gzip.compress(plain)):
+        whole = base64.b64encode(data).decode()
+        for width in (64, 76, 150):
+            lines = newline.join(whole[k : k + width] for k in range(0, len(whole), width))
+            found = secret_scan.find_secrets(before + lines + after)
+            assert ("assign", len(before), len(before + lines), 1) in found
+
+
 def test_secrets_of_odd_rows(docs, empty):
     assert [len(r["found"]) for r in secret_scan.scan_secrets(docs).collect()] == [0] * 11
     assert secret_scan.redact_secrets(docs).exceptAll(docs).count() == 0

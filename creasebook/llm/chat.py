@@ -4,14 +4,17 @@ For each participant the dialogue is written with that speaker as the assistant
 users. The mask says which characters to learn: the speaker's own turns.
 
 A long conversation is written in sections of SECTION turns, so that its length is never one task's
-burden. Each section is rendered for those who speak in it.
+burden. Each section is rendered for everyone who speaks in the conversation, and begins with the system
+turn that opens it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creasebook.llm.shared import kept
+
 SECTION = 64
 SYSTEM = "system"
 
@@ -48,24 +51,58 @@ def _masks(messages: Column) -> Column:
     return F.aggregate(messages, start, step, lambda state: state["spans"])
 
 
+def _joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """A left join in which null keys are equal."""
+    right = right.withColumnsRenamed({k: f"right_{k}" for k in keys})
+    return left.join(right, [left[k].eqNullSafe(right[f"right_{k}"]) for k in keys], "left").drop(*(f"right_{k}" for k in keys))
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """The turns of each conversation counted from 0, whatever gaps they have: conv_id, turn, number.
+
+    They are sorted over all tasks and counted in each, so that no task counts a long conversation alone.
+    """
+    places = turns.select("conv_id", "turn").distinct().repartitionByRange("conv_id", "turn")
+    places = kept(places.withColumn("part", F.spark_partition_id()))
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = places.groupBy("conv_id", "part").agg(F.count("turn").alias("size"))
+    parts = parts.select("conv_id", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    rank = F.count("turn").over(Window.partitionBy("conv_id", "part").orderBy("turn"))
+    places = _joined(places.withColumn("rank", rank), parts, "conv_id", "part")
+    return places.select("conv_id", "turn", F.when(F.isnotnull("turn"), F.col("before") + F.col("rank") - 1).alias("number"))
+
+
 def render_perspectives(conversations: DataFrame) -> DataFrame:
     """Render conversations (conv_id, turn, role, text): conv_id, section, speaker, text, learn.
 
-    Returns one row for each section and each role that speaks in it, but for `system`, whose turns all see
-    as such. Rows that repeat count once. Turns with one number follow each other by role, then text. A null
-    role is the participant `unknown`, and a null text an empty turn. Rows without a turn number have no
-    place in the dialogue: each stands in a section of its own, whose number is null. A null conv_id is one
-    more conversation. Other columns are ignored.
+    Returns one row for each section of a conversation and each role that speaks anywhere in it, but for
+    `system`, whose turns all see as such. Sections after the first repeat the system turn that opens the
+    conversation. Rows that repeat count once. Turns with one number follow each other by role, then text.
+    A null role is the participant `unknown`, and a null text an empty turn. Rows without a turn number have
+    no place in the dialogue: each stands in a section of its own, whose number is null. A null conv_id is
+    one more conversation. Other columns are ignored.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role")
-    turns = conversations.select("conv_id", F.col("turn").cast("long"), role, F.col("text").cast("string")).distinct()
-    section = F.floor(F.col("turn") / SECTION).alias("section")
+    turns = conversations.select("conv_id", F.col("turn").cast("long"), role, F.col("text").cast("string"))
+    numbers = kept(_numbered(turns))
+    speakers = turns.where(F.col("role") != SYSTEM).groupBy("conv_id").agg(F.collect_set("role").alias("speakers"))
+    begins = numbers.where(f"number IS NULL OR number % {SECTION} = 0")
+    long = begins.where(f"number = {SECTION}").select("conv_id", F.lit(True).alias("long"))
+    first = _joined(numbers.where("number = 0"), long, "conv_id").where("long").select("conv_id", "turn", "long")
+    openings = _joined(turns.where(F.col("role") == SYSTEM), first, "conv_id", "turn").where("long")
+    openings = openings.groupBy("conv_id").agg(F.collect_set(F.struct("turn", "role", "text")).alias("opening"))
+    begins = _joined(_joined(begins, speakers, "conv_id"), openings, "conv_id")
+    begins = begins.select("conv_id", "turn", "speakers", F.when(F.col("number") > 0, F.col("opening")).alias("opening"))
+    turns = _joined(turns, _joined(numbers, begins, "conv_id", "turn"), "conv_id", "turn")
+    section = F.floor(F.col("number") / SECTION).alias("section")
     apart = F.when(F.isnull("turn"), F.xxhash64("role", "text")).alias("apart")
     sections = turns.groupBy("conv_id", section, apart).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+        F.array_distinct(F.sort_array(F.collect_list(F.struct("turn", "role", "text")))).alias("turns"),
+        F.first("speakers", ignorenulls=True).alias("speakers"),
+        F.first("opening", ignorenulls=True).alias("opening"),
     )
-    speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["role"]), lambda r: r != SYSTEM))
-    views = sections.select("conv_id", "section", "turns", F.explode(speakers).alias("speaker"))
+    whole = F.when(F.isnull("opening"), F.col("turns")).otherwise(F.concat(F.sort_array("opening"), "turns"))
+    views = sections.select("conv_id", "section", whole.alias("turns"), F.explode("speakers").alias("speaker"))
     views = views.withColumn("messages", F.transform("turns", lambda t: _message(t, F.col("speaker"))))
     text = F.transform("messages", lambda m: F.concat(m["opening"], m["content"], F.lit("\n")))
     return views.select(

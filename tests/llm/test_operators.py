@@ -213,6 +213,20 @@ def test_chat_from_each_view(spark):
     assert chat.render_perspectives(turns.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_long_chat_is_whole_from_each_view(spark, conv_id):
+    said = [("system", "be kind"), ("cat", "hello"), *((("ann", "bob")[k % 2], f"turn {k}") for k in range(148))]  # made up
+    turns = spark.createDataFrame([(conv_id, 100 * k, *x) for k, x in enumerate(said)], "conv_id long, turn long, role string, text string")
+    views = {(r["speaker"], r["section"]): r for r in chat.render_perspectives(turns.repartition(5)).collect()}
+    assert sorted(views) == [(who, k) for who in ("ann", "bob", "cat") for k in range(3)]
+    for (who, k), view in views.items():
+        own = said[64 * k : 64 * k + 64]
+        assert re.findall(r"\n(.*)<\|im_end\|>", view["text"]) == [text for _, text in ([said[0]] if k else []) + own]
+        assert view["text"].startswith("<|im_start|>system\nbe kind")
+        learnt = [view["text"][s["start"] : s["end"]] for s in view["learn"]]
+        assert learnt == [f"{text}<|im_end|>" for role, text in own if role == who]
+
+
 def test_urls(spark, monkeypatch):
     hosts = [f"h{k}.net" for k in range(500)]
     rows = [(k, f"http://{h.upper()}/x") for k, h in enumerate(hosts)] + [(900, None), (901, "no"), (902, "http://a.org/b?c://d"), (903, "x://a.org")]

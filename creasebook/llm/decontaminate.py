@@ -1,11 +1,11 @@
 """Finds passages of benchmark items in documents.
 
-A document is read through windows as long as an item. Each window's SimHash is looked up in an index
+A document is read through windows as long as an item; one shorter than the item is a window itself. Each window's SimHash is looked up in an index
 of the items' fingerprints, which are cut into eight blocks of eight bits: fingerprints within RADIUS
 bits of each other are within two bits in some block, so none is missed. Weighted shingles then decide.
 
-Only windows that hold a shingle of an item where the item has it are read, since no others can be
-similar. The items go to all tasks, at most ITEMS of them at once; more take more passes.
+Only windows that hold a shingle of an item where the item has it are read, and short documents that hold
+one anywhere, since no others can be similar. The items go to all tasks, at most ITEMS of them at once; more take more passes.
 """
 
 from __future__ import annotations
@@ -51,6 +51,9 @@ class Items:
         self.lengths = sorted({min(SHINGLE, n) for n in self.sizes if n})
         self.by_size = {n: np.flatnonzero(np.array(self.sizes) == n) for n in set(self.sizes) if n}
         self.prints = {n: self.fingerprints(np.stack([self.shingles[k] for k in x])) for n, x in self.by_size.items()}
+        self.all_prints = np.zeros((len(self.sizes), 8), np.uint8)
+        for n, x in self.by_size.items():
+            self.all_prints[x] = self.prints[n]
 
     def fingerprints(self, windows: np.ndarray) -> np.ndarray:
         """SimHash of each row of shingles, as eight bytes."""
@@ -66,10 +69,13 @@ class Items:
         weight = lambda x: sum(n * self.weights.get(s, 1.0) for s, n in x.items())
         return weight(a & b) / weight(a | b)
 
-    def _windows(self, found: Words, k: int) -> tuple[np.ndarray, dict[int, set[int]]]:
-        """Shingles of k words of all texts, and where windows of each size start that can match an item."""
+    def _windows(self, found: Words, k: int) -> tuple[np.ndarray, dict[int, set[int]], dict[tuple[int, int], set[int]]]:
+        """Shingles of k words of all texts, and what can match an item.
+
+        That is where windows of each size start, and texts (first word, end) with the longer items they may be.
+        """
         shingles = ngrams(found.hashes, k)
-        starts = defaultdict(set)
+        starts, short = defaultdict(set), defaultdict(set)
         hits = np.flatnonzero(np.isin(shingles, self.known))
         ends = found.bounds[np.searchsorted(found.bounds, hits, "right")]
         begins = found.bounds[np.searchsorted(found.bounds, hits, "right") - 1]
@@ -78,30 +84,43 @@ class Items:
                 continue
             for item, place in self.places[int(shingles[at])]:
                 size = self.sizes[item]
-                if min(SHINGLE, size) == k and size <= end - begin:
+                if min(SHINGLE, size) != k:
+                    continue
+                if size <= end - begin:
                     starts[size].add(min(max(at - place, begin), end - size))
-        return shingles, starts
+                else:
+                    short[begin, end].add(item)
+        return shingles, starts, short
 
     def find(self, texts: Texts) -> dict[tuple[int, int], float]:
         """The items in each text: the best similarity for each pair of text and item."""
         found, best = words(texts, PUNCTUATION), {}
+
+        def compare(begin: int, window: np.ndarray, own: np.ndarray, item: int, other: np.ndarray) -> None:
+            """Keep the similarity of a window and an item whose fingerprints are near each other."""
+            if _BITS[own ^ other].sum() <= RADIUS:
+                similarity = self.similarity(window, item)
+                pair = int(np.searchsorted(found.bounds, begin, "right")) - 1 + texts.first, item
+                if similarity >= max(SIMILARITY, best.get(pair, 0)):
+                    best[pair] = similarity
+
         for k in self.lengths:
-            shingles, starts = self._windows(found, k)
+            shingles, starts, short = self._windows(found, k)
+            for (begin, end), items in short.items():
+                window = shingles[begin : end - k + 1]
+                own = self.fingerprints(window[None])[0]
+                items = np.array(sorted(items))
+                for item in items[_BITS[self.all_prints[items] ^ own].sum(axis=1) <= RADIUS].tolist():
+                    compare(begin, window, own, item, self.all_prints[item])
             for size, at in starts.items():
                 for some in np.array_split(np.array(sorted(at)), -(-len(at) // 1000)):
-                    rows = np.searchsorted(found.bounds, some, "right") - 1
                     windows = shingles[some[:, None] + np.arange(size - k + 1)]
                     prints, items = self.fingerprints(windows), self.prints[size]
                     near = np.zeros((len(some), len(items)), np.bool_)
                     for block in range(8):
                         near |= _NEAR[prints[:, block, None], items[None, :, block]]
                     for w, i in np.argwhere(near).tolist():
-                        if _BITS[prints[w] ^ items[i]].sum() <= RADIUS:
-                            item = int(self.by_size[size][i])
-                            similarity = self.similarity(windows[w], item)
-                            pair = int(rows[w]) + texts.first, item
-                            if similarity >= max(SIMILARITY, best.get(pair, 0)):
-                                best[pair] = similarity
+                        compare(int(some[w]), windows[w], prints[w], int(self.by_size[size][i]), items[i])
         return best
 
 
@@ -117,10 +136,10 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items (item_id, text) in documents (doc_id, text): doc_id, item_id, similarity.
 
-    Returns a row for each row of `docs` and item of which some passage has five-word shingles with a
-    similarity of 0.8 or more; repeated rows of either table give repeated rows. Words are compared in
-    lower case and without punctuation; an item under five words is one shingle. Null and empty texts
-    match nothing, null ids stay null, and other columns are ignored.
+    Returns a row for each row of `docs` and item of which some passage, or the whole of a shorter document,
+    has five-word shingles with a similarity of 0.8 or more; repeated rows of either table give repeated
+    rows. Words are compared in lower case and without punctuation; an item under five words is one shingle.
+    Null and empty texts match nothing, null ids stay null, and other columns are ignored.
     """
     id_type = benchmark.select("item_id").schema[0].dataType.simpleString()
 

@@ -66,6 +66,16 @@ def test_benchmark_items(spark, docs, empty):
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == 11
 
 
+def test_shortened_benchmark_items(spark):
+    item = prose(11, 59).split()
+    rows = [(1, item[:-2]), (2, item[1:]), (3, item[:30]), (4, item[:3]), (5, prose(12, 50).split()), (6, item)]
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in rows], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, " ".join(item)), (2, prose(13, 70))], "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]): round(r["similarity"], 3) for r in decontaminate.find_benchmark_items(docs, items).collect()}
+    assert found == {(1, 1): round(53 / 55, 3), (2, 1): round(54 / 55, 3), (6, 1): 1.0}
+    assert sorted(r["doc_id"] for r in decontaminate.drop_contaminated(docs, items).collect()) == [3, 4, 5]
+
+
 def test_packing_places_every_token_once(docs, empty):
     rows = pack.pack_documents(docs, tokenizer_file(), (64, 256, 1024)).toPandas()
     assert rows.groupby(["bin_id"]).n_tokens.sum().le(rows.groupby("bin_id").capacity.first()).all()

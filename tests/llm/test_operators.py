@@ -58,6 +58,28 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def revisions() -> list[str]:
+    """A text with many slightly edited copies, its revision, and the revision of that, which resembles the second only.
+
+    The two revisions share sketches only where the first text has them, too.
+    """
+    first, pick = prose(1, 300).split(), random.Random(105)
+    texts = [first]
+    for word in ("once", "twice"):
+        texts.append(texts[-1].copy())
+        for k in pick.sample(range(300), 6):
+            texts[-1][k] = word
+    copies = [[*first[:k], f"copy{k}", *first[k + 1 :]] for k in range(0, 300, 12)]
+    return [" ".join(x) for x in texts + copies]
+
+
+def test_near_duplicates_by_way_of_another_text(spark):
+    texts = [*revisions(), prose(7, 300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert classes == {k: 0 for k in range(len(texts) - 1)} | {len(texts) - 1: len(texts) - 1}
+
+
 def test_benchmark_items(spark, docs, empty):
     items = spark.createDataFrame([(1, prose(9, 40).upper() + "!"), (2, prose(10, 40)), (3, None), (4, "")], "item_id int, text string")
     assert [tuple(r) for r in decontaminate.find_benchmark_items(docs, items).collect()] == [(9, 1, 1.0)]

@@ -11,10 +11,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasebook.llm import chat, decontaminate, language_model, near_duplicates, pack, quality, secret_scan, token_store, toxicity
+from creasebook.llm import chat, decontaminate, language_model, near_duplicates, pack, quality, secret_scan, token_alignment, token_store, toxicity
 from creasebook.llm.shared import shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
+#: A byte-level tokenizer and a piece tokenizer, whose tokens are aligned.
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -100,3 +102,11 @@ def stored_tokens(spark: SparkSession, root: str, out: str | None = None, tokeni
     folder = out or f"{shared_folder(spark)}/tokens-{uuid4()}"
     token_store.write_tokens(_table(spark, root, "documents"), folder, tokenizer_file(tokenizer), end_id=1)
     return token_store.read_tokens(spark, folder)
+
+
+def aligned_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document. Their files lie in `folder`, else in TOKENIZER_DIR."""
+    tokenizers = (os.path.join(folder or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS)
+    aligned = token_alignment.align_tokens(_table(spark, root, "documents"), *tokenizers)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)

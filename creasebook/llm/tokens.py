@@ -29,7 +29,7 @@ _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """How byte-level vocabularies print each byte: printable ones as they are, the rest from U+0100 on."""
     printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in printed]
@@ -51,7 +51,7 @@ class Encoder:
             and pre[0].get("pattern") == {"Regex": _PATTERN}
             and (pre[0].get("behavior"), pre[0].get("invert")) == ("Removed", True)
         )
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self._forget()
 
     def _forget(self) -> None:

@@ -82,6 +82,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash the bytes of each range of `data`."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])
+
+
 def words(texts: Texts, separators: bytes = WHITESPACE) -> Words:
     """Find and hash the words of `texts`: longest runs without a separator. No word spans two texts."""
     data, offsets = texts.data, texts.offsets
@@ -97,10 +104,7 @@ def words(texts: Texts, separators: bytes = WHITESPACE) -> Words:
     new[:-1] = ~inside
     new[offsets] = True
     ends = np.flatnonzero(inside & new[1:]) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, n)[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    return Words(hash_ranges(data, starts, ends), starts, ends, np.searchsorted(starts, offsets))
 
 
 def beginnings(texts: Texts, found: Words, n: int) -> np.ndarray:

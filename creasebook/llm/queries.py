@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasebook.llm import chat, decontaminate, language_model, near_duplicates, pack, quality, secret_scan, token_alignment, token_store, toxicity
+from creasebook.llm import chat, decontaminate, language_model, near_duplicates, ngram_join, pack, quality, secret_scan, token_alignment, token_store, toxicity
 from creasebook.llm.shared import shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -110,3 +110,8 @@ def aligned_tokens(spark: SparkSession, root: str, folder: str | None = None) ->
     aligned = token_alignment.align_tokens(_table(spark, root, "documents"), *tokenizers)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their word sequences."""
+    return ngram_join.join_similar(_table(spark, root, "documents"))

@@ -10,11 +10,11 @@ Few sets are ever compared:
    that of all others. A set that has a partner shares a known number of n-grams there; sets that don't are alone.
 2. For the rest, all n-grams are counted. N-grams of one set only can't be shared, which rules out more.
 3. Two similar sets share an n-gram among the rarest of each. For each such n-gram, all sets are compared with one
-   leader, the set whose n-grams are the most common, and join its class; then those left over with a leader of
-   their own, until no class grows. A group of copies thus takes about one comparison for each member.
-4. Last, members of different classes that share a rare n-gram are compared with each other, so that no link is
-   missed. Of each set, the n-grams without a partner are known, and the others have a parity sketch. Both give a
-   least number of differences, which rules out nearly all pairs that are not links before they leave the join.
+   leader, the set whose n-grams are the most common. In a group of edited copies that is the original or comes close
+   to it, so about one comparison for each member joins the group.
+4. Last, sets that share a rare n-gram but were not linked to the same leader are compared with each other, so that no
+   link is missed. Of each set, the n-grams without a partner are known, and the others have a parity sketch. Both give
+   a least number of differences, which rules out nearly all pairs that are not links before they leave the join.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from creasebook.llm.components import components
 from creasebook.llm.shared import kept
-from creasebook.llm.words import Texts, mix, ngrams, pieces, words
+from creasebook.llm.words import Texts, ngrams, pieces, words
 
 FRAGMENTS = 16
 #: Words of 64 bits in the parity sketch of a set.
@@ -48,11 +48,12 @@ def _ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
     for texts in pieces(column):
         found = words(Texts(_LOWER[texts.data], texts.offsets, texts.first))
         for a, b in pairwise(found.bounds):
-            yield np.unique(ngrams(found.hashes[a:b], min(n, b - a))) if b > a else np.zeros(0, np.uint64)
+            grams = np.sort(ngrams(found.hashes[a:b], min(n, b - a)))
+            yield grams[np.append(True, grams[1:] != grams[:-1])[: len(grams)]]
 
 
 def _set_id(grams: np.ndarray) -> int:
-    return int(np.add.reduce(mix(grams + np.uint64(1))).view(np.int64)) if len(grams) else 0
+    return int(np.add.reduce(grams).view(np.int64))
 
 
 def _ragged(parts: list[np.ndarray]) -> pa.Array:
@@ -93,43 +94,57 @@ def _shared(rows: DataFrame) -> DataFrame:
 
 def _promising(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that share enough of their first n-grams to have a partner: set_id."""
-    rows = sets.select("set_id", F.explode("first").alias("gram"))
+    rows = sets.select("set_id", F.explode("first").alias("gram")).where("gram is not null")
     counts = _shared(rows).groupBy("set_id").agg(F.count("*").alias("n"))
     sizes = sets.where("size(first) > 0").select("set_id", "size").distinct()
     return counts.join(sizes, "set_id").where(f"n >= 1 + size * {percent} div 2000").select("set_id")
 
 
 def _members(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets (set_id, grams) that may have a partner: set_id, size, grams with their frequency in order, sketch, weight."""
-    rows = sets.select("set_id", F.explode("grams").alias("gram"))
-    counts = rows.groupBy("gram").agg(F.count("*").cast("int").alias("n")).where("n > 1")
-    word, bit = F.pmod("gram", F.lit(SKETCH)), F.pmod(F.shiftright("gram", 8), F.lit(64)).cast("int")
-    flags = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    sketch = F.array(*(F.bit_xor(F.when(word == k, flags).otherwise(F.lit(0).cast("long"))) for k in range(SKETCH)))
-    members = rows.join(counts, "gram").groupBy("set_id").agg(
-        F.array_sort(F.collect_list(F.struct("n", "gram"))).alias("grams"), sketch.alias("sketch"), F.sum("n").alias("weight")
-    )
-    members = members.join(sets.select("set_id", F.size("grams").alias("size")), "set_id")
-    members = members.where(F.size("grams") * 100 >= F.col("size") * percent)
-    return members.select("set_id", "size", "grams", "sketch", (F.col("weight") / F.col("size")).alias("weight"))
+    """Sets (set_id, grams) that may have a partner: set_id, size, weight, and the shared n-grams with their frequency, in order."""
+    rows = sets.select("set_id", F.explode("grams").alias("gram")).where("gram is not null").repartition("gram")
+    counts = rows.groupBy("gram").agg(F.count("set_id").cast("int").alias("n")).where("n > 1")
+    members = rows.join(counts, "gram").groupBy("set_id").agg(F.collect_set(F.struct("n", "gram")).alias("grams"), F.sum("n").alias("weight"))
+    members = members.join(sets.select("set_id", F.size("grams").alias("size")).distinct(), "set_id").where(F.size("grams") * 100 >= F.col("size") * percent)
+    return members.select("set_id", "size", F.sort_array("grams").alias("grams"), (F.col("weight") / F.col("size")).alias("weight"))
 
 
-def _segments(members: DataFrame) -> DataFrame:
-    """The n-grams of each member by fragment: set_id, fragment, segment."""
+def _places(n: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Where n-grams stand in the global order: by frequency, then by hash."""
+    return n + (grams / 2.0**64 + 0.5)
+
+
+def _cut(cuts: list[float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segments of each set (set_id, grams), the n-grams of one fragment each."""
+    for batch in batches:
+        ids, fragments, segments = [], [], []
+        flat, ends = batch.column(1).flatten(), np.cumsum([0, *batch.column(1).value_lengths().to_pylist()])
+        grams = flat.field(1).to_numpy()
+        places = np.searchsorted(cuts, _places(flat.field(0).to_numpy(), grams), "right")
+        for set_id, a, b in zip(batch.column(0).to_pylist(), ends[:-1], ends[1:], strict=True):
+            edges = np.append(np.flatnonzero(np.diff(places[a:b], prepend=-1)), b - a) + a
+            segments += [grams[i:j].view(np.uint64) for i, j in pairwise(edges)]
+            fragments += places[edges[:-1]].tolist()
+            ids += [set_id] * (len(edges) - 1)
+        columns = [pa.array(ids, pa.int64()), pa.array(fragments, pa.int32()), _ragged(segments)]
+        yield pa.RecordBatch.from_arrays(columns, ["set_id", "fragment", "segment"])
 
-    def place(g: Column) -> Column:  # where it stands in the global order
-        return g["n"] + g["gram"] / F.lit(2.0**64) + 0.5
 
+def _segments(members: DataFrame) -> DataFrame:
+    """The n-grams of each member by fragment: set_id, fragment, segment."""
+    place = (F.col("g.n") + (F.col("g.gram") / F.lit(2.0**64) + 0.5)).alias("place")
     shares = [k / FRAGMENTS for k in range(1, FRAGMENTS)]
-    places = members.select(F.explode("grams").alias("g")).select(place(F.col("g")).alias("place"))
-    cuts = places.agg(F.percentile_approx("place", shares, 1000)).first()[0] or []
-    edges = [float("-inf"), *cuts, float("inf")]
+    cuts = members.select(F.explode("grams").alias("g")).select(place).agg(F.percentile_approx("place", shares, 1000)).first()[0]
+    return members.select("set_id", "grams").mapInArrow(partial(_cut, cuts or []), "set_id long, fragment int, segment array<long>")
 
-    def part(a: float, b: float) -> Column:
-        return F.transform(F.filter("grams", lambda g: (place(g) >= a) & (place(g) < b)), lambda g: g["gram"])
 
-    parts = [part(a, b) for a, b in pairwise(edges)]
-    return members.select("set_id", F.posexplode(F.array(*parts)).alias("fragment", "segment")).where("size(segment) > 0")
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set, which slots an odd number of its n-grams falls into."""
+    for batch in batches:
+        flat, ends = batch.column(3).flatten(), np.cumsum([0, *batch.column(3).value_lengths().to_pylist()])
+        slots = flat.to_numpy() % (SKETCH * 64)
+        odd = [np.packbits(np.bincount(slots[a:b], minlength=SKETCH * 64) & 1).view(np.uint64) for a, b in pairwise(ends)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], _ragged(odd)], ["set_id", "size", "alone", "sketch"])
 
 
 def _differences(a: str, b: str) -> Column:
@@ -140,7 +155,9 @@ def _differences(a: str, b: str) -> Column:
 
 def _links(pairs: DataFrame, segments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The pairs (set_id, other) whose overlaps in all fragments add up to the similarity."""
+    pairs = kept(pairs)
     others = segments.select(F.col("set_id").alias("other"), "fragment", F.col("segment").alias("matched"))
+    others = others.join(pairs.select("other").distinct(), "other", "left_semi")
     partial_overlaps = pairs.join(segments, "set_id").join(others, ["other", "fragment"])
     overlaps = partial_overlaps.select("set_id", "other", F.size(F.array_intersect("segment", "matched")).alias("n"))
     overlaps = overlaps.groupBy("set_id", "other").agg(F.sum("n").alias("n"))
@@ -149,45 +166,32 @@ def _links(pairs: DataFrame, segments: DataFrame, sizes: DataFrame, percent: int
     return kept(both.where(f"n * 100 >= (size + other_size - n) * {percent}").select("set_id", "other"))
 
 
-def _classes(members: DataFrame, percent: int) -> DataFrame | None:
-    """Connected components of the similar members: text_id, class_id; None without any link."""
+def _classes(members: DataFrame, percent: int) -> DataFrame:
+    """Connected components of the similar members: text_id, class_id. Members without a link have no row."""
     segments = kept(_segments(members))
     alone = (F.col("size") - F.size("grams")).alias("alone")
-    sketches = kept(members.select("set_id", "size", alone, "sketch"))
+    sketches = members.select("set_id", "size", alone, F.col("grams.gram"))
+    sketches = kept(sketches.mapInArrow(_sketched, "set_id long, size int, alone int, sketch array<long>"))
+    sizes = sketches.select("set_id", "size")
     rarest = F.slice("grams", 1, F.greatest(F.lit(0), F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - alone))
     rows = kept(members.select("set_id", "weight", F.explode(rarest).alias("g")).select("g.gram", "set_id", "weight"))
     near = _differences("a", "b") * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        a, b = sketches.alias("a"), sketches.alias("b")
-        pairs = pairs.join(a, pairs["set_id"] == F.col("a.set_id")).join(b, F.col("other") == F.col("b.set_id")).where(near)
-        return _links(kept(pairs.select("a.set_id", "other")), segments, sketches.select("set_id", "size"), percent)
-
-    def classed(rows: DataFrame, classes: DataFrame) -> DataFrame:
-        rows = rows.join(classes.withColumnRenamed("text_id", "set_id"), "set_id", "left")
-        return rows.withColumn("class_id", F.coalesce("class_id", "set_id"))
-
-    left, links = rows, None
-    while True:
-        leaders = kept(left.groupBy("gram").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("other")))
-        new = compared(left.join(leaders, "gram").where("set_id != other").select("set_id", "other").distinct())
-        if new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        classes = components(links)
-        led = classed(leaders.select("gram", F.col("other").alias("set_id")), classes).select("gram", F.col("class_id").alias("led"))
-        left = kept(classed(left.select("gram", "set_id", "weight"), classes).join(led, "gram").where("class_id != led"))
-    if links is None:
-        return None
-
-    rows = classed(rows.select("gram", "set_id"), classes)
-    mixed = rows.groupBy("gram").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a != b").select("gram")
+    leaders = rows.groupBy("gram").agg(F.max(F.struct("weight", "set_id")).alias("leader"))
+    pairs = rows.join(leaders, "gram").select("set_id", F.col("leader.set_id").alias("other"), F.col("leader.weight").alias("weight"))
+    pairs = kept(pairs.where("set_id != other").distinct())
+    a, b = sketches.alias("a"), sketches.alias("b")
+    close = pairs.join(a, pairs["set_id"] == F.col("a.set_id")).join(b, F.col("other") == F.col("b.set_id")).where(near)
+    links = _links(close.select("a.set_id", "other"), segments, sizes, percent)
+
+    led = links.join(pairs, ["set_id", "other"]).groupBy("set_id").agg(F.max(F.struct("weight", "other"))["other"].alias("leader"))
+    rows = rows.select("gram", "set_id").join(led, "set_id", "left").withColumn("leader", F.coalesce("leader", "set_id"))
+    mixed = rows.groupBy("gram").agg(F.min("leader").alias("a"), F.max("leader").alias("b")).where("a != b").select("gram")
     rows = kept(rows.join(mixed, "gram", "left_semi").join(sketches, "set_id"))
-    apart = (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.class_id") != F.col("b.class_id"))
+    apart = (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.leader") != F.col("b.leader"))
     pairs = rows.alias("a").join(rows.alias("b"), (F.col("a.gram") == F.col("b.gram")) & apart & near)
-    pairs = kept(pairs.select("a.set_id", F.col("b.set_id").alias("other")).distinct())
-    missed = _links(pairs, segments, sketches.select("set_id", "size"), percent)
-    return classes if missed.isEmpty() else components(links.union(missed))
+    missed = _links(pairs.select("a.set_id", F.col("b.set_id").alias("other")).distinct(), segments, sizes, percent)
+    return components(links.union(missed))
 
 
 def join_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
@@ -206,13 +210,11 @@ def join_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     key = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key")
     wanted = sets.select("set_id", key).groupBy("set_id").agg(F.min("key").alias("key")).join(_promising(sets, percent), "set_id")
     whole = rows.select(key, "text").join(kept(wanted.select("key").distinct()), "key", "left_semi").select("text")
-    whole = kept(whole.mapInArrow(partial(_whole, n), "set_id long, grams array<long>").dropDuplicates(["set_id"]))
-    classes = _classes(kept(_members(whole, percent)), percent)
-
-    firsts = sets.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    if classes is not None:
-        labels = firsts.join(classes.withColumnRenamed("text_id", "set_id"), "set_id", "left")
-        labels = kept(labels.select("set_id", "first", F.coalesce("class_id", "set_id").alias("class_id")))
-        firsts = labels.join(labels.groupBy("class_id").agg(F.min("first").alias("least")), "class_id").select("set_id", F.col("least").alias("first"))
-    component = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id")
+    whole = kept(whole.mapInArrow(partial(_whole, n), "set_id long, grams array<long>"))
+    classes = _classes(kept(_members(whole, percent)), percent).withColumnRenamed("text_id", "set_id")
+
+    firsts = sets.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")).join(classes, "set_id", "left")
+    firsts = kept(firsts.select("set_id", "first", F.coalesce("class_id", "set_id").alias("class_id")))
+    firsts = firsts.join(firsts.groupBy("class_id").agg(F.min("first").alias("least")), "class_id").select("set_id", "least")
+    component = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")
     return sets.drop("first").join(kept(firsts), "set_id", "left").select("doc_id", F.col("size").alias("n_shingles"), component)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasebook import schema
 from creasebook.functions.ids import iso_year
 
 NAMESPACE = "creasebook"
@@ -160,82 +159,17 @@ def build_figures_tables(archive, out: str | None = None) -> DataFrame:
 
 
 def rebuild_archive(archive, out: str | None = None) -> DataFrame:
-    """Replace the 14 tables and publish the 12 views over them; returns ``relation, kind, row_count``.
+    """Store all tables and views anew and open them in this session; returns ``relation, kind, row_count``.
 
-    The raw documents are checked and checkpointed once; the typed sections
-    are parsed from the checkpointed JSON text, not from the bodies again.
-    Views are temporary views over the written tables, so they always read
-    the current build.
+    The raw documents are checked and checkpointed once; the typed sections are parsed from the checkpointed JSON
+    text, not from the bodies again.
     """
-    from creasebook.operators import batting as bat
-    from creasebook.operators import bowling as bowl
-    from creasebook.operators import innings as inn
-    from creasebook.operators import matches as mat
-    from creasebook.operators import normalize as norm
+    from creasebook.plans import stored
 
-    spark = archive.spark
-    root = namespace_root(spark, out)
-    ensure_namespace(spark, root)
-    raw = materialize(archive.raw_docs)
-    typed = raw.select(
-        "id", "meta",
-        F.from_json("info", schema.INFO).alias("info"),
-        F.from_json("innings", schema.INNINGS).alias("innings"),
-    )
-    staged = norm.staged_info(typed)
-    tables: dict[str, DataFrame] = {
-        "raw_matches": norm.raw_matches(raw),
-        "raw_info": norm.raw_info(raw),
-        "raw_innings": norm.raw_innings(raw),
-        "staged_info": staged,
-    }
-    order = list(tables)
-    counts = []
-    written: dict[str, DataFrame] = {}
-    for name in order:
-        written[name] = spark.read.parquet(write_table(tables[name], root, name))
-    staged_t = written["staged_info"]
-    dims = match_tables(staged_t)
-    for name in ["match_events", "match_officials", "match_outcomes", "match_players", "match_toss", "match_info"]:
-        written[name] = spark.read.parquet(write_table(dims[name], root, name))
-    facts_src = typed.select("id", "meta", "innings")
-    written["deliveries"] = spark.read.parquet(
-        write_table(with_year(norm.deliveries(facts_src)), root, "deliveries", ["year"], sort_by=["id", "team"])
-    )
-    facts = written["deliveries"]
-    for name, df in {
-        "batting_score": bat.batting_score(facts),
-        "bowling_score": bowl.bowling_score(facts),
-        "dismissals": bat.dismissals(facts),
-    }.items():
-        written[name] = spark.read.parquet(write_table(df, root, name))
-    for name, df in written.items():
-        counts.append((name, "table", df.count()))
-
-    squads = norm.squads(written["match_players"])
-    bs = bat.batting_scorecard(written["batting_score"], written["dismissals"])
-    border = bat.batter_order(facts)
-    bso = bat.batting_scorecard_ordered(bs, border)
-    views = {
-        "match_result": mat.match_result(written["match_outcomes"]),
-        "batting_scorecard": bs,
-        "batter_order": border,
-        "batting_scorecard_ordered": bso,
-        "bowler_order": bowl.bowler_order(facts),
-        "bowling_score_ordered": bowl.bowling_score_ordered(written["bowling_score"], bowl.bowler_order(facts)),
-        "overs_status": inn.overs_status(facts),
-        "innings_score": inn.innings_score(facts),
-        "fall_of_wickets": inn.fall_of_wickets(facts),
-        "squads": squads,
-        "yet_to_bat": bat.yet_to_bat(squads, bso),
-        "extras_summary": inn.extras_summary(facts),
-    }
-    for name, df in written.items():
-        df.createOrReplaceTempView(name)
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-        counts.append((name, "view", df.count()))
-    return manifest(spark, counts, "relation string, kind string, row_count bigint")
+    root = namespace_root(archive.spark, out)
+    ensure_namespace(archive.spark, root)
+    stored.store_archive(archive.raw_docs, root)
+    return stored.relation_sizes(archive.spark, root)
 
 
 def export_scorecards(scorecard: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from creasebook import schema
 from creasebook.functions.ids import iso_year
 from creasebook.operators import matches as mat
+from creasebook.operators import normalize as norm
+from creasebook.plans.stored import read_stored
 
 
 def resolve_selection(staged: DataFrame, year: int, event_name: str, team1: str, team2: str) -> DataFrame:
@@ -28,27 +30,36 @@ def resolve_selection(staged: DataFrame, year: int, event_name: str, team1: str,
 
 
 def scorecard_page_from_tables(
-    spark: SparkSession, tables: str, year: int, event_name: str | None, team1: str, team2: str
+    spark: SparkSession, root: str, year: int | None, event_name: str | None, team1: str, team2: str
 ) -> DataFrame:
-    """The scorecard rows of the match a selection opens, read from a rebuilt namespace folder."""
-    staged = spark.read.parquet(f"{tables}/staged_info")
-    facts = spark.read.parquet(f"{tables}/deliveries").select(*schema.DELIVERY_COLUMNS)
-    empty_page = mat.match_scorecard(facts.limit(0), staged.limit(0), _squads(spark, tables).limit(0))
-    if event_name is None or year is None:
-        return empty_page
-    found = resolve_selection(staged, year, event_name, team1, team2).collect()
-    if not found:
-        return empty_page
-    match = found[0]["id"]
-    table = spark.read.parquet(f"{tables}/deliveries")
-    if "year" in table.columns:
-        table = table.filter(F.col("year") == F.lit(year))
-    facts = table.filter(F.col("id") == F.lit(match)).select(*schema.DELIVERY_COLUMNS)
-    one = staged.filter(F.col("id") == F.lit(match))
-    return mat.match_scorecard(facts, one, _squads(spark, tables).filter(F.col("id") == F.lit(match)))
-
-
-def _squads(spark: SparkSession, tables: str) -> DataFrame:
-    from creasebook.operators import normalize as norm
-
-    return norm.squads(spark.read.parquet(f"{tables}/match_players"))
+    """The scorecard rows of the match a selection opens, read from the stored archive under `root`."""
+    staged, facts, players = read_stored(spark, root, "staged_info", "deliveries", "match_players")
+    found = [] if event_name is None or year is None else resolve_selection(staged, year, event_name, team1, team2).collect()
+    picked = F.col("id") == F.lit(found[0]["id"]) if found else F.lit(False)
+    facts = facts.filter(F.col("year") == F.lit(year)) if found else facts
+    return mat.match_scorecard(
+        facts.filter(picked).select(*schema.DELIVERY_COLUMNS), staged.filter(picked), norm.squads(players.filter(picked))
+    )
+
+
+def stored_scorecard_pages(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
+    """The pages of all selections in `requests`, read from the stored archive under `root`.
+
+    One row per selection and innings: the selection, its number of distinct requests, and the page's columns. Requests
+    are counted by selection first, so a popular page costs no more than any other. Only the matches that were selected
+    are read: their years prune the partitions of the deliveries while the query runs. Selections without an event or
+    a match have no rows, nor do matches whose id several documents share.
+    """
+    staged, facts, players = read_stored(spark, root, "staged_info", "deliveries", "match_players")
+    selection = ["year", "event_name", "team1", "team2"]
+    counts = requests.dropDuplicates(["request_id"]).groupBy(*selection).agg(F.count(F.lit(1)).alias("requests"))
+    opened = counts.join(mat.find_match(staged).withColumnRenamed("name", "event_name"), selection)
+    opened = opened.join(mat.shared_ids(staged), "id", "left_anti").select(*selection, "requests", "id")
+
+    wanted = opened.select("id", "year").distinct()
+    page = mat.match_scorecard(
+        facts.join(wanted, ["year", "id"], "left_semi").select(*schema.DELIVERY_COLUMNS),
+        staged.join(wanted, "id", "left_semi"),
+        norm.squads(players.join(wanted, "id", "left_semi")),
+    )
+    return opened.join(page, "id").select(*selection, "requests", *page.columns)

@@ -8,8 +8,12 @@ Applying the same window twice gives the same tables.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creasebook import schema
 from creasebook.operators import normalize as norm
@@ -36,16 +40,10 @@ def tables_from_files(files: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _generation(spark: SparkSession, t) -> int:
-    """The number of the generation that brings the tables up to ``t``."""
-    return spark.range(1).select(F.unix_micros(F.lit(t).cast("timestamp"))).first()[0]
-
-
 def build_as_of(spark: SparkSession, stage: DataFrame, t0, root: str) -> None:
     """Write the three tables from the stage as of ``t0``, replacing what was in force."""
     files = materialize(stage_as_of(stage, t0).select("path", "landed_at", "body"))
-    generations.restart(spark, root)
-    generations.write_generation(files, tables_from_files(files), root, _generation(spark, t0))
+    generations.write_generation(files, tables_from_files(files), root, rebuild=True)
 
 
 def apply_window(spark: SparkSession, stage: DataFrame, t0, t1, root: str) -> None:
@@ -57,7 +55,7 @@ def apply_window(spark: SparkSession, stage: DataFrame, t0, t1, root: str) -> No
     """
     in_window = (F.col("landed_at") > F.lit(t0).cast("timestamp")) & (F.col("landed_at") <= F.lit(t1).cast("timestamp"))
     changed = materialize(stg.current_files(stage.filter(in_window), readable_only=True).select("path", "landed_at", "body"))
-    generations.write_generation(changed, tables_from_files(changed), root, _generation(spark, t1))
+    generations.write_generation(changed, tables_from_files(changed), root)
 
 
 def default_window(stage: DataFrame):
@@ -80,7 +78,38 @@ def incremental_refresh(spark: SparkSession, root: str, t0=None, t1=None, out: s
     return read_refreshed(spark, target, "deliveries")
 
 
+def _columns(spark: SparkSession) -> dict[str, StructType]:
+    """The columns of each refreshed table."""
+    empty = tables_from_files(spark.createDataFrame([], "path string, body string"))
+    return {name: df.drop("path").schema for name, df in empty.items()}
+
+
 def read_refreshed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A refreshed table without its storage columns."""
-    shape = tables_from_files(spark.createDataFrame([], "path string, body string"))[name].drop("path").schema
+    shape = _columns(spark)[name]
     return generations.read_in_force(spark, root, name, shape.toDDL()).select(shape.names)
+
+
+def merge_refreshes(spark: SparkSession, root: str) -> None:
+    """Merge what all refreshes so far left in the tables."""
+    generations.compact(spark, root, {name: shape.toDDL() for name, shape in _columns(spark).items()})
+
+
+def compact_archive(spark: SparkSession, stage: DataFrame, times: list, root: str) -> DataFrame:
+    """Build the tables as of the first of `times`, refresh them to each later one (None: no limit), and merge them.
+
+    Returns relation, row_count and replaced_rows, the rows of all file versions that were in force at one of the times
+    but are not at the last.
+    """
+    last = F.lit("9999-12-31").cast("timestamp")
+    ends = [last if t is None else F.lit(t).cast("timestamp") for t in times]
+    build_as_of(spark, stage, ends[0], root)
+    for t0, t1 in pairwise(ends):
+        apply_window(spark, stage, t0, t1, root)
+    merge_refreshes(spark, root)
+
+    ever = [stage_as_of(stage, t).select("path", "landed_at", "body") for t in ends]
+    replaced = reduce(DataFrame.union, ever[:-1], ever[-1].limit(0)).distinct().join(ever[-1], ["path", "landed_at"], "left_anti")
+    replaced = tables_from_files(materialize(replaced.select(F.concat_ws("/", "path", "landed_at").alias("path"), "body")))
+    rows = [(name, read_refreshed(spark, root, name).count(), df.count()) for name, df in replaced.items()]
+    return spark.createDataFrame(rows, "relation string, row_count bigint, replaced_rows bigint")

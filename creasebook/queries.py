@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creasebook import schema
 from creasebook.archive import INFO_DOCUMENT, Archive
 from creasebook.operators import batting as bat
 from creasebook.operators import bowling as bowl
@@ -22,7 +23,7 @@ from creasebook.operators import people as ppl
 from creasebook.operators import quality as qa
 from creasebook.operators import records as rec
 from creasebook.operators import requests as rq
-from creasebook.plans import build
+from creasebook.plans import build, pages, refresh, stored
 from creasebook.sources import stage as stg
 
 # ---- raw sections -------------------------------------------------------
@@ -393,6 +394,32 @@ def rebuild_archive(spark: SparkSession, root: str, out: str | None = None) -> D
     return build.rebuild_archive(Archive(spark, root), out)
 
 
+def reopen_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the archive, then open it in another session, which reads every table and view by name."""
+    target = build.namespace_root(spark, out) + "/archive"
+    stored.store_archive(Archive(spark, root).raw_docs, target)
+    found = stored.relation_sizes(spark.newSession(), target)
+    return spark.createDataFrame(found.collect(), found.schema)
+
+
+def stored_scorecard_pages(spark: SparkSession, root: str, built_at=None, out: str | None = None) -> DataFrame:
+    """Every page that users selected, from an archive stored as of `built_at` (None: now)."""
+    target = build.namespace_root(spark, out) + "/pages"
+    a = Archive(spark, root)
+    files = stg.current_files(a.stage, as_of=built_at, readable_only=True)
+    stored.store_archive(stg.documents(files.select("path", "body"), schema.RAW_DOCUMENT), target)
+    return pages.stored_scorecard_pages(spark, a.requests, target)
+
+
+def compact_archive(spark: SparkSession, root: str, times: list | None = None, out: str | None = None) -> DataFrame:
+    """Refresh the archive's tables at each of `times` (None: no limit), then merge what the refreshes left.
+
+    By default the tables are refreshed at the start of each year from 2018 to 2026, then up to the newest arrival.
+    """
+    times = times or [*(f"{year}-01-01" for year in range(2018, 2027)), None]
+    return refresh.compact_archive(spark, Archive(spark, root).stage, times, build.namespace_root(spark, out) + "/compacted")
+
+
 def scorecard_with_date(a: Archive) -> DataFrame:
     """The scorecard relation with each match's creation date."""
     sc = _figures_of(a).match_scorecard
@@ -416,8 +443,6 @@ def incremental_refresh(spark: SparkSession, root: str, t0=None, t1=None, out: s
     By default ``t1`` is the newest arrival and ``t0`` the time by which nine
     in ten arrivals had landed, so the refresh applies the last tenth.
     """
-    from creasebook.plans import refresh
-
     return refresh.incremental_refresh(spark, root, t0, t1, out)
 
 

@@ -66,7 +66,7 @@ class ArrivalApplier:
         bad = arrivals.filter(F.col("reason").isNotNull()).select("path", "landed_at", "reason").distinct()
         bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
         newest = stg.current_files(arrivals.filter(F.col("reason").isNull())).select("path", "landed_at", "body")
-        generations.write_generation(newest, {"deliveries": _delivery_rows(newest)}, self.root, batch_id)
+        generations.write_generation(newest, {"deliveries": _delivery_rows(newest)}, self.root)
 
 
 def start_ingest(

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from creasebook import queries as q
 from creasebook import schema
 from creasebook.operators import normalize as norm
-from creasebook.plans import refresh
+from creasebook.plans import refresh, stored
 from creasebook.sources import files as match_folder
 from creasebook.sources import stage as stg
 from creasebook.streaming import ingest
+from tests.conftest import write_stage
 
 
 def bag(df, drop=()):
@@ -77,6 +78,70 @@ def test_incremental_refresh_equals_full_build(spark, small, scratch):
     assert bag(info) == bag(expected)
 
 
+def test_reopened_archive_holds_every_relation(spark, small, scratch):
+    q.rebuild_archive(spark, small, out=scratch)
+    later = spark.newSession()
+    kinds = stored.open_archive(later, scratch)
+    assert sorted(Counter(kinds.values()).items()) == [("table", 14), ("view", 12)]
+    for name in kinds:
+        found, expected = later.table(name.upper()), getattr(q, name)(spark, small)
+        assert found.columns == expected.columns, name
+        assert bag(found) == bag(expected), name
+
+
+def test_stopped_rebuild_leaves_the_stored_archive(spark, small, scratch, monkeypatch):
+    q.rebuild_archive(spark, small, out=scratch)
+    before = bag(stored.relation_sizes(spark, scratch))
+    monkeypatch.setattr(stored.bowl, "bowling_score", lambda facts: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        q.rebuild_archive(spark, small, out=scratch)
+    assert bag(stored.relation_sizes(spark, scratch)) == before
+
+
+@pytest.mark.parametrize("repeated", [True, False])
+def test_stopped_refresh_or_rebuild_loses_nothing(spark, small, scratch, monkeypatch, repeated):
+    stage = stg.read_stage(spark, small)
+    t0, t1 = refresh.default_window(stage)
+    q.incremental_refresh(spark, small, t0=t0, t1=t1, out=scratch)
+    root = f"{scratch}/refresh"
+    before = {name: bag(refresh.read_refreshed(spark, root, name)) for name in ("deliveries", "match_info", "squads")}
+    tables = refresh.tables_from_files
+
+    def stopped(files):
+        found = tables(files)
+        return found | {"squads": found["squads"].withColumn("stop", F.raise_error(F.lit("stopped")).cast("string"))}
+
+    monkeypatch.setattr(refresh, "tables_from_files", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        refresh.apply_window(spark, stage, t0, t1, root) if repeated else refresh.build_as_of(spark, stage, t0, root)
+    monkeypatch.setattr(refresh, "tables_from_files", tables)
+    assert {name: bag(refresh.read_refreshed(spark, root, name)) for name in before} == before
+    refresh.merge_refreshes(spark, root)
+    assert {name: bag(refresh.read_refreshed(spark, root, name)) for name in before} == before
+
+
+def test_compacted_archive_counts_replaced_rows(spark, scratch):
+    # A made-up match lands, is corrected to two balls, and a second one joins it.
+    ball = {"batter": "a", "bowler": "b", "runs": {"batter": 1, "extras": 0, "total": 1}}
+
+    def match(balls):
+        return {"info": {"teams": ["A", "B"], "players": {"A": ["a"]}}, "innings": [{"team": "A", "overs": [{"over": 0, "deliveries": [ball] * balls}]}]}
+
+    folder = write_stage(spark, scratch, [
+        ("1.json", "2020-01-01", match(1)), ("1.json", "2021-01-01", match(2)), ("1.json", "2021-06-01", "{broken"), ("2.json", "2021-02-01", match(3)),
+    ])
+    got = q.compact_archive(spark, folder, ["2020-06-01", "2021-01-15", None], out=f"{scratch}/out")
+    assert sorted(map(tuple, got.collect())) == [("deliveries", 5, 1), ("match_info", 2, 1), ("squads", 2, 1)]
+
+
+def test_stored_pages_equal_the_pages_of_the_stage(spark, small, scratch):
+    got = q.stored_scorecard_pages(spark, small, out=scratch)
+    resolved = q.resolve_scorecard_requests(spark, small).filter("found")
+    counts = resolved.groupBy("year", "event_name", "team1", "team2", "id").agg(F.count("*").alias("requests"))
+    expected = counts.join(q.match_scorecard(spark, small), "id").select(got.columns)
+    assert got.count() > 0 and bag(got) == bag(expected)
+
+
 def land(spark, root, landing, lo=None, hi=None):
     log = stg.read_stage(spark, root)
     cond = F.lit(True)
@@ -122,8 +187,8 @@ def test_stream_stopped_during_a_write_loses_nothing(spark, small, scratch, monk
     late.write.mode("append").parquet(landing)
     write = generations.write_generation
 
-    def stopped(files, tables, root, generation):
-        tables["deliveries"].write.mode("overwrite").parquet(f"{root}/deliveries/generation={generation}")
+    def stopped(files, tables, root, rebuild=False):
+        tables["deliveries"].write.parquet(f"{root}/deliveries/generation=1")
         raise RuntimeError("stopped")
 
     monkeypatch.setattr(generations, "write_generation", stopped)

@@ -73,3 +73,20 @@ def bowling_card(ordered: DataFrame) -> DataFrame:
         F.coalesce(F.col("nb"), F.lit(0)).cast("string").alias("nb"),
         "w",
     )
+
+
+def bowling_spells(deliveries: DataFrame) -> DataFrame:
+    """The spells of each bowler in an innings: runs of overs that are at most two apart, as bowlers change ends.
+
+    Deliveries are first added up by over. A pause of more than one over of the bowler's own begins a new spell.
+    """
+    overs = deliveries.groupBy("id", "team", "bowler", "over_no").agg(
+        F.sum(F.coalesce("total", F.lit(0))).alias("runs"), F.count_if(F.col("wickets_kind").isin(*BOWLER_WICKET_KINDS)).alias("wickets")
+    )
+    in_order = Window.partitionBy("id", "team", "bowler").orderBy("over_no")
+    begins = F.coalesce(F.col("over_no") - F.lag("over_no").over(in_order) > 2, F.lit(True)).cast("int")
+    numbered = overs.withColumn("begins", begins).withColumn("spell", F.sum("begins").over(in_order).cast("int"))
+    return numbered.groupBy("id", "team", "bowler", "spell").agg(
+        F.min("over_no").alias("first_over"), F.max("over_no").alias("last_over"), F.count("over_no").alias("overs"),
+        F.sum("runs").alias("runs"), F.sum("wickets").alias("wickets"),
+    )

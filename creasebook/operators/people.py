@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.operators.batting import strike_rate
+from creasebook.operators.bowling import BOWLER_WICKET_KINDS
 
 
 def _registry(players: DataFrame, shared: DataFrame) -> DataFrame:
@@ -91,3 +92,35 @@ def person_resolution(squad: DataFrame, deliveries: DataFrame, players: DataFram
     return resolved.join(known, "person_id", "left").select(
         "id", "name", "person_id", "in_squad", F.coalesce(F.col("_known"), F.lit(False)).alias("in_register")
     )
+
+
+def batting_positions(batting: DataFrame, players: DataFrame, people: DataFrame, shared: DataFrame) -> DataFrame:
+    """Career batting per person and position; `batting` holds the figures with each batter's order."""
+    rows = _with_person(batting, players, shared, "batter")
+    agg = rows.groupBy("person_id", F.col("batter_order").alias("position")).agg(
+        F.count_distinct("id").alias("matches"), F.count(F.lit(1)).alias("innings"),
+        *(F.sum(c).alias(c) for c in ("runs", "balls", "fours", "sixes")), F.max("runs").alias("highest"),
+    )
+    return agg.join(register(people), "person_id", "left").select(
+        "person_id", "position", "name", "matches", "innings", "runs", "balls", "fours", "sixes", "highest",
+        strike_rate(F.coalesce("runs", F.lit(0)), F.coalesce("balls", F.lit(0))).alias("sr"),
+    )
+
+
+def matchups(deliveries: DataFrame, players: DataFrame, people: DataFrame, shared: DataFrame) -> DataFrame:
+    """Record of every batter against every bowler, added up over all their matches."""
+    pairs = deliveries.groupBy("id", "batter", "bowler").agg(
+        F.count_if(F.isnull("wides")).alias("balls"), F.sum(F.coalesce("batter_runs", F.lit(0))).alias("runs"),
+        F.count_if(F.col("batter_runs") == 4).alias("fours"), F.count_if(F.col("batter_runs") == 6).alias("sixes"),
+        F.count_if((F.col("wickets_player_out") == F.col("batter")) & F.col("wickets_kind").isin(*BOWLER_WICKET_KINDS)).alias("outs"),
+    )
+    rows = _with_person(pairs, players, shared, "batter").withColumnRenamed("person_id", "batter_id")
+    rows = _with_person(rows, players, shared, "bowler").withColumnRenamed("person_id", "bowler_id")
+    sums = [F.sum(c).alias(c) for c in ("balls", "runs", "fours", "sixes", "outs")]
+    totals = rows.groupBy("batter_id", "bowler_id").agg(F.count_distinct("id").alias("matches"), *sums)
+    for side in ("batter", "bowler"):
+        totals = totals.join(register(people).toDF(f"{side}_id", f"{side}_name"), f"{side}_id", "left")
+    return totals.select(
+        "batter_id", "bowler_id", "batter_name", "bowler_name", "matches", "balls", "runs", "fours", "sixes", "outs",
+        strike_rate(F.col("runs"), F.col("balls")).alias("sr"),
+    )

@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creasebook import schema
+from creasebook.functions.ids import match_id
 from creasebook.functions.ranking import top_k_with_ties
 from creasebook.functions.skew import salted_left_join
+from creasebook.operators import innings as inn
+from creasebook.operators import normalize as norm
+from creasebook.sources import stage as stg
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -61,3 +66,38 @@ def popular_scorecards(resolved: DataFrame, k: int = 3) -> DataFrame:
     return top_k_with_ties(cand, ["day"], [F.col("requests").desc()], k, salt_of=["id"]).select(
         "day", "id", "requests", "rank"
     )
+
+
+def file_versions(stage: DataFrame, ids: DataFrame) -> DataFrame:
+    """The readable versions of each match in `ids`, oldest first: id, versions of (landed_at, lines).
+
+    `lines` are the score lines of that version alone. A match has as many versions as its file had corrections, so
+    they fit one row.
+    """
+    arrivals = stage.withColumn("id", match_id(F.col("path"))).join(ids, "id", "left_semi").drop("id")
+    arrivals = stg.distinct_arrivals(arrivals).where(stg.unreadable_reason(F.col("body")).isNull())
+    docs = stg.documents(arrivals, f"meta {schema.META}, innings {schema.INNINGS}", strict=False)
+    version = F.struct("path", "landed_at")
+    balls = norm.deliveries(docs.withColumn("id", version))
+    lines = inn.score_line(inn.innings_score(balls)).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("team", "score"))).alias("lines"))
+    versions = arrivals.select(version.alias("id")).join(lines, "id", "left")
+    return versions.groupBy(match_id(F.col("id.path")).alias("id")).agg(
+        F.sort_array(F.collect_list(F.struct("id.landed_at", "lines"))).alias("versions")
+    )
+
+
+def requests_before_correction(resolved: DataFrame, versions: DataFrame) -> DataFrame:
+    """Which version of the match file each request saw, and whether the score was corrected since.
+
+    `resolved` holds requests with the id they open, `versions` one row per id. Each request meets its match's row
+    once and looks the versions up in it; a popular match is spread over many tasks.
+    """
+    joined = salted_left_join(resolved, versions, ["id"], salt_of=["request_id"]).where("versions is not null")
+    seen = F.filter("versions", lambda v: v["landed_at"] <= F.col("requested_at"))
+    last, newest = F.try_element_at("seen", F.lit(-1)), F.element_at("versions", -1)
+    return joined.withColumn("seen", seen).select(
+        "request_id", "requested_at", "id",
+        last["landed_at"].alias("seen_landed_at"), newest["landed_at"].alias("last_landed_at"),
+        (F.size("versions") - F.size("seen")).cast("bigint").alias("later_versions"),
+        F.when(F.size("seen") > 0, ~last["lines"].eqNullSafe(newest["lines"])).alias("score_changed"),
+    )

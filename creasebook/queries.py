@@ -15,12 +15,15 @@ from creasebook import schema
 from creasebook.archive import INFO_DOCUMENT, Archive
 from creasebook.operators import batting as bat
 from creasebook.operators import bowling as bowl
+from creasebook.operators import chases as chs
+from creasebook.operators import identity as idn
 from creasebook.operators import innings as inn
 from creasebook.operators import matches as mat
 from creasebook.operators import normalize as norm
 from creasebook.operators import arrivals as arr
 from creasebook.operators import people as ppl
 from creasebook.operators import quality as qa
+from creasebook.operators import ratings as rat
 from creasebook.operators import records as rec
 from creasebook.operators import requests as rq
 from creasebook.plans import build, pages, refresh, stored
@@ -645,3 +648,63 @@ def approx_distinct_batters_by_year(spark: SparkSession, root: str) -> DataFrame
 def approx_innings_total_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of first-innings totals per year."""
     return rec.approx_innings_total_percentiles(Archive(spark, root).deliveries)
+
+
+def bowling_spells(spark: SparkSession, root: str) -> DataFrame:
+    """The spells of each bowler in an innings; ids shared by several documents are left out."""
+    a = Archive(spark, root)
+    return bowl.bowling_spells(a.deliveries.join(a.shared, "id", "left_anti"))
+
+
+def _chases(a: Archive) -> DataFrame:
+    targets = stg.documents(a.current.select("path", "body"), chs.TARGETS)
+    return chs.chases(targets, a.deliveries, a.staged, a.shared)
+
+
+def chase_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How often targets were chased at each venue and year, and which targets."""
+    return chs.chase_outcomes(_chases(Archive(spark, root)))
+
+
+def win_probability(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each chase was to succeed before every ball, learned from other matches."""
+    a = Archive(spark, root, materialized=True)
+    return chs.win_probability(build.materialize(chs.positions(_chases(a), a.deliveries)))
+
+
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """All teams on one scale, by their results and the strength of their opponents."""
+    a = Archive(spark, root)
+    return rat.team_ratings(build.materialize(rat.results(a.staged, a.shared)))
+
+
+def deduplicate_matches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Find documents of the same match, and write the raw match table (`distinct_matches`) with one of each."""
+    files = Archive(spark, root).current.select("path", "landed_at", "body")
+    raw = build.materialize(stg.documents(files, schema.RAW_DOCUMENT, strict=False))
+    listing = build.materialize(idn.deduplicate_matches(raw.withColumn("info", F.from_json("info", schema.INFO))))
+    kept = raw.join(listing.where("kept").select("path", "doc_no"), ["path", "doc_no"], "left_semi")
+    build.write_table(kept.select("path", "doc_no", "id", "meta", "info", "innings"), build.namespace_root(spark, out), "distinct_matches")
+    return listing
+
+
+def requests_before_correction(spark: SparkSession, root: str) -> DataFrame:
+    """Which version of the match file each page request saw, and whether the score has been corrected since."""
+    a = Archive(spark, root)
+    resolved = rq.resolve_requests(a.requests, mat.find_match(a.staged)).where("found").select("request_id", "requested_at", "id")
+    resolved = build.materialize(resolved.join(a.shared, "id", "left_anti"))
+    return rq.requests_before_correction(resolved, rq.file_versions(a.stage, resolved.select("id").distinct()))
+
+
+def batting_positions_by_person(spark: SparkSession, root: str) -> DataFrame:
+    """Career batting of each person by the position in which they came in."""
+    a = Archive(spark, root)
+    order = bat.batter_order(a.deliveries).select(*(F.col(c).alias(f"_{c}") for c in ("id", "team", "batter")), "batter_order")
+    batting = bat.batting_score(a.deliveries).join(order, F.expr("id = _id AND team <=> _team AND batter = _batter"))
+    return ppl.batting_positions(batting, a.players, a.people, a.shared)
+
+
+def batter_bowler_matchups(spark: SparkSession, root: str) -> DataFrame:
+    """Career record of every batter against every bowler they faced."""
+    a = Archive(spark, root)
+    return ppl.matchups(a.deliveries, a.players, a.people, a.shared)

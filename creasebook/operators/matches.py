@@ -71,7 +71,8 @@ def innings_order(teams: DataFrame, toss: DataFrame, deliveries: DataFrame, shar
     """
     first_seen = deliveries.groupBy("id", "team").agg(F.min("innings_no").alias("innings_no"))
     t = toss.select("id", "winner", "decision")
-    joined = teams.join(shared, "id", "left_anti").join(t, "id", "left").join(first_seen, ["id", "team"], "left")
+    first_seen = first_seen.toDF("_id", "_team", "innings_no")
+    joined = teams.join(shared, "id", "left_anti").join(t, "id", "left").join(first_seen, F.expr("id = _id AND team <=> _team"), "left")
     order = F.when(
         F.col("winner").isNotNull() & F.col("decision").isNotNull(),
         F.when((F.col("team") == F.col("winner")) == (F.col("decision") == "bat"), 1).otherwise(2),
@@ -137,6 +138,17 @@ def find_match(staged: DataFrame) -> DataFrame:
     return sel.groupBy("year", "name", "team1", "team2").agg(F.min("id").alias("id"))
 
 
+def find_fixture(staged: DataFrame) -> DataFrame:
+    """The lowest id for each year, event and fixture, over all fixtures that an event offers.
+
+    Fixtures are looked up by id, so where documents share one, each event offers the fixtures of all of them.
+    """
+    sel = selectable_matches(staged)
+    events = sel.select("id", "year", "name").dropna().distinct()
+    fixtures = sel.select("id", "team1", "team2").dropna().distinct()
+    return events.join(fixtures, "id").groupBy("year", "name", "team1", "team2").agg(F.min("id").alias("id"))
+
+
 BATTING_ROW = ["batter_order", "batter", "status", "runs", "balls", "fours", "sixes", "sr"]
 BOWLING_ROW = ["bowler_order", "bowler", "overs", "runs", "wd", "nb", "w"]
 

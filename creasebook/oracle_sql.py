@@ -217,6 +217,9 @@ WHERE year IS NOT NULL AND name IS NOT NULL AND team1 IS NOT NULL AND team2 IS N
 GROUP BY year, name, team1, team2
 """
 
+FIND_FIXTURE = FIND_MATCH.replace("SELECT year, name, team1, team2, min(id) AS id FROM sel", """SELECT year, name, team1, team2, min(id) AS id
+FROM (SELECT id, year, name FROM sel) JOIN (SELECT id, team1, team2 FROM sel) USING (id)""")
+
 RESOLVE_SCORECARD_REQUESTS = FIND_MATCH.replace("SELECT year, name, team1, team2, min(id) AS id FROM sel", """,
 fm AS (SELECT year, name, team1, team2, min(id) AS id FROM sel""", 1).replace(
     "GROUP BY year, name, team1, team2\n", """GROUP BY year, name, team1, team2),
@@ -797,7 +800,7 @@ BY_QUERY: dict[str, str] = {
     "toss_line": TOSS_LINE,
     "squads": SQUADS,
     "event_years": EVENT_YEARS,
-    "find_match": FIND_MATCH,
+    "find_match": FIND_FIXTURE,
     "resolve_scorecard_requests": RESOLVE_SCORECARD_REQUESTS,
     "dismissal_kind_counts": DISMISSAL_KIND_COUNTS,
     "delivery_integrity_violations": DELIVERY_INTEGRITY_VIOLATIONS,

@@ -305,7 +305,7 @@ def team_options(spark: SparkSession, root: str, name: str | None = None, year:
 
 def find_match(spark: SparkSession, root: str) -> DataFrame:
     """The match the dashboard opens for every selectable (year, event, pair)."""
-    return mat.find_match(Archive(spark, root).staged)
+    return mat.find_fixture(Archive(spark, root).staged)
 
 
 # ---- the stage and its arrivals -------------------------------------------

@@ -1,10 +1,7 @@
-"""A folder of JSON match files, read directly with Spark's JSON reader.
+"""A folder of JSON match files, one per match (or an array of matches), in sub-folders if need be.
 
-This is the file-stage form of the archive: one file per match (or an array
-of matches), in sub-folders if need be. ``multiLine`` lets a file hold one
-pretty-printed document or a top-level array, which the reader unwraps into
-one row per element. ``FAILFAST`` makes an unreadable file fail the read
-instead of becoming a row of NULLs.
+Files are read whole and pass the same strict check as the arrival log, so anything but one JSON document or an
+array of documents fails the read instead of becoming NULLs or no rows.
 """
 
 from __future__ import annotations
@@ -13,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasebook import schema
+from creasebook.sources.stage import documents
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
@@ -40,14 +38,18 @@ def read_matches(spark: SparkSession, folder: str) -> DataFrame:
     as JSON text. ``file_path`` is relative to ``folder``.
     """
     root = qualified(spark, folder)
-    docs = (
-        spark.read.schema(schema.RAW_DOCUMENT)
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", True)
-        .json(folder)
-    )
-    return docs.select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"), "meta", "info", "innings")
+    path = relative_path(F.col("file"), root).alias("path")
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    # Listings write local paths with three slashes, scans with one.
+    names = [(f.replace("file:///", "file:/", 1),) for f in files.inputFiles()]
+    listed = spark.createDataFrame(names, "file string").select(path)
+    # Readers pass over files of no length; the binary reader tells which files are left without reading them.
+    filled = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    filled = filled.select(F.col("_metadata.file_path").alias("file")).select(path)
+    empty = listed.join(filled, "path", "left_anti").select("path", F.lit("").alias("body"))
+    files = files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body")).select(path, "body").unionByName(empty)
+    docs = documents(files, schema.RAW_DOCUMENT)
+    return docs.select(F.col("path").alias("file_path"), "meta", "info", "innings")
 
 
 def infer_schema(spark: SparkSession, folder: str) -> DataFrame:

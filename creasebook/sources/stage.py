@@ -55,12 +55,13 @@ def is_json(body: Column) -> Column:
     """True when the body is one JSON value with nothing after it.
 
     The body stands as the only element of an array with a key after it, so text
-    that closes the array itself, adds an element or leaves something open shows.
+    that adds an element or leaves something open shows. That key holds a checksum
+    of the body, so text that closes the array itself can't supply it.
     """
     probe = F.from_json(
-        F.concat(F.lit('{"d":['), body, F.lit('],"end":0}')), f"d array<string>, end int, {_CORRUPT} string", _PARSE_OPTIONS
+        F.concat(F.lit('{"d":['), body, F.lit('],"end":"'), F.md5(body), F.lit('"}')), f"d array<string>, end string, {_CORRUPT} string", _PARSE_OPTIONS
     )
-    return F.coalesce(probe[_CORRUPT].isNull() & (F.size(probe["d"]) == 1) & (probe["end"] == 0), F.lit(False))
+    return F.coalesce(probe[_CORRUPT].isNull() & (F.size(probe["d"]) == 1) & (probe["end"] == F.md5(body)), F.lit(False))
 
 
 def _is_document_list(body: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from creasebook import queries as q
+from creasebook.sources.files import read_matches
 from tests.conftest import rows, write_stage
 
 
@@ -151,3 +152,25 @@ def test_innings_without_deliveries_count_as_missing(spark):
     body = [{"innings": [{"team": "A", "overs": [{"deliveries": [ball]}, {}]}, {"team": "B", "overs": []}]}, {"meta": {}}]
     found = spark.createDataFrame([(json.dumps(body),)], "body string").select(innings_totals_in_body("body")).first()[0]
     assert [(i["team"], i["runs"], i["wickets"]) for i in found] == [("A", 4, 0)]
+
+
+@pytest.mark.parametrize("body", ["", '{"meta": {}} junk', '{"meta": {}},{"meta": {}}', "{'meta': {}}", '{"a":1}],"end":0} junk', "[1]"])
+def test_folder_with_a_bad_file_fails(spark, tmp_path, body):
+    # Made-up files, one of them damaged.
+    (tmp_path / "good.json").write_text('[{"meta": {}}, {}]')
+    assert read_matches(spark, str(tmp_path)).count() == 2
+    (tmp_path / "bad.json").write_text(body)
+    with pytest.raises(Exception, match="unreadable match file: bad.json"):
+        read_matches(spark, str(tmp_path)).collect()
+
+
+def test_fixtures_of_a_shared_id(spark, tmp_path):
+    # Two made-up matches in one file share its id; a team without a name bats in a third.
+    def match(event, *teams):
+        return {"meta": {"created": "2020-01-01"}, "info": {"event": {"name": event}, "teams": teams}}
+
+    unnamed = {"innings": [{"overs": [{"over": 0, "deliveries": [{"batter": "a"}]}]}]}
+    folder = write_stage(spark, str(tmp_path), [("1.json", "2020-01-01", [match("X", "A", "B"), match("Y", "C", "D")]), ("2.json", "2020-01-01", unnamed)])
+    found = {(r["name"], r["team1"]) for r in q.find_match(spark, folder).collect()}
+    assert found == {("X", "A"), ("X", "C"), ("Y", "A"), ("Y", "C")}
+    assert [tuple(r) for r in q.innings_order(spark, folder).collect()] == [("2", None, 1)]

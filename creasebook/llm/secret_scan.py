@@ -5,15 +5,20 @@ base64 and gzip or zlib data, one in the other, until no layer gives new text. L
 the same place are skipped, so encodings that lead back to themselves end. What is found in a layer is
 reported at the place in the original text that it was decoded from. Encoded data that a text repeats
 is unwrapped once and reported at each of its places.
+
+Layers need not be clean: base64 may follow other characters of its alphabet, as in a path, bytes may be
+no valid text, and compressed data may be cut short. Whatever can be decoded is scanned. Compressed data is
+read in overlapping windows, so that a small text that unpacks to a very large one is scanned to its end.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,8 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
-#: A decoded layer may hold so many bytes. A compressed one that holds more is itself reported, as kind `packed`.
-LARGEST_LAYER = 64 << 20
+#: Unpacked bytes scanned at once, and how many of them the next window repeats. A secret or an encoded layer
+#: within unpacked data is whole in one window if it is no longer than that.
+WINDOW = 16 << 20
+OVERLAP = 4 << 20
+#: Compressed bytes unpacked at once. Of broken data, what the last of them hold is lost.
+STEP = 256
 
 _ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
@@ -31,7 +40,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 #: Escaped escapes, such as %2541, are taken together.
 _URL_ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+#: In forms, a plus stands for a space.
+_FORM_ESCAPES = re.compile(r"(?:\+|%(?:25)*[0-9A-Fa-f]{2})+")
 _UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+#: How gzip and zlib data begin.
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 #: The shortest secret, `token=` with 8 characters, has 14, which are 19 in base64.
 SHORTEST = 19
 _BASE64 = re.compile(rf"([A-Za-z0-9+/_-]{{{SHORTEST},}})={{0,2}}")
@@ -75,23 +88,31 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, *m.span()
 
 
-def _url(escapes: str) -> str | None:
-    try:
-        return bytes.fromhex(re.sub(r"%(?:25)*(?=[0-9A-Fa-f]{2})", "", escapes)).decode()
-    except UnicodeDecodeError:
-        return None
+def _url(escapes: str) -> str:
+    return bytes.fromhex(re.sub(r"%(?:25)*(?=[0-9A-Fa-f]{2})", "", escapes)).decode(errors="replace")
+
+
+def _form(escapes: str) -> str:
+    return _url(escapes.replace("+", "%20"))
 
 
-def _unicode(escapes: str) -> str | None:
+def _unicode(escapes: str) -> str:
     units = re.findall(r"[ux]([0-9A-Fa-f]+)", escapes)
-    try:
-        return b"".join(int(x, 16).to_bytes(2, "big") for x in units).decode("utf-16-be")
-    except UnicodeDecodeError:
-        return None
+    return b"".join(int(x, 16).to_bytes(2, "big") for x in units).decode("utf-16-be", "replace")
 
 
-def _unescaped(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
-    """The layer with all escapes that `pattern` finds decoded, or None if there are none."""
+def _escapes(text: str) -> Iterator[tuple[re.Pattern, Callable[[str], str]]]:
+    """The kinds of escapes in a text: what finds them, and what decodes them."""
+    if "%" in text and _URL_ESCAPES.search(text):
+        yield _URL_ESCAPES, _url
+        if "+" in text:
+            yield _FORM_ESCAPES, _form
+    if "\\" in text and _UNICODE_ESCAPES.search(text):
+        yield _UNICODE_ESCAPES, _unicode
+
+
+def _unescaped(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str]) -> Layer:
+    """The layer with all escapes that `pattern` finds decoded."""
     parts, at, source, length, done = [], [], [], 0, 0
 
     def copy(start: int, end: int) -> None:
@@ -107,40 +128,47 @@ def _unescaped(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
             start = to
 
     for m in pattern.finditer(layer.text):
-        if plain := decode(m.group()):
-            copy(done, m.start())
-            at.append(length)
-            source.append((*layer.origin(*m.span()), False))
-            parts.append(plain)
-            length += len(plain)
-            done = m.end()
-    if not done:
-        return None
+        plain = decode(m.group())
+        copy(done, m.start())
+        at.append(length)
+        source.append((*layer.origin(*m.span()), False))
+        parts.append(plain)
+        length += len(plain)
+        done = m.end()
     copy(done, len(layer.text))
     return Layer("".join(parts), at, source, layer.depth + 1)
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """Decompressed gzip or zlib data, other and broken data as it is, None if it is too large."""
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0:
-        stream = zlib.decompressobj(47)
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """What the compressed data in `data` hold, in parts: all members, and broken ones up to the break."""
+    at = 0
+    while begin := _COMPRESSED.search(data, at):
+        if begin.start() > at:
+            yield b"\n"
+        at, stream = begin.start(), zlib.decompressobj(47)
         try:
-            plain = stream.decompress(data, LARGEST_LAYER)
+            while at < len(data) and not stream.eof:
+                packed = data[at : at + STEP]
+                at += len(packed)
+                while packed and not stream.eof:
+                    yield stream.decompress(packed, OVERLAP)
+                    packed = stream.unconsumed_tail
+            yield stream.flush()
+            at -= len(stream.unused_data)
         except zlib.error:
-            return data
-        if stream.unconsumed_tail:
-            return None
-        if not stream.eof or plain == data:
-            return data
-        data = plain
-    return data
+            at = begin.start() + 1
 
 
-def _rewritten(layer: Layer) -> Iterator[Layer]:
-    """The layer with its URL escapes decoded, and with its Unicode escapes decoded."""
-    for sign, pattern, decode in (("%", _URL_ESCAPES, _url), ("\\", _UNICODE_ESCAPES, _unicode)):
-        if sign in layer.text and (new := _unescaped(layer, pattern, decode)):
-            yield new
+def _windows(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """Join parts to windows, each of which begins with the end of the one before."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part)
+        if size >= WINDOW:
+            yield (window := b"".join(waiting))
+            waiting, size = [window[-OVERLAP:]], OVERLAP
+    yield b"".join(waiting)
 
 
 def _wrapped(text: str) -> Iterator[tuple[str, int, int]]:
@@ -175,42 +203,43 @@ def _chunks(text: str) -> Iterator[tuple[str, int, int]]:
         yield from _wrapped(text)
 
 
-def _payload(chunk: str) -> str | None:
-    """The text in a base64 chunk, empty if it holds none, or None if it is too large to unpack."""
+def _payloads(chunk: str) -> Iterator[bytes]:
+    """What a base64 chunk may hold. Up to three characters before it may belong to no group of four."""
     chunk = chunk.replace("-", "+").replace("_", "/")
-    chunk = chunk[: len(chunk) - (len(chunk) % 4 == 1)]
-    if (data := _unpacked(base64.b64decode(chunk + "=" * (-len(chunk) % 4)))) is None:
-        return None
-    try:
-        return data.decode()
-    except UnicodeDecodeError:
-        return ""
+    for shift in range(4):
+        part = chunk[shift : len(chunk) - ((len(chunk) - shift) % 4 == 1)]
+        yield base64.b64decode(part + "=" * (-len(part) % 4))
 
 
 def _hidden(chunk: str) -> dict[str, int]:
     """The kinds of secrets in all layers of a base64 chunk, each with the number of layers around it."""
     found: dict[str, int] = {}
-    work, seen = [], set()
-
-    def add(text: str | None, depth: int) -> None:
-        if text is None:
-            found.setdefault("packed", depth)
-        elif text and text not in seen:
-            seen.add(text)
-            work.append(Layer(text, [0], [(0, 0, False)], depth))
-            for kind, _, _ in _matches(text):
-                found.setdefault(kind, depth)
-
-    add(_payload(chunk), 1)
+    work, seen = [(_payloads(chunk), 1)], set()
     while work:
-        layer = work.pop()
-        for new in _rewritten(layer):
-            add(new.text, new.depth)
-        for inner, _, _ in _chunks(layer.text):
-            add(_payload(inner), layer.depth + 1)
+        layers, depth = work[-1]
+        if (data := next(layers, None)) is None:
+            work.pop()
+            continue
+        if (digest := hashlib.blake2b(data, digest_size=16).digest()) in seen:
+            continue
+        seen.add(digest)
+        text = data.decode(errors="replace")
+        for kind, _, _ in _matches(text):
+            found[kind] = min(depth, found.get(kind, depth))
+        work.append((_inner_layers(text), depth + 1))
+        if _COMPRESSED.search(data):
+            work.append((_windows(_unpacked(data)), depth))
     return found
 
 
+def _inner_layers(text: str) -> Iterator[bytes]:
+    """Everything that is encoded in a text, decoded once."""
+    for pattern, decode in _escapes(text):
+        yield pattern.sub(lambda m, decode=decode: decode(m.group()), text).encode()
+    for chunk, _, _ in _chunks(text):
+        yield from _payloads(chunk)
+
+
 def find_secrets(text: str) -> list[Span]:
     """All secrets of a text by start, then kind. Those of the text itself have depth 0 and always stay."""
     spans: dict[tuple[str, int, int], Span] = {}
@@ -226,12 +255,12 @@ def find_secrets(text: str) -> list[Span]:
         for kind, start, end, depth in found:
             place = (kind, *layer.origin(start, end))
             spans.setdefault(place, Span(*place, depth))
-        for new in _rewritten(layer):
+        for pattern, decode in _escapes(layer.text):
+            new = _unescaped(layer, pattern, decode)
             if new.text not in seen:
                 seen.add(new.text)
                 work.append(new)
-    order = {kind: k for k, kind in enumerate(KINDS)}
-    return sorted(spans.values(), key=lambda s: (s.start, order.get(s.kind, len(order)), s.end, s.depth))
+    return sorted(spans.values(), key=lambda s: (s.start, KINDS.index(s.kind), s.end, s.depth))
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:

@@ -177,6 +177,37 @@ def test_secrets_in_wrapped_base64(newline, before, after):
             assert ("assign", len(before), len(before + lines), 1) in found
 
 
+def test_secrets_in_unclean_layers():
+    secret = b"password=hunter2secret"  # made up, as are all texts around it
+    encode = lambda data: base64.b64encode(data).decode()
+    for before in ("http://h.org/abc/", "key_", "x-", "a/", ""):
+        for data in (secret, b"\xff" + secret, secret + b"\xfe!", gzip.compress(secret), zlib.compress(secret), gzip.compress(b"\xff" + secret)):
+            found = secret_scan.find_secrets(f"{before}{encode(data)} end")
+            assert {s.kind for s in found} == {"assign"}, (before, data)
+    filler = random.Random(1).randbytes(2000)
+    members = gzip.compress(b"first") + gzip.compress(secret)
+    across = gzip.compress(secret[:12]) + gzip.compress(secret[12:])
+    cut = gzip.compress(secret + b" " + filler)[:-900]
+    broken = cut[:1200] + b"\0" * 50 + cut[1250:]
+    for data in (members, across, cut, broken, gzip.compress(gzip.compress(members))):
+        assert [s[:3] for s in secret_scan.find_secrets(encode(data))] == [("assign", 0, len(encode(data)))]
+    assert [s.start for s in secret_scan.find_secrets("%FF%70assword%3Dhunter2secret")] == [0]
+    assert [s[:2] for s in secret_scan.find_secrets("note=my+secret+%3D+hunter2xyz")] == [("assign", 8)]
+
+
+def test_secret_behind_much_compressed_text():
+    packed = gzip.compress(b" " * (100 << 20) + b"password=hunter2secret", 1)  # made up
+    text = base64.b64encode(packed).decode()
+    assert secret_scan.find_secrets(text) == [("assign", 0, len(text), 1)]
+
+
+def test_layers_that_lead_back_to_themselves_end():
+    text = "secret=hunter2xyz"  # made up
+    for _ in range(1500):
+        text = zlib.compress(text if isinstance(text, bytes) else text.encode(), 0)
+    assert [s.kind for s in secret_scan.find_secrets(base64.b64encode(text).decode())] == ["assign"]
+
+
 def test_secrets_of_odd_rows(docs, empty):
     assert [len(r["found"]) for r in secret_scan.scan_secrets(docs).collect()] == [0] * 11
     assert secret_scan.redact_secrets(docs).exceptAll(docs).count() == 0

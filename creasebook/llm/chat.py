@@ -4,8 +4,8 @@ For each participant the dialogue is written with that speaker as the assistant
 users. The mask says which characters to learn: the speaker's own turns.
 
 A long conversation is written in sections of SECTION turns, so that its length is never one task's
-burden. Each section is rendered for everyone who speaks in the conversation, and begins with the system
-turn that opens it.
+burden. Each section is rendered for everyone who speaks in the conversation. The sections of a speaker,
+one after another, are the whole dialogue from that view, and masks count characters over all of it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from creasebook.llm.shared import kept
 
 SECTION = 64
+#: Sections whose lengths are added up together; the sums of such blocks are then added up.
+BLOCK = 1024
 SYSTEM = "system"
 
 
@@ -36,10 +38,10 @@ def _message(turn: Column, speaker: Column) -> Column:
     )
 
 
-def _masks(messages: Column) -> Column:
-    """Where the contents to learn are in the rendered text, in characters, `end` exclusive."""
-    none = F.array().cast("array<struct<start: int, end: int>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+def _masks(messages: Column, begin: Column) -> Column:
+    """Where the contents to learn are, in characters, `end` exclusive, if the first message starts at `begin`."""
+    none = F.array().cast("array<struct<start: long, end: long>>")
+    start = F.struct(begin.alias("at"), none.alias("spans"))
 
     def step(state: Column, message: Column) -> Column:
         begin = state["at"] + F.length(message["opening"])
@@ -72,39 +74,70 @@ def _numbered(turns: DataFrame) -> DataFrame:
     return places.select("conv_id", "turn", F.when(F.isnotnull("turn"), F.col("before") + F.col("rank") - 1).alias("number"))
 
 
+def _begins(turns: DataFrame, numbers: DataFrame, speakers: DataFrame) -> DataFrame:
+    """Where the sections of long conversations begin in the text of each speaker: conv_id, number, begins.
+
+    A turn is as long for all who listen, so lengths are summed once for all, with what each speaker's own turns differ.
+    """
+    long = numbers.where(F.col("number") == SECTION).select("conv_id", F.lit(True).alias("long"))
+    numbers = _joined(numbers, long, "conv_id").where("long AND number IS NOT NULL")
+    said = _joined(turns, numbers, "conv_id", "turn").where("long")
+
+    def length(speaker: Column) -> Column:
+        message = _message(F.struct("role", "text"), speaker)
+        return F.length(message["opening"]) + F.length(message["content"]) + 1
+
+    heard, own = length(F.lit(None).cast("string")), length(F.col("role"))
+    section = F.floor(F.col("number") / SECTION).alias("section")
+    said = said.select("conv_id", section, "turn", "role", F.xxhash64("text"), heard.alias("heard"), (own - heard).alias("change"))
+    said = said.distinct().groupBy("conv_id", "section", "role").agg(F.sum("heard").alias("heard"), F.sum("change").alias("change"))
+    changes = F.map_from_entries(F.collect_list(F.struct("role", "change"))).alias("changes")
+    sizes = said.groupBy("conv_id", "section").agg(F.sum("heard").alias("heard"), changes)
+    sizes = _joined(sizes, speakers, "conv_id").withColumn("speaker", F.explode("speakers"))
+    size = F.col("heard") + F.coalesce(F.col("changes")[F.col("speaker")], F.lit(0))
+    sizes = kept(sizes.select("conv_id", "speaker", "section", F.floor(F.col("section") / BLOCK).alias("block"), size.alias("size")))
+
+    def before(*keys: str, order: str) -> Column:
+        window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("size").over(window), F.lit(0))
+
+    blocks = sizes.groupBy("conv_id", "speaker", "block").agg(F.sum("size").alias("size"))
+    blocks = blocks.select("conv_id", "speaker", "block", before("conv_id", "speaker", order="block").alias("earlier"))
+    sizes = sizes.withColumn("before", before("conv_id", "speaker", "block", order="section"))
+    begin = (F.col("earlier") + F.col("before")).alias("begin")
+    begins = _joined(sizes, blocks, "conv_id", "speaker", "block").select("conv_id", "section", "speaker", begin)
+    begins = begins.groupBy("conv_id", (F.col("section") * SECTION).alias("number"))
+    return begins.agg(F.map_from_entries(F.collect_list(F.struct("speaker", "begin"))).alias("begins"))
+
+
 def render_perspectives(conversations: DataFrame) -> DataFrame:
-    """Render conversations (conv_id, turn, role, text): conv_id, section, speaker, text, learn.
+    """Render conversations (conv_id, turn, role, text): conv_id, section, speaker, begin, text, learn.
 
     Returns one row for each section of a conversation and each role that speaks anywhere in it, but for
-    `system`, whose turns all see as such. Sections after the first repeat the system turn that opens the
-    conversation. Rows that repeat count once. Turns with one number follow each other by role, then text.
-    A null role is the participant `unknown`, and a null text an empty turn. Rows without a turn number have
-    no place in the dialogue: each stands in a section of its own, whose number is null. A null conv_id is
-    one more conversation. Other columns are ignored.
+    `system`, whose turns all see as such. `begin` is the place of the section in the speaker's whole text, to
+    which the places in `learn` refer, too. Rows that repeat count once. Turns with one number follow each other
+    by role, then text. A null role is the participant `unknown`, and a null text an empty turn. Rows without a
+    turn number have no place in the dialogue: each stands in a section of its own, whose number is null and
+    which begins at 0. A null conv_id is one more conversation. Other columns are ignored.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role")
     turns = conversations.select("conv_id", F.col("turn").cast("long"), role, F.col("text").cast("string"))
     numbers = kept(_numbered(turns))
     speakers = turns.where(F.col("role") != SYSTEM).groupBy("conv_id").agg(F.collect_set("role").alias("speakers"))
-    begins = numbers.where(f"number IS NULL OR number % {SECTION} = 0")
-    long = begins.where(f"number = {SECTION}").select("conv_id", F.lit(True).alias("long"))
-    first = _joined(numbers.where("number = 0"), long, "conv_id").where("long").select("conv_id", "turn", "long")
-    openings = _joined(turns.where(F.col("role") == SYSTEM), first, "conv_id", "turn").where("long")
-    openings = openings.groupBy("conv_id").agg(F.collect_set(F.struct("turn", "role", "text")).alias("opening"))
-    begins = _joined(_joined(begins, speakers, "conv_id"), openings, "conv_id")
-    begins = begins.select("conv_id", "turn", "speakers", F.when(F.col("number") > 0, F.col("opening")).alias("opening"))
-    turns = _joined(turns, _joined(numbers, begins, "conv_id", "turn"), "conv_id", "turn")
+    firsts = _joined(numbers.where(f"number IS NULL OR number % {SECTION} = 0"), speakers, "conv_id")
+    firsts = _joined(firsts, _begins(turns, numbers, speakers), "conv_id", "number").drop("number")
+    turns = _joined(turns, _joined(numbers, firsts, "conv_id", "turn"), "conv_id", "turn")
     section = F.floor(F.col("number") / SECTION).alias("section")
     apart = F.when(F.isnull("turn"), F.xxhash64("role", "text")).alias("apart")
     sections = turns.groupBy("conv_id", section, apart).agg(
         F.array_distinct(F.sort_array(F.collect_list(F.struct("turn", "role", "text")))).alias("turns"),
         F.first("speakers", ignorenulls=True).alias("speakers"),
-        F.first("opening", ignorenulls=True).alias("opening"),
+        F.first("begins", ignorenulls=True).alias("begins"),
     )
-    whole = F.when(F.isnull("opening"), F.col("turns")).otherwise(F.concat(F.sort_array("opening"), "turns"))
-    views = sections.select("conv_id", "section", whole.alias("turns"), F.explode("speakers").alias("speaker"))
-    views = views.withColumn("messages", F.transform("turns", lambda t: _message(t, F.col("speaker"))))
+    views = sections.withColumn("speaker", F.explode("speakers"))
+    begin = F.coalesce(F.col("begins")[F.col("speaker")], F.lit(0).cast("long")).alias("begin")
+    messages = F.transform("turns", lambda t: _message(t, F.col("speaker"))).alias("messages")
+    views = views.select("conv_id", "section", "speaker", begin, messages)
     text = F.transform("messages", lambda m: F.concat(m["opening"], m["content"], F.lit("\n")))
-    return views.select(
-        "conv_id", "section", "speaker", F.array_join(text, "").alias("text"), _masks(F.col("messages")).alias("learn")
-    )
+    learn = _masks(F.col("messages"), F.col("begin")).alias("learn")
+    return views.select("conv_id", "section", "speaker", "begin", F.array_join(text, "").alias("text"), learn)

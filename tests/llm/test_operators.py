@@ -277,17 +277,22 @@ def test_chat_from_each_view(spark):
 
 
 @pytest.mark.parametrize("conv_id", [1, None])
-def test_long_chat_is_whole_from_each_view(spark, conv_id):
-    said = [("system", "be kind"), ("cat", "hello"), *((("ann", "bob")[k % 2], f"turn {k}") for k in range(148))]  # made up
-    turns = spark.createDataFrame([(conv_id, 100 * k, *x) for k, x in enumerate(said)], "conv_id long, turn long, role string, text string")
-    views = {(r["speaker"], r["section"]): r for r in chat.render_perspectives(turns.repartition(5)).collect()}
-    assert sorted(views) == [(who, k) for who in ("ann", "bob", "cat") for k in range(3)]
-    for (who, k), view in views.items():
-        own = said[64 * k : 64 * k + 64]
-        assert re.findall(r"\n(.*)<\|im_end\|>", view["text"]) == [text for _, text in ([said[0]] if k else []) + own]
-        assert view["text"].startswith("<|im_start|>system\nbe kind")
-        learnt = [view["text"][s["start"] : s["end"]] for s in view["learn"]]
-        assert learnt == [f"{text}<|im_end|>" for role, text in own if role == who]
+@pytest.mark.parametrize("block", [chat.BLOCK, 2])
+def test_sections_of_a_long_chat_are_the_whole_dialogue(spark, monkeypatch, conv_id, block):
+    monkeypatch.setattr(chat, "BLOCK", block)
+    said = [("system", "be kind"), ("cat", "hello"), *((("ann", "bob")[k % 3 % 2], f"turn {k} \u2603") for k in range(318))]  # made up
+    rows = [(conv_id, 100 * k, *x) for k, x in enumerate(said)]
+    turns = spark.createDataFrame([*rows, rows[70], (2, 1, "ann", "short")], "conv_id long, turn long, role string, text string")
+    found = chat.render_perspectives(turns.repartition(5)).where("conv_id IS NULL OR conv_id = 1").collect()
+    assert sorted((r["speaker"], r["section"]) for r in found) == [(who, k) for who in ("ann", "bob", "cat") for k in range(5)]
+    for who in ("ann", "bob", "cat"):
+        sections = sorted((r for r in found if r["speaker"] == who), key=lambda r: r["section"])
+        names = {who: "assistant", "system": "system"}
+        whole = "".join(f"<|im_start|>{names.get(role, f'user name={role}')}\n{text}<|im_end|>\n" for role, text in said)
+        assert "".join(r["text"] for r in sections) == whole
+        assert all(whole.startswith(r["text"], r["begin"]) for r in sections)
+        learnt = [whole[s["start"] : s["end"]] for r in sections for s in r["learn"]]
+        assert learnt == [f"{text}<|im_end|>" for role, text in said if role == who]
 
 
 def test_urls(spark, monkeypatch):

@@ -3,153 +3,61 @@
 A word after another scores the share of the former word's uses that the latter follows. If no other
 document has the pair, it scores BACKOFF times the word's share of all words.
 
-The counts would fit no machine, so they are kept in buckets by the hash of what is counted. Documents
-are dealt to groups. Each task adds up the words and pairs of the documents it reads, by group, and
-sends them to their buckets; a bucket adds up all of its counts and sends each group those that it
-asked about. Counts travel as arrays, a row for each bucket and group. What occurs once in the whole
-corpus is not sent back, as no other document has it.
+Words and pairs are counted in each document, and summed over all of them. Pairs that one document alone has
+are dropped, which leaves its words to back off. The counts are joined to the words and pairs of the documents,
+and what these score is summed by document. So that no join waits for another, every word first scores as if it
+backed off, and a pair that is known adds the difference.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creasebook.llm.words import PUNCTUATION, Texts, Words, mix, pieces, words
+from creasebook.llm.shared import kept
+from creasebook.llm.words import PUNCTUATION, mix, pieces, words
 
 BACKOFF = 0.4
+WORD = r"[^\x00-/:-@\[-`{-\x7f]+"
 
-_COUNTS = "bucket int, group int, keys binary, counts binary"
+_GRAMS = "id long, mark int, before long, word long, n int, n_before int, n_word int"
 
 
-_LOW = np.uint64((1 << 48) - 1)
-
-
-def _keys(found: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word, and each word with the one before it; the first of a text has a pair with the start.
-
-    A key is the number of its bucket and 48 bits more, which are all that travels. The last bit tells words
-    from pairs.
-    """
-    before = np.concatenate([np.zeros(1, np.uint64), found.hashes])[: len(found.hashes)]
-    before[found.bounds[:-1][found.bounds[:-1] < len(before)]] = 0
-    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + found.hashes)
-
-    def placed(hashes: np.ndarray) -> np.ndarray:
-        bucket = (hashes >> np.uint64(48)) * np.uint64(buckets) >> np.uint64(16)
-        return bucket << np.uint64(48) | hashes & _LOW
-
-    return placed(found.hashes) & ~np.uint64(1), placed(pair) | np.uint64(1)
-
-
-def _added(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and their summed counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    if counts is None:
-        return keys[first], np.diff(np.append(first, len(keys)))
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
-
-
-def _row(bucket: int, group: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-    low = np.ascontiguousarray(keys, "<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-    return {"bucket": bucket, "group": group, "keys": low.tobytes(), "counts": counts.astype(np.float32).tobytes()}
-
-
-def _asked(buckets: int):
-    """Count the words and pairs of documents (group, text), by group and bucket."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("bucket", pa.int32()), ("group", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-        for batch in batches:
-            batch = batch.take(pc.sort_indices(batch.column(0)))
-            groups, waiting = batch.column(0).to_numpy(), {}
-            for texts in pieces(batch.column(1)):
-                found = words(texts, PUNCTUATION)
-                single, pair = _keys(found, buckets)
-                owners = groups[texts.first : texts.first + len(texts.offsets) - 1]
-                for group in np.unique(owners).tolist():
-                    a, b = found.bounds[np.searchsorted(owners, [group, group + 1])]
-                    waiting.setdefault(group, []).extend([single[a:b], pair[a:b]])
-            rows = []
-            for group, keys in waiting.items():
-                keys, counts = _added(np.concatenate(keys))
-                edges = [*np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) << np.uint64(48)).tolist(), len(keys)]
-                rows += [_row(k, group, keys[a:b], counts[a:b]) for k, (a, b) in enumerate(pairwise(edges))]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return run
-
-
-def _read(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    parts = table["keys"].to_pylist()
-    low = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, 6)
-    keys = np.zeros((len(low), 8), np.uint8)
-    keys[:, :6] = low
-    keys = keys.view("<u8").ravel()
-    buckets = table["bucket"].to_numpy().astype(np.uint64) << np.uint64(48)
-    keys |= np.repeat(buckets, [len(x) // 6 for x in parts])
-    return keys, np.frombuffer(b"".join(table["counts"].to_pylist()), np.float32).astype(np.float64)
-
-
-def _answered(table: pa.Table) -> pa.Table:
-    """Add up one bucket, and answer each group that asked. The key of 48 zero bits has the number of words."""
-    keys, counts = _added(*_read(table))
-    total = counts[keys & np.uint64(1) == 0].sum()
-    known = counts > 1
-    keys, counts = keys[known], counts[known]
-    bucket, rows = table["bucket"][0].as_py(), []
-    groups = table["group"].to_numpy()
-    for group in np.unique(groups).tolist():
-        asked = np.unique(_read(table.filter(pa.array(groups == group)))[0])
-        at = np.searchsorted(keys, asked).clip(max=max(0, len(keys) - 1))
-        at = at[keys[at] == asked] if len(keys) else at[:0]
-        rows.append(_row(bucket, group, np.append(np.uint64(0), keys[at]), np.append(total, counts[at])))
-    return pa.Table.from_pylist(rows, table.schema)
-
-
-def _score(found: Words, keys: np.ndarray, counts: np.ndarray, total: float, buckets: int) -> np.ndarray:
-    """Mean logarithm of the score of each text's words, by the counts of all other texts."""
-
-    def others(own: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(keys, own).clip(max=max(0, len(keys) - 1))
-        every = np.where(keys[at] == own, counts[at], 0) if len(keys) else np.zeros(len(own))
-        owner = np.repeat(np.arange(len(found.bounds) - 1, dtype=np.uint64), np.diff(found.bounds))
-        distinct, inverse, here = np.unique(mix(own + mix(owner)), return_inverse=True, return_counts=True)
-        return np.maximum(every - here[inverse], 0)
-
-    single, pair = map(others, _keys(found, buckets))
-    before = np.concatenate([[0], single])[: len(single)]
-    starts = found.bounds[:-1][np.diff(found.bounds) > 0]
-    before[starts] = 0
-    rest = max(1, total)
-    seen = (pair > 0) & (before > 0)
-    score = np.where(seen, pair / np.maximum(before, 1), BACKOFF * np.maximum(single, 0.5) / rest)
-    sums = np.concatenate([[0], np.cumsum(np.log(np.minimum(score, 1)))])[found.bounds]
-    return np.diff(sums) / np.maximum(np.diff(found.bounds), 1)
-
-
-def _scored(buckets: int):
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, counts = _read(answers)
-        total = counts[keys & _LOW == 0].sum()
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        scores, sizes = [np.zeros(0)], [np.zeros(0, np.int64)]
-        for texts in pieces(docs["text"].combine_chunks()):
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words and pairs of each document (id, mark, text) with their counts in it. `before` is 0 for a single word."""
+    names = ["id", "mark", "before", "word", "n", "n_before", "n_word"]
+    for batch in batches:
+        for texts in pieces(batch.column(2)):
             found = words(texts, PUNCTUATION)
-            scores.append(_score(found, keys, counts, total, buckets))
-            sizes.append(np.diff(found.bounds))
-        return pa.table({"doc_id": docs["doc_id"], "n_words": np.concatenate(sizes), "score": np.concatenate(scores)})
-
-    return run
+            owner = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds))
+            _, first, inverse, count = np.unique(mix(found.hashes + mix(owner.astype(np.uint64))), True, True, True)
+            uses = count[inverse]
+            after = np.flatnonzero(owner[1:] == owner[:-1]) + 1
+            pairs = mix(mix(found.hashes[after - 1] + mix(owner[after].astype(np.uint64))) + found.hashes[after])
+            _, chosen, times = np.unique(pairs, return_index=True, return_counts=True)
+            at = after[chosen]
+            word = np.concatenate([first, at])
+            before = np.concatenate([np.zeros(len(first), np.uint64), found.hashes[at - 1]])
+            columns = [before.view(np.int64), found.hashes[word].view(np.int64), np.concatenate([count, times]).astype(np.int32)]
+            columns += [np.concatenate([np.zeros(len(first), np.int64), uses[at - 1]]).astype(np.int32), uses[word].astype(np.int32)]
+            order = np.argsort(owner[word], kind="stable")
+            rows = pa.array(owner[word][order] + texts.first)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *(pa.array(c[order]) for c in columns)], names)
+
+
+def _counts(grams: DataFrame) -> DataFrame:
+    """Uses of all words, and of the pairs that several documents have with those of their words."""
+    counts = grams.groupBy("before", "word").agg(F.sum("n").alias("uses"), F.count("*").alias("documents"))
+    counts = kept(counts.where("before = 0 OR documents > 1").drop("documents"))
+    single = counts.where("before = 0").select("word", "uses")
+    former = single.select(F.col("word").alias("before"), F.col("uses").alias("uses_before"))
+    latter = single.select("word", F.col("uses").alias("uses_word"))
+    pairs = counts.where("before != 0").join(former, "before").join(latter, "word")
+    return kept(pairs.unionByName(counts.where("before = 0"), allowMissingColumns=True))
 
 
 def score_fluency(docs: DataFrame) -> DataFrame:
@@ -160,12 +68,21 @@ def score_fluency(docs: DataFrame) -> DataFrame:
     each row of `docs`, repeated rows too, which know each other. Null and empty texts have no words and
     score 0; a null doc_id stays null; other columns are ignored.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
-    docs = docs.select(F.col("doc_id").cast("long"), text)
-    docs = docs.withColumn("group", F.pmod(F.hash("doc_id", "text"), F.lit(parts)))
-    asked = docs.select("group", "text").mapInArrow(_asked(parts), _COUNTS)
-    answers = asked.groupBy("bucket").applyInArrow(_answered, _COUNTS)
-    return docs.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
-        _scored(parts), "doc_id long, n_words long, score double"
-    )
+    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    docs = docs.withColumn("id", F.coalesce("doc_id", F.xxhash64("text"))).withColumn("mark", F.hash("text"))
+    grams = docs.select("id", "mark", "text").mapInArrow(_grams, _GRAMS)
+    counts = _counts(grams)
+    total = counts.where("before = 0").agg(F.sum("uses")).first()[0] or 1
+
+    def backed_off(uses: str) -> Column:
+        return F.log(BACKOFF * F.greatest(F.col(uses) - F.col("n_word"), F.lit(0.5)) / total)
+
+    known = F.log((F.col("uses") - F.col("n")) / (F.col("uses_before") - F.col("n_before")))
+    score = F.col("n") * F.when(F.col("before") == 0, backed_off("uses")).otherwise(known - backed_off("uses_word"))
+    gram = F.xxhash64("before", "word").alias("gram")
+    scored = grams.select(gram, "id", "mark", "n", "n_before", "n_word").join(counts.select(gram, "before", "uses", "uses_before", "uses_word"), "gram")
+    n_words = F.sum(F.when(F.col("before") == 0, F.col("n")))
+    means = kept(scored.groupBy("id", "mark").agg((F.sum(score) / n_words).alias("score")))
+    docs = docs.select("doc_id", "id", "mark", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    return docs.join(means, ["id", "mark"], "left").select("doc_id", "n_words", F.coalesce("score", F.lit(0.0)).alias("score"))

@@ -94,7 +94,8 @@ class Archive:
 
     @cached_property
     def info_docs(self) -> DataFrame:
-        return self._docs(INFO_DOCUMENT)
+        """Match dimensions. They are a small part of each file, so they are parsed before the newest are found."""
+        return stg.current_documents(self.stage, INFO_DOCUMENT, self.as_of)
 
     @cached_property
     def innings_docs(self) -> DataFrame:

@@ -192,7 +192,7 @@ def bowler_order(spark: SparkSession, root: str) -> DataFrame:
 
 def bowling_score_ordered(spark: SparkSession, root: str) -> DataFrame:
     """Bowling figures with bowling order."""
-    return _figures(spark, root).bowling_score_ordered
+    return _figures(spark, root, shared=False).bowling_score_ordered
 
 
 def overs_status(spark: SparkSession, root: str) -> DataFrame:
@@ -232,7 +232,7 @@ def batting_card(spark: SparkSession, root: str) -> DataFrame:
 
 def bowling_card(spark: SparkSession, root: str) -> DataFrame:
     """The bowling card rows of each innings."""
-    return _figures(spark, root).bowling_card
+    return _figures(spark, root, shared=False).bowling_card
 
 
 def batting_teams(spark: SparkSession, root: str) -> DataFrame:

@@ -119,20 +119,21 @@ def unreadable_error(path: Column, reason: Column) -> Column:
     return F.raise_error(F.concat(F.lit("unreadable match file: "), path, F.lit(" ("), reason, F.lit(")")))
 
 
-def documents(files: DataFrame, document_ddl: str, strict: bool = True) -> DataFrame:
-    """One row per document of the given files: ``path, doc_no, id, ...sections``.
-
-    ``files`` needs ``path`` and ``body``; other columns are carried along. With
-    ``strict`` an unreadable body fails the job at run time; otherwise such
-    files give no documents. The check sits in the expression that unnests the
-    parsed body, so the body is parsed once and no extra pass is needed.
-    """
+def _read_documents(files: DataFrame, document_ddl: str) -> DataFrame:
+    """`files` with ``_read``, their documents or why they are unreadable, in place of ``body``."""
     carried = [c for c in files.columns if c != "body"]
     parsed = files.select(*carried, F.col("body"), parse_documents(F.col("body"), document_ddl).alias("_parsed"))
     parsed = parsed.select(*carried, "_parsed", parsed_reason(F.col("_parsed"), F.col("body")).alias("_reason"))
-    otherwise = unreadable_error(F.col("path"), F.col("_reason")) if strict else F.array()
-    docs = F.when(F.col("_reason").isNull(), F.col("_parsed.d")).otherwise(otherwise)
-    exploded = parsed.select(*carried, F.posexplode(docs).alias("doc_no", "doc"))
+    docs = F.when(F.col("_reason").isNull(), F.col("_parsed.d")).alias("documents")
+    return parsed.select(*carried, F.struct(docs, F.col("_reason").alias("reason")).alias("_read"))
+
+
+def _unnested(files: DataFrame, strict: bool) -> DataFrame:
+    """One row per document of files read with :func:`_read_documents`."""
+    carried = [c for c in files.columns if c != "_read"]
+    otherwise = unreadable_error(F.col("path"), F.col("_read.reason")) if strict else F.array()
+    docs = F.when(F.col("_read.reason").isNull(), F.col("_read.documents")).otherwise(otherwise)
+    exploded = files.select(*carried, F.posexplode(docs).alias("doc_no", "doc"))
     return exploded.select(
         *carried,
         F.col("doc_no").cast("int").alias("doc_no"),
@@ -141,9 +142,31 @@ def documents(files: DataFrame, document_ddl: str, strict: bool = True) -> DataF
     )
 
 
+def documents(files: DataFrame, document_ddl: str, strict: bool = True) -> DataFrame:
+    """One row per document of the given files: ``path, doc_no, id, ...sections``.
+
+    ``files`` needs ``path`` and ``body``; other columns are carried along. With
+    ``strict`` an unreadable body fails the job at run time; otherwise such
+    files give no documents. The check sits in the expression that unnests the
+    parsed body, so the body is parsed once and no extra pass is needed.
+    """
+    return _unnested(_read_documents(files, document_ddl), strict)
+
+
 def current_documents(stage: DataFrame, document_ddl: str, as_of=None) -> DataFrame:
-    """Documents of the current files; fails on an unreadable current body."""
-    return documents(current_files(stage, as_of).select("path", "landed_at", "body"), document_ddl)
+    """Documents of each path's newest arrival; fails if one of these is unreadable.
+
+    Arrivals are parsed where they are scanned, so only the sections that
+    ``document_ddl`` names are shuffled to find the newest, not the file text.
+    That pays off for small sections: parsed innings take more room than their text.
+    """
+    arrivals = stage.select("path", "landed_at", "body")
+    if as_of is not None:
+        arrivals = arrivals.filter(F.col("landed_at") <= F.lit(as_of).cast("timestamp"))
+    newest = _read_documents(arrivals, document_ddl).groupBy("path").agg(
+        F.max("landed_at").alias("landed_at"), F.max_by("_read", "landed_at").alias("_read")
+    )
+    return _unnested(newest, strict=True)
 
 
 def document_values(files: DataFrame, element_type: str = "string") -> DataFrame:

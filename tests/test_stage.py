@@ -174,3 +174,17 @@ def test_fixtures_of_a_shared_id(spark, tmp_path):
     found = {(r["name"], r["team1"]) for r in q.find_match(spark, folder).collect()}
     assert found == {("X", "A"), ("X", "C"), ("Y", "A"), ("Y", "C")}
     assert [tuple(r) for r in q.innings_order(spark, folder).collect()] == [("2", None, 1)]
+
+
+def test_match_dimensions_are_found_without_shuffling_file_text(spark, scratch):
+    """A superseded unreadable arrival does no harm, and no exchange carries a body."""
+    info = {"meta": {"created": "2020-01-01"}, "info": {"teams": ["A", "B"], "toss": {"winner": "A", "decision": "bat"}}}
+    files = [("x/1.json", "2020-01-01T00:00:00", "{broken"), ("x/1.json", "2020-01-02T00:00:00", info)]
+    folder = write_stage(spark, scratch, files)
+    toss = q.match_toss(spark, folder)
+    assert toss.count() == 1
+    plan = toss._jdf.queryExecution().executedPlan().toString()
+    assert "max_by(_read" in plan and "max_by(body" not in plan
+    bad = write_stage(spark, f"{scratch}/bad", [*files, ("x/1.json", "2020-01-03T00:00:00", "{broken")])
+    with pytest.raises((Py4JJavaError, PySparkException), match="unreadable match file"):
+        q.match_toss(spark, bad).collect()

@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from creasebook import queries as q
+from creasebook.operators import ratings
+from creasebook.plans.build import materialize
 from creasebook.sources import stage as stg
 from tests.conftest import write_stage
 
@@ -68,6 +70,21 @@ def test_ratings_solve_their_equations(spark, archive, scratch):
             assert r["rating"] == pytest.approx((1 + (r["won"] - r["lost"]) / 2 + met[team]) / (2 + r["matches"]), abs=1e-6)
 
 
+def test_rating_steps_leave_no_broadcast_tables(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        rows = materialize(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(ratings, "materialize", recorded)
+    sides = [("male", a, b, won, not won, False) for a, b, won in (("A", "B", True), ("B", "A", False), ("B", "C", True), ("C", "B", False))]
+    sides = spark.createDataFrame(sides, "gender string, team string, opponent string, won boolean, lost boolean, tied boolean")
+    assert ratings.team_ratings(sides).count() == 3
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_chases_are_counted(spark, scratch):
     first, second = [(0, [4, 2], "b")], [(0, [6], "b")]
     files = [

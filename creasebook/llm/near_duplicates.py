@@ -13,7 +13,11 @@ another round with a leader of their own.
 A text may still resemble a member of a class but not its leader. So the texts of buckets in which several classes are
 left are put in order by their other sketches, which brings similar texts next to each other, and neighbours of
 different classes are compared. Each order costs one comparison for each text and bucket at most, so the work grows with
-the texts, not with the pairs of a group. A link can be missed where no order brings its classes together.
+the texts, not with the pairs of a group.
+
+Where a bucket still holds several classes, all its pairs of different classes are looked at, so that no link between
+candidates is missed. Parity sketches of the texts give a least number of differences, which rules out nearly all pairs
+that are not similar before they leave the join.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.llm.components import components
+from creasebook.llm.parity import least_differences, parity_sketch
 from creasebook.llm.shared import kept
 from creasebook.llm.words import PUNCTUATION, mix, ngrams, pieces, words
 
@@ -43,7 +48,7 @@ SAMPLED = 3
 ROUNDS = 2
 #: Orders in which texts that leaders left over are compared with their neighbours.
 ORDERS = 3
-#: Neighbours that agree in fewer sketches are not compared. Texts with a similarity of 0.8 agree in 10 on average.
+#: Neighbours that agree in fewer sketches wait for the last comparison. Texts with a similarity of 0.8 agree in 10 on average.
 AGREEING = 6
 
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -143,13 +148,42 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = batch.slice(len(batch) - 1)
 
 
-def _left_over_links(rows: DataFrame, keys: DataFrame, contents: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links between texts of different classes in buckets (key, text_id) that hold several: text_id, leader."""
-    rows = rows.select("key", "text_id").join(classes, "text_id", "left")
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of shingles and parity sketch of each text (text_id, text)."""
+    for batch in batches:
+        shingles = list(_shingled(batch.column(1)))
+        odd = [parity_sketch(s).view(np.int64) for s in shingles]
+        columns = [batch.column(0), pa.array([len(s) for s in shingles], pa.int32()), pa.array(odd, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["text_id", "size", "odd"])
+
+
+def _mixed(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows (key, text_id, shared) of buckets that hold several classes, with class_id, and class `main` of the bucket's leader."""
+    rows = rows.join(classes, "text_id", "left")
     rows = kept(rows.withColumn("class_id", F.coalesce("class_id", "text_id")))
-    mixed = rows.groupBy("key").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a != b").select("key")
+    main = F.max(F.struct("shared", "text_id", "class_id"))["class_id"].alias("main")
+    mixed = rows.groupBy("key").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b"), main).where("a != b")
+    return rows.join(mixed.select("key", "main"), "key").drop("shared")
+
+
+def _last_links(rows: DataFrame, contents: DataFrame, classes: DataFrame) -> DataFrame:
+    """All links between texts of different classes in the same bucket (key, text_id, shared): text_id, leader."""
+    rows = kept(_mixed(rows, classes))
+    wanted = contents.join(rows.select("text_id").distinct(), "text_id", "left_semi")
+    rows = rows.join(kept(wanted.mapInArrow(_measured, "text_id binary, size int, odd array<long>")), "text_id")
+    # Of two texts in different classes, one at least is not in the main class.
+    once = (F.col("b.class_id") == F.col("b.main")) | (F.col("a.text_id") < F.col("b.text_id"))
+    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.class_id") != F.col("b.class_id")) & once
+    near = least_differences("a.odd", "b.odd") * (1 + SIMILARITY) <= (F.col("a.size") + F.col("b.size")) * (1 - SIMILARITY) + 1e-6
+    pairs = rows.where("class_id != main").alias("a").join(rows.alias("b"), apart & near)
+    pairs = kept(pairs.select("a.text_id", F.col("b.text_id").alias("leader")).distinct())
+    return kept(_with_texts(pairs, contents).mapInArrow(_verified, "text_id binary, leader binary"))
+
+
+def _left_over_links(rows: DataFrame, keys: DataFrame, contents: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links between neighbours of different classes in buckets (key, text_id, shared) that hold several: text_id, leader."""
     places = F.array(*(F.lit(k * SKETCHES // ORDERS) for k in range(ORDERS)))
-    rows = rows.join(mixed, "key", "left_semi").join(keys, "text_id").withColumn("place", F.explode(places))
+    rows = _mixed(rows, classes).join(keys, "text_id").withColumn("place", F.explode(places))
     rows = rows.select("place", "key", F.slice(F.concat("keys", "keys"), F.col("place") + 1, 8).alias("next"), "text_id", "class_id")
     order = ["place", "key", "next", "text_id"]
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("next")
@@ -194,6 +228,7 @@ def near_duplicate_links(texts: DataFrame) -> DataFrame:
         led = led.select("key", F.coalesce("class_id", "leader").alias("led"))
         left = kept(left.join(kept(led), "key").where("class_id != led").drop("led"))
     links.append(_left_over_links(rows, keys, contents, classes))
+    links.append(_last_links(rows, contents, components(reduce(DataFrame.union, links))))
     return components(reduce(DataFrame.union, links))
 
 

@@ -20,7 +20,7 @@ Few sets are ever compared:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -29,12 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creasebook.llm.components import components
+from creasebook.llm.parity import least_differences, parity_sketch
 from creasebook.llm.shared import kept
 from creasebook.llm.words import Texts, ngrams, pieces, words
 
 FRAGMENTS = 16
-#: Words of 64 bits in the parity sketch of a set.
-SKETCH = 16
 #: N-grams with more than this share of all rows are matched without a shuffle; at most 1 / COMMON can exist.
 COMMON = 1e-5
 SAMPLE = 0.01
@@ -142,15 +141,14 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each set, which slots an odd number of its n-grams falls into."""
     for batch in batches:
         flat, ends = batch.column(3).flatten(), np.cumsum([0, *batch.column(3).value_lengths().to_pylist()])
-        slots = flat.to_numpy() % (SKETCH * 64)
-        odd = [np.packbits(np.bincount(slots[a:b], minlength=SKETCH * 64) & 1).view(np.uint64) for a, b in pairwise(ends)]
+        grams = flat.to_numpy()
+        odd = [parity_sketch(grams[a:b]) for a, b in pairwise(ends)]
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], _ragged(odd)], ["set_id", "size", "alone", "sketch"])
 
 
 def _differences(a: str, b: str) -> Column:
     """A least number of n-grams that only one of two members has."""
-    odd = reduce(Column.__add__, (F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH)))
-    return F.col(f"{a}.alone") + F.col(f"{b}.alone") + odd
+    return F.col(f"{a}.alone") + F.col(f"{b}.alone") + least_differences(f"{a}.sketch", f"{b}.sketch")
 
 
 def _links(pairs: DataFrame, segments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:

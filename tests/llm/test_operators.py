@@ -10,13 +10,16 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creasebook.llm import chat, decontaminate, language_model, near_duplicates, pack, quality, secret_scan, token_store, toxicity, urls
 from creasebook.llm.queries import tokenizer_file
+from creasebook.llm.words import pieces, words
 
 SCHEMA = "doc_id long, text string, lang string, text_id string, score int"
 
@@ -80,6 +83,26 @@ def test_near_duplicates_by_way_of_another_text(spark):
     assert classes == {k: 0 for k in range(len(texts) - 1)} | {len(texts) - 1: len(texts) - 1}
 
 
+def test_near_duplicates_among_edits_of_edits(spark):
+    """Many texts made up by editing earlier ones, so that most resemble a few others only."""
+    pick = random.Random(2)
+    word = lambda: f"w{pick.randrange(10**6)}"
+    texts = [[word() for _ in range(120)]]
+    while len(texts) < 300:
+        texts.append(list(pick.choice(texts[-40:])))
+        for _ in range(pick.choice([1, 2, 2, 3])):
+            texts[-1][pick.randrange(120)] = word()
+    texts = [" ".join(x) for x in texts]
+    shingles = [near_duplicates.labelled_shingles(words(t).hashes) for text in texts for t in pieces(pa.array([text]))]
+    classes = list(range(300))
+    for a, b in combinations(range(300), 2):
+        if classes[a] != classes[b] and near_duplicates.similarity(shingles[a], shingles[b]) >= near_duplicates.SIMILARITY:
+            least, other = sorted((classes[a], classes[b]))
+            classes = [least if c == other else c for c in classes]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(classes))
+
+
 def test_benchmark_items(spark, docs, empty):
     items = spark.createDataFrame([(1, prose(9, 40).upper() + "!"), (2, prose(10, 40)), (3, None), (4, "")], "item_id int, text string")
     assert [tuple(r) for r in decontaminate.find_benchmark_items(docs, items).collect()] == [(9, 1, 1.0)]

@@ -8,7 +8,6 @@ Applying the same window twice gives the same tables.
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,8 +107,12 @@ def compact_archive(spark: SparkSession, stage: DataFrame, times: list, root: st
         apply_window(spark, stage, t0, t1, root)
     merge_refreshes(spark, root)
 
-    ever = [stage_as_of(stage, t).select("path", "landed_at", "body") for t in ends]
-    replaced = reduce(DataFrame.union, ever[:-1], ever[-1].limit(0)).distinct().join(ever[-1], ["path", "landed_at"], "left_anti")
+    # Which versions were ever in force follows from their times alone, so bodies are checked once, whatever the number of times.
+    readable = stage.where(stg.unreadable_reason(F.col("body")).isNull())
+    in_force = [F.max(F.when(F.col("landed_at") <= t, F.col("landed_at"))) for t in ends]
+    versions = readable.groupBy("path").agg(F.array_distinct(F.array(*in_force)).alias("ever"), in_force[-1].alias("last"))
+    versions = versions.select("path", F.explode("ever").alias("landed_at"), "last").where("landed_at != last").drop("last")
+    replaced = stg.distinct_arrivals(stage.join(materialize(versions), ["path", "landed_at"], "left_semi"))
     replaced = tables_from_files(materialize(replaced.select(F.concat_ws("/", "path", "landed_at").alias("path"), "body")))
     rows = [(name, read_refreshed(spark, root, name).count(), df.count()) for name, df in replaced.items()]
     return spark.createDataFrame(rows, "relation string, row_count bigint, replaced_rows bigint")

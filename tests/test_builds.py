@@ -120,6 +120,14 @@ def test_stopped_refresh_or_rebuild_loses_nothing(spark, small, scratch, monkeyp
     assert {name: bag(refresh.read_refreshed(spark, root, name)) for name in before} == before
 
 
+def test_replaced_rows_are_counted_without_the_stage_of_each_time(spark, scratch, monkeypatch):
+    calls, whole = [], refresh.stage_as_of
+    monkeypatch.setattr(refresh, "stage_as_of", lambda *args: calls.append(args) or whole(*args))
+    folder = write_stage(spark, scratch, [("1.json", "2020-01-01", "{}"), ("1.json", "2020-03-01", "{}")])
+    q.compact_archive(spark, folder, ["2020-02-01", "2020-04-01", None], out=f"{scratch}/out")
+    assert len(calls) == 1
+
+
 def test_compacted_archive_counts_replaced_rows(spark, scratch):
     # A made-up match lands, is corrected to two balls, and a second one joins it.
     ball = {"batter": "a", "bowler": "b", "runs": {"batter": 1, "extras": 0, "total": 1}}

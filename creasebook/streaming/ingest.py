@@ -34,7 +34,7 @@ INNINGS_COLUMNS = ["id", "team", "runs", "wickets", "sc_wicket", "over_status"]
 
 
 def _delivery_rows(files: DataFrame) -> DataFrame:
-    docs = stg.documents(files.select("path", "body"), f"meta {schema.META}, innings {schema.INNINGS}", strict=False)
+    docs = stg.readable_documents(files.select("path", "body"), f"meta {schema.META}, innings {schema.INNINGS}")
     return norm.deliveries(docs, keep=["path"])
 
 

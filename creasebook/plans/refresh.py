@@ -29,9 +29,13 @@ def stage_as_of(stage: DataFrame, t) -> DataFrame:
 
 
 def tables_from_files(files: DataFrame) -> dict[str, DataFrame]:
-    """The three tables over readable files (``path, body``), each row with its path."""
-    docs = stg.documents(files.select("path", "body"), schema.TYPED_DOCUMENT, strict=False)
-    staged = norm.staged_info(docs, keep=_KEEP)
+    """The three tables over readable files (``path, body``), each row with its path.
+
+    The match details that two of the tables share are read once and kept.
+    """
+    files = files.select("path", "body")
+    docs = stg.readable_documents(files, f"meta {schema.META}, innings {schema.INNINGS}")
+    staged = materialize(norm.staged_info(stg.readable_documents(files, f"meta {schema.META}, info {schema.INFO}"), keep=_KEEP))
     return {
         "deliveries": norm.deliveries(docs, keep=_KEEP),
         "match_info": staged.select(*_KEEP, *norm.MATCH_INFO_COLUMNS),

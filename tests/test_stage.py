@@ -188,3 +188,17 @@ def test_match_dimensions_are_found_without_shuffling_file_text(spark, scratch):
     bad = write_stage(spark, f"{scratch}/bad", [*files, ("x/1.json", "2020-01-03T00:00:00", "{broken")])
     with pytest.raises((Py4JJavaError, PySparkException), match="unreadable match file"):
         q.match_toss(spark, bad).collect()
+
+
+def test_text_of_readable_files_is_checked_once(spark):
+    """Files found readable are parsed without the checksum that the check needs, and give the same documents."""
+    from creasebook.plans.refresh import tables_from_files
+    from creasebook.sources import stage as stg
+
+    # Made-up bodies.
+    bodies = ['{"meta": {"created": "2020-01-01"}}', '[{"meta": {}}, {}]', "[]", '{"meta": 1}']
+    files = spark.createDataFrame([(f"{i}.json", body) for i, body in enumerate(bodies)], "path string, body string")
+    got, expected = stg.readable_documents(files, "meta struct<created:string>"), stg.documents(files, "meta struct<created:string>")
+    assert rows(got, "path", "doc_no") == rows(expected, "path", "doc_no")
+    for table in tables_from_files(files).values():
+        assert "md5(" not in table._jdf.queryExecution().executedPlan().toString()

@@ -76,7 +76,7 @@ def file_versions(stage: DataFrame, ids: DataFrame) -> DataFrame:
     """
     arrivals = stage.withColumn("id", match_id(F.col("path"))).join(ids, "id", "left_semi").drop("id")
     arrivals = stg.distinct_arrivals(arrivals).where(stg.unreadable_reason(F.col("body")).isNull())
-    docs = stg.documents(arrivals, f"meta {schema.META}, innings {schema.INNINGS}", strict=False)
+    docs = stg.readable_documents(arrivals, f"meta {schema.META}, innings {schema.INNINGS}")
     version = F.struct("path", "landed_at")
     balls = norm.deliveries(docs.withColumn("id", version))
     lines = inn.score_line(inn.innings_score(balls)).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("team", "score"))).alias("lines"))

@@ -33,6 +33,10 @@ from creasebook.llm.words import Texts, hash_ranges, pieces
 
 #: Chunks that a worker remembers before it starts anew; about 300 bytes each.
 REMEMBERED = 1_000_000
+#: Chunks encoded at once. An encoding takes far more room than the ids that are kept of it.
+ENCODED = 2_000
+#: Remembered chunks whose links are counted or looked up at once.
+BLOCK = 50_000
 #: Pairs of tokens whose counts a worker holds at once; 17 bytes each.
 PORTION = 4_000_000
 
@@ -76,6 +80,14 @@ class Aligner:
         self.sizes = np.zeros((0, len(_MEASURES)), np.int64)
         self.links = np.zeros(0, np.int64)
 
+    def blocks(self, first: int = 0) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The chunks from slot `first` on, BLOCK at a time: their slots, how many links each has, and these links."""
+        at = int(self.sizes[:first, 3].sum())
+        for k in range(first, len(self.sizes), BLOCK):
+            sizes = self.sizes[k : k + BLOCK, 3]
+            yield slice(k, k + BLOCK), sizes, self.links[at : at + sizes.sum()]
+            at += int(sizes.sum())
+
     def slots(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The slots of all chunks, and where those of each text begin (one more than texts)."""
         data = texts.data
@@ -101,7 +113,8 @@ class Aligner:
 
     def _learn(self, chunks: list[bytes]) -> None:
         texts = [c.decode() for c in chunks]
-        a = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = (self.a.encode_batch_fast(texts[k : k + ENCODED], add_special_tokens=False) for k in range(0, len(texts), ENCODED))
+        a = [x.ids for some in encoded for x in some]
         b = self.b.encode([t[1:] for t in texts], num_threads=1)  # it adds the space again, but not to an empty text
         b = [ids if t != " " else [self.space] for ids, t in zip(b, texts, strict=True)]
         for side, known in ((a, self.a_bytes), (b, self.b_bytes)):
@@ -152,9 +165,11 @@ def _linked(tokenizers: tuple[str, str], batches: Iterator[pa.RecordBatch]) -> I
             found[: len(uses)] += uses
             uses = found
         if len(uses):
-            times = np.repeat(uses, one.sizes[: len(uses), 3])
-            pairs, inverse = np.unique(one.links[: len(times)][times > 0], return_inverse=True)
-            counts = np.bincount(inverse, times[times > 0], len(pairs)).astype(np.int64)
+            pairs = counts = np.zeros(0, np.int64)
+            for slots, sizes, links in one.blocks():
+                times = np.repeat(uses[slots], sizes)
+                pairs, inverse = np.unique(np.concatenate([pairs, links[times > 0]]), return_inverse=True)
+                counts = np.bincount(inverse, np.concatenate([counts, times[times > 0]]), len(pairs)).astype(np.int64)
             a, b = np.divmod(pairs, len(one.b_bytes))
             yield pa.RecordBatch.from_arrays([pa.array(b), pa.array(a), pa.array(counts)], ["b", "a", "n"])
 
@@ -169,18 +184,21 @@ def _aligned(tokenizers: tuple[str, str], counted, last: bool, batches: Iterator
     """Align texts, and add to their sums what the counts in `counted` say of their links. Texts are passed on until the last."""
     one = aligner(*tokenizers)
     pairs, counts, best = counted.value
+    sums = np.zeros((0, 2), np.int64)  # for each slot: links whose count is the highest, and all counts
     for batch in batches:
         if len(one.known) > REMEMBERED:
             one.forget()
-        sums = np.zeros((0, 2), np.int64)  # for each slot: links whose count is the highest, and all counts
+            sums = sums[:0]
         for texts in pieces(batch.column(1)):
             slots, firsts = one.slots(texts)
-            links = one.links[one.sizes[: len(sums), 3].sum() :]
-            at = np.searchsorted(pairs, links).clip(max=max(0, len(pairs) - 1))
-            hit = pairs[at] == links if len(pairs) else np.zeros(len(links), np.bool_)
-            found = np.stack([best[at] & hit, counts[at] * hit], axis=1) if len(pairs) else np.zeros((len(links), 2))
-            found = np.vstack([np.zeros((1, 2), np.int64), np.cumsum(found, axis=0, dtype=np.int64)])
-            sums = np.vstack([sums, np.diff(found[np.cumsum([0, *one.sizes[len(sums) :, 3]])], axis=0)])
+            new = [sums]
+            for _, sizes, links in one.blocks(len(sums)):
+                at = np.searchsorted(pairs, links).clip(max=max(0, len(pairs) - 1))
+                hit = pairs[at] == links if len(pairs) else np.zeros(len(links), np.bool_)
+                found = np.stack([best[at] & hit, counts[at] * hit], axis=1) if len(pairs) else np.zeros((len(links), 2))
+                found = np.vstack([np.zeros((1, 2), np.int64), np.cumsum(found, axis=0, dtype=np.int64)])
+                new.append(np.diff(found[np.append(0, np.cumsum(sizes))], axis=0))
+            sums = np.vstack(new)
 
             usable = _usable(one, slots, firsts)
             every = np.hstack([one.sizes[slots], sums[slots]])

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -65,6 +66,19 @@ def test_aligned_tokens(spark, tokenizers, monkeypatch):
     assert token_alignment.align_tokens(docs.limit(0), *tokenizers).count() == 0
 
 
+def test_remembered_links_are_counted_in_blocks(tokenizers, monkeypatch):
+    """A worker never handles the links of all remembered chunks at once, and counts the same."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [" some words that are some invented words"]})
+
+    def counted():
+        return [found.to_pydict() for found in token_alignment._linked(tuple(tokenizers), iter([batch]))]
+
+    whole = counted()
+    monkeypatch.setattr(token_alignment, "BLOCK", 2)
+    assert counted() == whole != []
+    assert max(len(sizes) for _, sizes, _ in token_alignment.aligner(*tokenizers).blocks()) == 2
+
+
 def test_aligned_tokens_query(spark, data_dir):
     got = aligned_tokens(spark, os.path.join(data_dir, "sf0.001"))
     assert got.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]

@@ -12,6 +12,9 @@ folder, oldest files first. Each micro-batch is applied with ``foreachBatch``:
    and doubles nothing: the replayed batch has the same id and writes its
    generation again.
 
+File texts are neither stored nor shuffled on the way: a batch is read once to judge
+its arrivals, and once more to parse those that count.
+
 Of each path the newest version is in force, so repeated copies change nothing
 and a late stale arrival cannot roll a path back. Live innings lines are summed
 from the deliveries in force when they are read.
@@ -60,13 +63,18 @@ class ArrivalApplier:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(batch.sparkSession, self.root)
-        arrivals = materialize(batch.select(
-            "path", "landed_at", "body", stg.unreadable_reason(F.col("body")).alias("reason")
+        # A batch is a scan of fixed files, so its rows have the same numbers each time it is read.
+        arrivals = batch.select("path", "landed_at", "body", F.monotonically_increasing_id().alias("row"))
+        judged = materialize(arrivals.select(
+            "path", "landed_at", "row", stg.unreadable_reason(F.col("body")).alias("reason")
         ))
-        bad = arrivals.filter(F.col("reason").isNotNull()).select("path", "landed_at", "reason").distinct()
+        bad = judged.filter(F.col("reason").isNotNull()).select("path", "landed_at", "reason").distinct()
         bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
-        newest = stg.current_files(arrivals.filter(F.col("reason").isNull())).select("path", "landed_at", "body")
-        generations.write_generation(newest, {"deliveries": _delivery_rows(newest)}, self.root)
+        newest = judged.filter(F.col("reason").isNull()).groupBy("path").agg(F.max(F.struct("landed_at", "row")).alias("v"))
+        newest = newest.select("path", "v.*")
+        chosen = F.broadcast(newest.filter(F.col("landed_at").isNotNull()).select("row"))
+        files = arrivals.join(chosen, "row", "left_semi")
+        generations.write_generation(newest, {"deliveries": _delivery_rows(files)}, self.root)
 
 
 def start_ingest(

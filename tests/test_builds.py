@@ -12,6 +12,7 @@ from creasebook import queries as q
 from creasebook import schema
 from creasebook.operators import normalize as norm
 from creasebook.plans import refresh, stored
+from creasebook.plans.build import materialize
 from creasebook.sources import files as match_folder
 from creasebook.sources import stage as stg
 from creasebook.streaming import ingest
@@ -180,6 +181,15 @@ def test_stream_restart_gives_the_batch_result(spark, small, scratch):
     )
 
 
+def test_stream_keeps_no_copy_of_file_texts(spark, small, scratch, monkeypatch):
+    landing, state, ckpt = (os.path.join(scratch, n) for n in ("landing", "state", "ckpt"))
+    land(spark, small, landing)
+    kept = []
+    monkeypatch.setattr(ingest, "materialize", lambda df: kept.append(df.columns) or materialize(df))
+    ingest.run_until_caught_up(spark, landing, state, ckpt)
+    assert kept and not any("body" in columns for columns in kept)
+
+
 @pytest.mark.parametrize("innings", [True, False])
 def test_stream_stopped_during_a_write_loses_nothing(spark, small, scratch, monkeypatch, innings):
     # A made-up match lands after the others; the job stops while it writes that batch.

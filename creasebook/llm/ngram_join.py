@@ -25,7 +25,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creasebook.llm.components import components
@@ -37,6 +37,8 @@ FRAGMENTS = 16
 #: N-grams with more than this share of all rows are matched without a shuffle; at most 1 / COMMON can exist.
 COMMON = 1e-5
 SAMPLE = 0.01
+#: Bits of the filter that picks the documents to read again. In a very large corpus it lets more of the others pass.
+FILTER_BITS = 1 << 27
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -74,9 +76,23 @@ def _beginnings(n: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iter
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "size", "first"])
 
 
-def _whole(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A bit for each hash that the keys (one column, `key`) have."""
+    place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    parts = parts.toArrow()
+    marks = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
+        marks[part - 1] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _whole(n: int, marks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of the texts (place, text) whose place is marked."""
     for batch in batches:
-        grams = list(_ngram_sets(batch.column(0), n))
+        place = batch.column(0).to_numpy()
+        texts = batch.column(1).filter(pa.array((marks.value[place >> 3] >> (place & 7) & 1).astype(np.bool_)))
+        grams = list(_ngram_sets(texts, n))
         yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, grams), pa.int64()), _ragged(grams)], ["set_id", "grams"])
 
 
@@ -86,9 +102,9 @@ def _shared(rows: DataFrame) -> DataFrame:
     sample = kept(sample)
     least = max(20, COMMON * (sample.agg(F.sum("n")).first()[0] or 0))
     common = F.broadcast(sample.where(f"n > {least} AND a != b").select("gram"))
-    rest = rows.join(common, "gram", "left_anti").repartition("gram")
-    several = rest.groupBy("gram").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a != b").select("gram")
-    return rest.join(several, "gram", "left_semi").union(rows.join(common, "gram", "left_semi"))
+    same = Window.partitionBy("gram")
+    rest = rows.join(common, "gram", "left_anti").select("gram", "set_id", F.min("set_id").over(same).alias("a"), F.max("set_id").over(same).alias("b"))
+    return rest.where("a != b").select("gram", "set_id").union(rows.join(common, "gram", "left_semi").select("gram", "set_id"))
 
 
 def _promising(sets: DataFrame, percent: int) -> DataFrame:
@@ -101,9 +117,9 @@ def _promising(sets: DataFrame, percent: int) -> DataFrame:
 
 def _members(sets: DataFrame, percent: int) -> DataFrame:
     """Sets (set_id, grams) that may have a partner: set_id, size, weight, and the shared n-grams with their frequency, in order."""
-    rows = sets.select("set_id", F.explode("grams").alias("gram")).where("gram is not null").repartition("gram")
-    counts = rows.groupBy("gram").agg(F.count("set_id").cast("int").alias("n")).where("n > 1")
-    members = rows.join(counts, "gram").groupBy("set_id").agg(F.collect_set(F.struct("n", "gram")).alias("grams"), F.sum("n").alias("weight"))
+    rows = sets.select("set_id", F.explode("grams").alias("gram")).where("gram is not null")
+    rows = rows.withColumn("n", F.count("set_id").over(Window.partitionBy("gram")).cast("int")).where("n > 1")
+    members = rows.groupBy("set_id").agg(F.collect_set(F.struct("n", "gram")).alias("grams"), F.sum("n").alias("weight"))
     members = members.join(sets.select("set_id", F.size("grams").alias("size")).distinct(), "set_id").where(F.size("grams") * 100 >= F.col("size") * percent)
     return members.select("set_id", "size", F.sort_array("grams").alias("grams"), (F.col("weight") / F.col("size")).alias("weight"))
 
@@ -207,8 +223,9 @@ def join_similar(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     sets = kept(rows.mapInArrow(partial(_beginnings, n, percent), "doc_id long, set_id long, size long, first array<long>"))
     key = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key")
     wanted = sets.select("set_id", key).groupBy("set_id").agg(F.min("key").alias("key")).join(_promising(sets, percent), "set_id")
-    whole = rows.select(key, "text").join(kept(wanted.select("key").distinct()), "key", "left_semi").select("text")
-    whole = kept(whole.mapInArrow(partial(_whole, n), "set_id long, grams array<long>"))
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(wanted))
+    whole = rows.select(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)).alias("place"), "text")
+    whole = kept(whole.mapInArrow(partial(_whole, n, marks), "set_id long, grams array<long>"))
     classes = _classes(kept(_members(whole, percent)), percent).withColumnRenamed("text_id", "set_id")
 
     firsts = sets.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")).join(classes, "set_id", "left")

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -148,5 +149,20 @@ def test_similar_documents(spark, tmp_path):
     assert {r[0]: (r[1], r[2]) for r in got.collect()} == brute_force(rows)
 
 
+def test_ngrams_of_sets_are_shuffled_once(spark, capsys):
+    sets = spark.createDataFrame([(1, [5, 6]), (2, [6, 7])], "set_id long, grams array<long>")
+    ngram_join._members(sets, 50).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(gram#") == 1
+
+
+def test_similar_documents_when_the_filter_lets_others_pass(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FILTER_BITS", 1 << 15)
+    monkeypatch.setattr(ngram_join, "_marks", lambda keys: np.full(1 << 12, 255, np.uint8))
+    text = " ".join(f"word{k}" for k in range(100))
+    rows = [(1, text), (2, text + " more"), (3, text), (4, "nothing like the others at all"), (5, None)]
+    got = ngram_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == brute_force(rows)
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert ngram_join.join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0

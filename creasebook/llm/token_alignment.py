@@ -31,9 +31,9 @@ from creasebook.llm.shared import kept
 from creasebook.llm.tokens import byte_letters
 from creasebook.llm.words import Texts, hash_ranges, pieces
 
-#: Chunks that a worker remembers before it starts anew; about 300 bytes each.
+#: Chunks that a worker remembers before it starts anew; about 100 bytes each.
 REMEMBERED = 1_000_000
-#: Chunks encoded at once. An encoding takes far more room than the ids that are kept of it.
+#: Chunks aligned at once. Encodings and lists of ids take far more room than what is kept of them.
 ENCODED = 2_000
 #: Remembered chunks whose links are counted or looked up at once.
 BLOCK = 50_000
@@ -75,9 +75,10 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of the chunks in order, and the slot of each
+        self.places = np.zeros(0, np.int32)
         self.groups = pa.array([], pa.large_string())
-        self.sizes = np.zeros((0, len(_MEASURES)), np.int64)
+        self.sizes = np.zeros((0, len(_MEASURES)), np.int32)
         self.links = np.zeros(0, np.int64)
 
     def blocks(self, first: int = 0) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -99,22 +100,27 @@ class Aligner:
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         order, distinct = pd.factorize(hash_ranges(data, starts, ends))
-        distinct = distinct.tolist()
-        slots = np.fromiter((self.known.get(h, -1) for h in distinct), np.int64, len(distinct))
-        new = np.flatnonzero(slots < 0)
+        at = np.searchsorted(self.known, distinct)
+        slots = np.append(self.places, 0)[at].astype(np.int64)
+        new = np.flatnonzero(np.append(self.known, 0)[at] != distinct) if len(self.known) else np.arange(len(distinct))
         if len(new):
             first = np.empty(len(distinct), np.int64)
             first[order[::-1]] = np.arange(len(order))[::-1]
             whole = data.tobytes()
+            new = new[np.argsort(distinct[new])]
             slots[new] = np.arange(len(new)) + len(self.groups)
-            self.known.update((distinct[k], s) for k, s in zip(new.tolist(), slots[new].tolist(), strict=True))
-            self._learn([whole[i:j] for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
+            at = np.searchsorted(self.known, distinct[new])
+            self.known, self.places = np.insert(self.known, at, distinct[new]), np.insert(self.places, at, slots[new])
+            chunks = [whole[i:j] for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
+            groups, links, sizes = zip(*(self._align(chunks[k : k + ENCODED]) for k in range(0, len(chunks), ENCODED)), strict=True)
+            self.groups = pa.concat_arrays([self.groups, *groups])
+            self.links, self.sizes = np.concatenate([self.links, *links]), np.vstack([self.sizes, *sizes])
         return slots[order], np.searchsorted(starts, texts.offsets)
 
-    def _learn(self, chunks: list[bytes]) -> None:
+    def _align(self, chunks: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The groups of each chunk as text, the links of all, and the measures of each."""
         texts = [c.decode() for c in chunks]
-        encoded = (self.a.encode_batch_fast(texts[k : k + ENCODED], add_special_tokens=False) for k in range(0, len(texts), ENCODED))
-        a = [x.ids for some in encoded for x in some]
+        a = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         b = self.b.encode([t[1:] for t in texts], num_threads=1)  # it adds the space again, but not to an empty text
         b = [ids if t != " " else [self.space] for ids, t in zip(b, texts, strict=True)]
         for side, known in ((a, self.a_bytes), (b, self.b_bytes)):
@@ -134,15 +140,15 @@ class Aligner:
         marks = pa.DictionaryArray.from_arrays(pa.array(closing[: len(order)]), [",", "|", ";"]).cast(pa.large_string())
         ids = pa.array(np.concatenate([a_ids, b_ids])[order]).cast(pa.large_string())
         written = pa.LargeListArray.from_arrays(a_first + b_first, pc.binary_join_element_wise(ids, marks, _NOTHING))
-        self.groups = pa.concat_arrays([self.groups, pc.binary_join(written, _NOTHING)])
+        groups_text = pc.binary_join(written, _NOTHING)
 
         ends = np.zeros(a_ends[-1] + 1 if len(a_ends) else 0, np.bool_)
         ends[a_ends] = ends[b_ends] = True
         ends = np.flatnonzero(ends)  # between two ends, one token of each side lies over the other
         over_b = np.searchsorted(b_ends, ends)
-        self.links = np.concatenate([self.links, a_ids[np.searchsorted(a_ends, ends)] * len(self.b_bytes) + b_ids[over_b]])
+        links = a_ids[np.searchsorted(a_ends, ends)] * len(self.b_bytes) + b_ids[over_b]
         firsts = (a_first, b_first, np.searchsorted(last, b_first), np.searchsorted(over_b, b_first))
-        self.sizes = np.vstack([self.sizes, np.stack([np.diff(x) for x in firsts], axis=1)])
+        return groups_text, links, np.stack([np.diff(x) for x in firsts], axis=1).astype(np.int32)
 
 
 @cache
@@ -155,23 +161,30 @@ def _linked(tokenizers: tuple[str, str], batches: Iterator[pa.RecordBatch]) -> I
     """How often the texts of a batch link each pair of tokens."""
     one = aligner(*tokenizers)
     for batch in batches:
-        if len(one.known) > REMEMBERED:
-            one.forget()
         uses = np.zeros(0, np.int64)
         for texts in pieces(batch.column(1)):
+            if len(one.known) > REMEMBERED:
+                yield from _linked_by(one, uses)
+                one.forget()
+                uses = uses[:0]
             slots, firsts = one.slots(texts)
             usable = np.repeat(_usable(one, slots, firsts), np.diff(firsts))
             found = np.bincount(slots[usable], minlength=len(one.groups))
             found[: len(uses)] += uses
             uses = found
-        if len(uses):
-            pairs = counts = np.zeros(0, np.int64)
-            for slots, sizes, links in one.blocks():
-                times = np.repeat(uses[slots], sizes)
-                pairs, inverse = np.unique(np.concatenate([pairs, links[times > 0]]), return_inverse=True)
-                counts = np.bincount(inverse, np.concatenate([counts, times[times > 0]]), len(pairs)).astype(np.int64)
-            a, b = np.divmod(pairs, len(one.b_bytes))
-            yield pa.RecordBatch.from_arrays([pa.array(b), pa.array(a), pa.array(counts)], ["b", "a", "n"])
+        yield from _linked_by(one, uses)
+
+
+def _linked_by(one: Aligner, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often chunks link each pair of tokens, given how often each remembered chunk is used."""
+    if len(uses):
+        pairs = counts = np.zeros(0, np.int64)
+        for slots, sizes, links in one.blocks():
+            times = np.repeat(uses[slots], sizes)
+            pairs, inverse = np.unique(np.concatenate([pairs, links[times > 0]]), return_inverse=True)
+            counts = np.bincount(inverse, np.concatenate([counts, times[times > 0]]), len(pairs)).astype(np.int64)
+        a, b = np.divmod(pairs, len(one.b_bytes))
+        yield pa.RecordBatch.from_arrays([pa.array(b), pa.array(a), pa.array(counts)], ["b", "a", "n"])
 
 
 def _usable(one: Aligner, slots: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -186,10 +199,10 @@ def _aligned(tokenizers: tuple[str, str], counted, last: bool, batches: Iterator
     pairs, counts, best = counted.value
     sums = np.zeros((0, 2), np.int64)  # for each slot: links whose count is the highest, and all counts
     for batch in batches:
-        if len(one.known) > REMEMBERED:
-            one.forget()
-            sums = sums[:0]
         for texts in pieces(batch.column(1)):
+            if len(one.known) > REMEMBERED:
+                one.forget()
+                sums = sums[:0]
             slots, firsts = one.slots(texts)
             new = [sums]
             for _, sizes, links in one.blocks(len(sums)):

@@ -6,6 +6,7 @@ import math
 import os
 import random
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 from creasebook.llm import hard_negatives, ngram_join, token_alignment
 from creasebook.llm.queries import ALIGNED_TOKENIZERS, aligned_tokens, similar_documents
+from creasebook.llm.words import pieces
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +82,24 @@ def test_remembered_links_are_counted_in_blocks(tokenizers, monkeypatch):
     assert max(len(sizes) for _, sizes, _ in token_alignment.aligner(*tokenizers).blocks()) == 2
 
 
+def test_workers_forget_chunks_within_a_batch(tokenizers, monkeypatch):
+    """However many texts come at once, a worker remembers few chunks, and counts the same."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(40), "text": [f" invented word{k} again" for k in range(40)]})
+
+    def counted():
+        found = Counter()
+        for part in token_alignment._linked(tuple(tokenizers), iter([batch])):
+            for row in part.to_pylist():
+                found[row["a"], row["b"]] += row["n"]
+        return found
+
+    whole = counted()
+    monkeypatch.setattr(token_alignment, "REMEMBERED", 5)
+    monkeypatch.setattr(token_alignment, "pieces", partial(pieces, limit=60))
+    assert counted() == whole
+    assert len(token_alignment.aligner(*tokenizers).known) < 15
+
+
 def test_aligned_tokens_query(spark, data_dir):
     got = aligned_tokens(spark, os.path.join(data_dir, "sf0.001"))
     assert got.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]

@@ -8,9 +8,10 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -254,6 +255,41 @@ def test_fluency_by_brute_force(docs, empty, texts):
     assert language_model.score_fluency(empty).count() == 0
 
 
+def test_fluency_of_rare_and_common_words(spark, monkeypatch):
+    """Joined counts and those that tasks hold give the same scores, for words of one letter too."""
+    pick = random.Random(3)
+    texts = [" ".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=1 + k % 5)) for k in range(150)]
+    single, pair = Counter(w for t in texts for w in t.split()), Counter(p for t in texts for p in pairwise(t.split()))
+    want = []
+    for k, own in enumerate(t.split() for t in texts):
+        one, two, total = Counter(own), Counter(pairwise(own)), 0.0
+        for b, w in zip([None, *own], own, strict=False):
+            n = pair[b, w] - two[b, w]
+            total += math.log(n / (single[b] - one[b]) if n else 0.4 * max(single[w] - one[w], 0.5) / single.total())
+        want.append((k, len(own), round(total / len(own), 6)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for share in (0, 0.03, 2):
+        monkeypatch.setattr(language_model, "COMMON", share)
+        found = language_model.score_fluency(docs).collect()
+        assert sorted((r["doc_id"], r["n_words"], round(r["score"], 6)) for r in found) == want
+
+
+def test_fluency_keeps_shuffle_files_of_one_step(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        return set(re.findall(r"shuffle_(\d+)_", manager.getAllFiles().mkString(" ")))
+
+    before = shuffles()
+    docs = spark.createDataFrame([(k, prose(k, 50)) for k in range(40)], "doc_id long, text string")
+    scores = language_model.score_fluency(docs)
+    end = time.monotonic() + 10
+    while len(shuffles() - before) > 3 and time.monotonic() < end:
+        time.sleep(0.2)
+    assert len(shuffles() - before) <= 3
+    assert scores.count() == 40
+
+
 def test_toxicity_tells_classes_apart(spark, docs, empty):
     pick = random.Random(1)
 
